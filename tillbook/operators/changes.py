@@ -35,13 +35,14 @@ def _cols(names: Sequence[str]) -> list[Column]:
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 
-    ``order`` is compared left to right with NULL lowest. A hash of the whole row
-    is appended as the last tie-breaker, so exact copies collapse and the choice
-    among differing rows that tie on ``order`` is still deterministic.
+    ``order`` is compared left to right with NULL lowest. The row's own columns,
+    in order, are appended as the last tie-breakers (again NULL lowest), so exact
+    copies collapse and the choice among differing rows that tie on ``order`` is
+    deterministic and easy to state: the greatest row wins.
     """
     columns = df.columns
     row = F.struct(*_cols(columns))
-    ordering = F.struct(*order, F.xxhash64(*_cols(columns)))
+    ordering = F.struct(*order, *_cols(columns))
     picked = df.groupBy(*keys).agg(F.max_by(row, ordering).alias("_row"))
     return picked.select(*[F.col("_row")[c].alias(c) for c in columns])
 

@@ -26,7 +26,8 @@ def _stamp(at=None):
 
 # ---------------------------------------------------------------- transactions
 
-def transactions_projection(bronze: DataFrame) -> DataFrame:
+def transactions_projection(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed sales lines; ``keep`` carries extra bronze columns along."""
     quantity = to_int_truncated(F.col("quantity"))
     price = to_int_truncated(F.col("selling_price"))
     return bronze.select(
@@ -35,7 +36,7 @@ def transactions_projection(bronze: DataFrame) -> DataFrame:
         long_product(quantity, price).alias("gross_amount"),
         to_int_truncated(F.col("discount_amount")).alias("discount_amount"),
         parse_sale_timestamp(F.col("transaction_timestamp")).alias("transaction_timestamp"),
-        "payment_mode", "sales_channel",
+        "payment_mode", "sales_channel", *keep,
     )
 
 

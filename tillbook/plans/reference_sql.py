@@ -56,6 +56,16 @@ PROD_COLS = ("product_id, product_name, category, subcategory, brand, unit_price
 INV_COLS = ("inventory_id, product_id, store_id, stock_quantity, reorder_level, warehouse_location, "
             "last_stock_update")
 
+SILVER_OPP_COLS = ("id, is_deleted, account_id, name, description, stage_name, amount, deal_size, "
+                   "probability, close_date, type, next_step, lead_source, is_closed, is_won, "
+                   "forecast_category, owner_id, created_date, last_modified_date")
+
+
+def _desc(cols: str) -> str:
+    """Every column as a final tie-breaker: the greatest row wins, NULL lowest."""
+    return ", ".join(f"{c.strip()} DESC NULLS LAST" for c in cols.split(","))
+
+
 BRONZE_CTES = f"""
 silver_tx_all AS (
   SELECT transaction_id, opportunity_name, product_id, store_id,
@@ -70,7 +80,8 @@ bronze_opportunity AS (
   SELECT {OPP_COLS} FROM opportunity_extracts
   WHERE Id IS NOT NULL AND extract_id >= COALESCE(
         (SELECT max(extract_id) FROM opportunity_extracts WHERE extract_mode = 'full'), -1)
-  QUALIFY row_number() OVER (PARTITION BY Id ORDER BY LastModifiedDate DESC, extract_id DESC) = 1),
+  QUALIFY row_number() OVER (PARTITION BY Id ORDER BY LastModifiedDate DESC, extract_id DESC,
+          {_desc(OPP_COLS)}) = 1),
 silver_opp AS (
   SELECT Id AS id, IsDeleted AS is_deleted, AccountId AS account_id, Name AS name,
          Description AS description, StageName AS stage_name, Amount AS amount,
@@ -83,7 +94,8 @@ silver_opp AS (
   FROM bronze_opportunity WHERE Id IS NOT NULL),
 acc_versions AS (
   SELECT {ACC_COLS} FROM account_extracts WHERE Id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY Id, LastModifiedDate ORDER BY extract_id DESC) = 1),
+  QUALIFY row_number() OVER (PARTITION BY Id, LastModifiedDate ORDER BY extract_id DESC,
+          {_desc(ACC_COLS)}) = 1),
 acc_marked AS (
   SELECT *, CAST(struct_pack({', '.join(f'{c.strip()} := {c.strip()}' for c in ACC_COMPARE.split(','))}) AS VARCHAR) AS img,
          lag(CAST(struct_pack({', '.join(f'{c.strip()} := {c.strip()}' for c in ACC_COMPARE.split(','))}) AS VARCHAR))
@@ -119,11 +131,17 @@ silver_account_rows AS (
   FROM bronze_account WHERE Id IS NOT NULL),
 prod_versions AS (
   SELECT {PROD_COLS} FROM catalog_changes
-  QUALIFY row_number() OVER (PARTITION BY product_id, updated_at ORDER BY extract_id DESC) = 1),
+  QUALIFY row_number() OVER (PARTITION BY product_id, updated_at ORDER BY extract_id DESC,
+          {_desc(PROD_COLS)}) = 1),
 bronze_product_catalog AS (
   SELECT {PROD_COLS}, updated_at AS __START_AT,
          lead(updated_at) OVER (PARTITION BY product_id ORDER BY updated_at) AS __END_AT
   FROM prod_versions),
+product_projection AS (
+  SELECT product_id, {_title('product_name')} AS product_name, {_title('category')} AS category,
+         {_title('supplier_name')} AS supplier_name, CAST(round(unit_price, 2) AS DECIMAL(18,2)) AS unit_price,
+         launch_date
+  FROM bronze_product_catalog WHERE is_active),
 silver_product_rows AS (
   SELECT DISTINCT product_id, {_title('product_name')} AS product_name, {_title('category')} AS category,
          COALESCE({_title('subcategory')}, 'Unknown') AS subcategory,
@@ -140,7 +158,8 @@ bronze_inventory AS (
   SELECT {INV_COLS} FROM stock_changes WHERE inventory_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY inventory_id ORDER BY last_stock_update DESC,
           extract_id DESC, product_id DESC NULLS LAST, store_id DESC NULLS LAST,
-          stock_quantity DESC NULLS LAST) = 1),
+          stock_quantity DESC NULLS LAST, {_desc(INV_COLS)}) = 1),
+inventory_projection AS (SELECT * FROM bronze_inventory),
 silver_inventory_rows AS (
   SELECT inventory_id, product_id, store_id, stock_quantity, reorder_level,
          CASE WHEN stock_quantity < reorder_level THEN 'LOW_STOCK' ELSE 'HEALTHY' END AS inventory_status,
@@ -305,3 +324,218 @@ METRICS_ALL_DIMENSIONS_SQL = WITH_STAR + "\n UNION ALL ".join(
     f"{AVG_VALUE} AS avg_transaction_value, {QUANTITY} AS total_quantity, "
     f"{CUSTOMERS} AS unique_customers FROM star GROUP BY {expr}"
     for name, expr in _DIM_VALUES.items())
+
+
+def _rule(table: str, rows: str, name: str, action: str, predicate: str) -> str:
+    passes = f"COALESCE({predicate}, false)"
+    return (f"SELECT '{table}' AS table_name, '{name}' AS rule_name, '{action}' AS action, "
+            f"CAST(count(*) FILTER (WHERE {passes}) AS BIGINT) AS passed, "
+            f"CAST(count(*) FILTER (WHERE NOT {passes}) AS BIGINT) AS failed FROM {rows}")
+
+
+_RULES = [
+    ("account", "silver_account_rows", "non-null id", "drop", "id IS NOT NULL"),
+    ("account", "silver_account_rows", "non-null name", "warn", "customer_name IS NOT NULL"),
+    ("inventory", "inventory_projection", "valid_inventory", "drop",
+     f"inventory_id IS NOT NULL AND {_not_blank('product_id')}"),
+    ("inventory", "inventory_projection", "valid_stock_quantity", "warn", "stock_quantity > 0"),
+    ("inventory", "inventory_projection", "valid_product_id", "warn", _not_blank("product_id")),
+    ("inventory", "inventory_projection", "valid_store_id", "warn", _not_blank("store_id")),
+    ("opportunity", "silver_opp", "non-null id", "drop", "id IS NOT NULL"),
+    ("opportunity", "silver_opp", "non-null name", "warn", "name IS NOT NULL"),
+    ("opportunity", "silver_opp", "valid amount", "warn", "amount IS NULL OR amount >= 0"),
+    ("opportunity", "silver_opp", "valid probability", "warn",
+     "probability IS NULL OR (probability >= 0 AND probability <= 100)"),
+    ("opportunity", "silver_opp", "valid stage", "warn",
+     "stage_name IN ('Prospecting', 'Closed Won', 'Closed Lost')"),
+    ("product_category", "product_projection", "valid_product_id", "drop", _not_blank("product_id")),
+    ("product_category", "product_projection", "valid_product_name", "drop", _not_blank("product_name")),
+    ("product_category", "product_projection", "valid_category", "warn", "category IS NOT NULL"),
+    ("product_category", "product_projection", "valid_price", "warn", "unit_price > 0"),
+    ("product_category", "product_projection", "valid_launch_date", "drop", "launch_date IS NOT NULL"),
+    ("product_category", "product_projection", "valid_supplier", "warn", _not_blank("supplier_name")),
+    ("transactions", "silver_tx_all", "non-null transaction_id", "drop", "transaction_id IS NOT NULL"),
+    ("transactions", "silver_tx_all", "valid quantity", "warn", "quantity > 0"),
+    ("transactions", "silver_tx_all", "valid selling_price", "warn", "selling_price >= 0"),
+    ("transactions", "silver_tx_all", "valid discount_amount", "warn", "discount_amount >= 0"),
+    ("transactions", "silver_tx_all", "non-null product_id", "warn", "product_id IS NOT NULL"),
+    ("transactions", "silver_tx_all", "valid payment_mode", "warn",
+     "payment_mode IN ('UPI', 'Card', 'Cash', 'Net Banking')"),
+]
+QUALITY_AUDIT_SQL = WITH_STAR + "\n UNION ALL ".join(_rule(*r) for r in _RULES)
+
+DEAL_FUNNEL_BY_STAGE_SQL = WITH_STAR + """
+SELECT stage_name, deal_size, CAST(count(*) AS BIGINT) AS deals,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount,
+       sum(CASE WHEN amount IS NOT NULL AND probability IS NOT NULL
+                THEN CAST(amount AS DOUBLE) * probability / 100.0 END) AS weighted_amount
+FROM silver_opp WHERE is_deleted = false GROUP BY ALL"""
+
+WIN_RATE_BY_OWNER_SQL = WITH_STAR + """
+SELECT owner_id, CAST(count(*) AS BIGINT) AS closed_deals,
+       CAST(count(*) FILTER (WHERE is_won) AS BIGINT) AS won_deals,
+       CAST(count(*) FILTER (WHERE is_won) AS DOUBLE) / count(*) AS win_rate,
+       CAST(sum(CASE WHEN is_won THEN amount END) AS DECIMAL(28,2)) AS won_amount
+FROM silver_opp WHERE is_deleted = false AND is_closed = true GROUP BY ALL"""
+
+LOW_STOCK_ALERTS_SQL = WITH_STAR + """
+SELECT i.inventory_id, i.product_id, p.product_name, p.category, i.warehouse_location,
+       i.stock_quantity, i.reorder_level, i.reorder_level - i.stock_quantity AS shortfall
+FROM fact_inventory i LEFT JOIN dim_product p ON i.product_id = p.product_id
+WHERE i.inventory_status = 'LOW_STOCK'"""
+
+INVENTORY_STATUS_SUMMARY_SQL = WITH_STAR + """
+SELECT warehouse_location, inventory_status, CAST(count(*) AS BIGINT) AS positions,
+       CAST(sum(stock_quantity) AS BIGINT) AS total_stock
+FROM fact_inventory GROUP BY ALL"""
+
+SELL_THROUGH_BY_PRODUCT_SQL = WITH_STAR + """
+, sold AS (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS s FROM silver_tx
+           WHERE product_id IS NOT NULL GROUP BY ALL),
+  held AS (SELECT product_id, CAST(sum(stock_quantity) AS BIGINT) AS h FROM fact_inventory
+           WHERE product_id IS NOT NULL GROUP BY ALL)
+SELECT COALESCE(sold.product_id, held.product_id) AS product_id,
+       COALESCE(s, 0) AS units_sold, COALESCE(h, 0) AS units_on_hand,
+       CAST(COALESCE(s, 0) AS DOUBLE) / NULLIF(COALESCE(s, 0) + COALESCE(h, 0), 0) AS sell_through
+FROM sold FULL OUTER JOIN held ON sold.product_id = held.product_id"""
+
+CUSTOMER_RFM_SQL = WITH_STAR + f"""
+SELECT customer_id, max(transaction_date) AS last_purchase,
+       CAST(DATE '2027-01-01' - max(transaction_date) AS INTEGER) AS recency_days,
+       {TX_COUNT} AS frequency, {REVENUE} AS monetary
+FROM fact_sales WHERE customer_id IS NOT NULL GROUP BY ALL"""
+
+CUSTOMER_COHORT_RETENTION_SQL = WITH_STAR + """
+, active AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS m
+             FROM fact_sales WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL),
+  cohorts AS (SELECT customer_id, min(m) AS cohort_month FROM active GROUP BY ALL),
+  sizes AS (SELECT cohort_month, CAST(count(*) AS BIGINT) AS cohort_size FROM cohorts GROUP BY ALL)
+SELECT c.cohort_month, a.m AS activity_month,
+       CAST(date_diff('month', c.cohort_month, a.m) AS INTEGER) AS months_since,
+       CAST(count(*) AS BIGINT) AS active_customers, any_value(s.cohort_size) AS cohort_size
+FROM active a JOIN cohorts c USING (customer_id) JOIN sizes s ON s.cohort_month = c.cohort_month
+GROUP BY c.cohort_month, a.m"""
+
+CUSTOMER_360_SQL = WITH_STAR + f"""
+, sales AS (SELECT customer_id, {REVENUE} AS total_revenue, {TX_COUNT} AS transaction_count,
+                   max(transaction_date) AS last_purchase
+            FROM fact_sales WHERE customer_id IS NOT NULL GROUP BY ALL),
+  deals AS (SELECT account_id AS customer_id,
+                   CAST(count(*) FILTER (WHERE is_closed = false) AS BIGINT) AS open_deals,
+                   CAST(count(*) FILTER (WHERE is_won) AS BIGINT) AS won_deals,
+                   CAST(sum(CASE WHEN is_won THEN amount END) AS DECIMAL(28,2)) AS won_amount
+            FROM silver_opp WHERE is_deleted = false AND account_id IS NOT NULL GROUP BY ALL)
+SELECT c.customer_id, c.customer_name, c.customer_type, s.total_revenue,
+       COALESCE(s.transaction_count, 0) AS transaction_count, s.last_purchase,
+       COALESCE(d.open_deals, 0) AS open_deals, COALESCE(d.won_deals, 0) AS won_deals, d.won_amount
+FROM dim_customer c LEFT JOIN sales s USING (customer_id) LEFT JOIN deals d USING (customer_id)"""
+
+FREQUENT_PRODUCT_PAIRS_SQL = WITH_STAR + """
+, inc AS (SELECT DISTINCT transaction_id AS b, product_id AS i FROM silver_tx
+          WHERE transaction_id IS NOT NULL AND product_id IS NOT NULL),
+  n_items AS (SELECT i, count(*) AS n FROM inc GROUP BY i),
+  pairs AS (SELECT x.i AS product_a, y.i AS product_b, count(*) AS baskets
+            FROM inc x JOIN inc y ON x.b = y.b AND x.i < y.i GROUP BY ALL HAVING count(*) >= 20)
+SELECT product_a, product_b, CAST(baskets AS BIGINT) AS baskets,
+       CAST(baskets AS DOUBLE) / (SELECT count(DISTINCT b) FROM inc) AS support,
+       CAST(baskets AS DOUBLE) / n AS confidence
+FROM pairs JOIN n_items ON n_items.i = pairs.product_a"""
+
+REVENUE_BY_CUSTOMER_TYPE_AS_OF_SALE_SQL = WITH_STAR + f"""
+SELECT a.Type AS customer_type, {REVENUE} AS total_revenue
+FROM fact_sales f LEFT JOIN bronze_account a
+  ON a.Id = f.customer_id AND a.__START_AT <= f.transaction_timestamp
+ AND (a.__END_AT IS NULL OR f.transaction_timestamp < a.__END_AT)
+GROUP BY ALL"""
+
+ORPHAN_SALES_REPORT_SQL = WITH_STAR + """
+, flagged AS (
+  SELECT CAST(f.selling_price AS BIGINT) * f.quantity AS rev,
+         p.product_id IS NULL AS no_product, f.name IS NULL AS no_deal,
+         f.name IS NOT NULL AND c.customer_id IS NULL AS no_customer, k.date_key IS NULL AS no_date
+  FROM fact_sales f LEFT JOIN dim_product p ON f.product_id = p.product_id
+  LEFT JOIN dim_customer c ON f.customer_id = c.customer_id
+  LEFT JOIN dim_calendar k ON f.transaction_date = k.date_key)
+SELECT 'no_product' AS reason, CAST(count(*) FILTER (WHERE no_product) AS BIGINT) AS lines,
+       CAST(sum(rev) FILTER (WHERE no_product) AS BIGINT) AS total_revenue FROM flagged
+UNION ALL SELECT 'no_deal', CAST(count(*) FILTER (WHERE no_deal) AS BIGINT),
+       CAST(sum(rev) FILTER (WHERE no_deal) AS BIGINT) FROM flagged
+UNION ALL SELECT 'no_customer', CAST(count(*) FILTER (WHERE no_customer) AS BIGINT),
+       CAST(sum(rev) FILTER (WHERE no_customer) AS BIGINT) FROM flagged
+UNION ALL SELECT 'no_date', CAST(count(*) FILTER (WHERE no_date) AS BIGINT),
+       CAST(sum(rev) FILTER (WHERE no_date) AS BIGINT) FROM flagged"""
+
+LATE_SALES_REPORT_SQL = WITH_STAR + f"""
+, lines AS (
+  SELECT {_sale_time('transaction_timestamp')} AS ts,
+         CAST({_int_of('quantity')} AS BIGINT) * CAST({_int_of('selling_price')} AS BIGINT) AS gross,
+         ingestion_timestamp
+  FROM pos_transactions WHERE transaction_id IS NOT NULL),
+  marked AS (
+  SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS d, gross,
+         COALESCE(ingestion_timestamp > ts + INTERVAL 7 DAY, false) AS late FROM lines)
+SELECT CAST(date_trunc('month', d) AS DATE) AS sale_month, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE d IS NULL OR d < DATE '2025-01-01' OR d > DATE '2028-12-31') AS BIGINT)
+         AS outside_calendar,
+       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_lines,
+       CAST(sum(gross) FILTER (WHERE late) AS BIGINT) AS late_revenue
+FROM marked GROUP BY ALL"""
+
+DUPLICATE_TRANSACTION_LINES_SQL = """
+SELECT transaction_id, opportunity_name, product_id, store_id, quantity, selling_price,
+       discount_amount, transaction_timestamp, payment_mode, sales_channel,
+       CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT ingestion_timestamp) AS BIGINT) AS loads
+FROM pos_transactions GROUP BY ALL HAVING count(*) > 1"""
+
+_ACC_STATE = """(
+  SELECT {cols} FROM account_extracts
+  WHERE Id IS NOT NULL AND extract_id <= {e} AND extract_id >= COALESCE(
+        (SELECT max(extract_id) FROM account_extracts WHERE extract_mode = 'full' AND extract_id <= {e}), -1)
+  QUALIFY row_number() OVER (PARTITION BY Id ORDER BY LastModifiedDate DESC, extract_id DESC, {desc}) = 1)"""
+ACCOUNT_CHANGE_FEED_SQL = (
+    "WITH b AS " + _ACC_STATE.format(cols=ACC_COLS, e=12, desc=_desc(ACC_COLS))
+    + ",\n a AS " + _ACC_STATE.format(cols=ACC_COLS, e=13, desc=_desc(ACC_COLS))
+    + f"""
+SELECT b.*, 'delete' AS change_type, CAST(13 AS BIGINT) AS change_version
+FROM b WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.Id = b.Id)
+UNION ALL
+SELECT a.*, 'insert', CAST(13 AS BIGINT) FROM a WHERE NOT EXISTS (SELECT 1 FROM b WHERE a.Id = b.Id)
+UNION ALL
+SELECT b.*, 'update_preimage', CAST(13 AS BIGINT) FROM b JOIN a USING (Id)
+WHERE CAST(struct_pack({', '.join(f'{c.strip()} := b.{c.strip()}' for c in ACC_COLS.split(','))}) AS VARCHAR)
+   <> CAST(struct_pack({', '.join(f'{c.strip()} := a.{c.strip()}' for c in ACC_COLS.split(','))}) AS VARCHAR)
+UNION ALL
+SELECT a.*, 'update_postimage', CAST(13 AS BIGINT) FROM a JOIN b USING (Id)
+WHERE CAST(struct_pack({', '.join(f'{c.strip()} := b.{c.strip()}' for c in ACC_COLS.split(','))}) AS VARCHAR)
+   <> CAST(struct_pack({', '.join(f'{c.strip()} := a.{c.strip()}' for c in ACC_COLS.split(','))}) AS VARCHAR)""")
+
+EXTRACT_CHANGES_SINCE_SQL = WITH_STAR + """
+, changed AS (SELECT * FROM bronze_inventory WHERE last_stock_update >= TIMESTAMPTZ '2026-12-01 00:00:00+00')
+SELECT *, (SELECT max(last_stock_update) FROM changed) AS new_cursor FROM changed"""
+
+CATALOG_SNAPSHOT_AS_OF_SQL = WITH_STAR + f"""
+SELECT {PROD_COLS} FROM bronze_product_catalog
+WHERE __START_AT <= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+  AND (__END_AT IS NULL OR __END_AT > TIMESTAMPTZ '2026-01-01 00:00:00+00')"""
+
+PRODUCT_PRICE_HISTORY_SQL = WITH_STAR + """
+, ordered AS (SELECT product_id, updated_at, unit_price,
+                     lag(unit_price) OVER (PARTITION BY product_id ORDER BY __START_AT) AS old_price,
+                     row_number() OVER (PARTITION BY product_id ORDER BY __START_AT) AS n
+              FROM bronze_product_catalog)
+SELECT product_id, updated_at AS changed_at, old_price, unit_price AS new_price,
+       CASE WHEN old_price <> 0 THEN (CAST(unit_price AS DOUBLE) - CAST(old_price AS DOUBLE))
+            / CAST(old_price AS DOUBLE) * 100.0 END AS change_pct
+FROM ordered WHERE n > 1 AND old_price IS DISTINCT FROM unit_price"""
+
+FACT_SALES_LATEST_LIVE_DEAL_SQL = WITH_STAR + f"""
+, live AS (SELECT * FROM silver_opp WHERE is_deleted = false AND name IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY {_up("trim(name, ' ')")}
+                                      ORDER BY last_modified_date DESC, id DESC,
+                                      {_desc(SILVER_OPP_COLS)}) = 1)
+SELECT t.transaction_id, t.opportunity_name, t.product_id, t.store_id, t.quantity, t.selling_price,
+       t.discount_amount, t.transaction_timestamp,
+       CAST(t.transaction_timestamp AT TIME ZONE 'UTC' AS DATE) AS transaction_date,
+       t.payment_mode, t.sales_channel, o.name, o.stage_name, o.owner_id, o.amount,
+       o.account_id AS customer_id
+FROM silver_tx t LEFT JOIN live o ON {_up("trim(t.opportunity_name, ' ')")} = {_up("trim(o.name, ' ')")}"""
