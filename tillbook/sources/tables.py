@@ -77,3 +77,48 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     return _read_text(spark, f"{root.rstrip('/')}/{CURRENT_POINTER}")
+
+
+BATCH_MARKERS = "_batches"
+EMPTY_BATCH = "-"
+
+
+def commit_batch(df: DataFrame, root: str, batch_id: int) -> bool:
+    """Append one micro-batch's rows to the table at ``root`` exactly once.
+
+    The rows go to a fresh directory and a marker naming it is written last. A
+    batch whose marker already exists (a retry after a failure past the commit)
+    is skipped, and a retry of an uncommitted batch writes a new directory, so
+    half-written output is never read. Returns False when the batch was skipped.
+    """
+    spark = df.sparkSession
+    marker = f"{root.rstrip('/')}/{BATCH_MARKERS}/{batch_id:020d}"
+    if _read_text(spark, marker) is not None:
+        return False
+    if df.isEmpty():
+        _write_text(spark, marker, EMPTY_BATCH)
+        return True
+    target = f"{root.rstrip('/')}/b-{batch_id:020d}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+    _write_text(spark, marker, target)
+    return True
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[str]:
+    """Directories of the committed batches of a table, in batch order."""
+    fs, jpath = _fs(spark, f"{root.rstrip('/')}/{BATCH_MARKERS}")
+    if not fs.exists(jpath):
+        return []
+    names = sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+    paths = [_read_text(spark, f"{root.rstrip('/')}/{BATCH_MARKERS}/{n}") for n in names]
+    return [p for p in paths if p and p != EMPTY_BATCH]
+
+
+def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
+    """All committed batches of a table as one DataFrame (schemas merged by name)."""
+    paths = committed_batches(spark, root)
+    if not paths:
+        if schema is None:
+            raise FileNotFoundError(f"no committed batch under {root}")
+        return spark.createDataFrame([], schema)
+    return spark.read.option("mergeSchema", "true").parquet(*paths)
