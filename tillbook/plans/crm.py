@@ -35,8 +35,8 @@ def win_rate(opportunities: DataFrame) -> DataFrame:
 
 
 def deal_funnel_by_stage(spark: SparkSession, base: str) -> DataFrame:
-    return deal_funnel(Warehouse(spark, base).silver_opportunity)
+    return deal_funnel(Warehouse.of(spark, base).silver_opportunity)
 
 
 def win_rate_by_owner(spark: SparkSession, base: str) -> DataFrame:
-    return win_rate(Warehouse(spark, base).silver_opportunity)
+    return win_rate(Warehouse.of(spark, base).silver_opportunity)

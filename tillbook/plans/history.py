@@ -54,16 +54,16 @@ def price_changes(history: DataFrame) -> DataFrame:
 
 
 def account_change_feed(spark: SparkSession, base: str, before: int = 12, after: int = 13) -> DataFrame:
-    return account_changes(Warehouse(spark, base).raw("account_extracts"), before, after)
+    return account_changes(Warehouse.of(spark, base).raw("account_extracts"), before, after)
 
 
 def extract_changes_since(spark: SparkSession, base: str, since: dt.datetime = CHANGES_SINCE) -> DataFrame:
-    return inventory_changes_since(Warehouse(spark, base).raw("stock_changes"), since)
+    return inventory_changes_since(Warehouse.of(spark, base).raw("stock_changes"), since)
 
 
 def catalog_snapshot_as_of(spark: SparkSession, base: str, at: dt.datetime = SNAPSHOT_AT) -> DataFrame:
-    return snapshot_as_of(Warehouse(spark, base).bronze_product_catalog, at)
+    return snapshot_as_of(Warehouse.of(spark, base).bronze_product_catalog, at)
 
 
 def product_price_history(spark: SparkSession, base: str) -> DataFrame:
-    return price_changes(Warehouse(spark, base).bronze_product_catalog)
+    return price_changes(Warehouse.of(spark, base).bronze_product_catalog)

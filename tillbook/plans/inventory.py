@@ -46,14 +46,14 @@ def sell_through(transactions: DataFrame, fact_inventory: DataFrame) -> DataFram
 
 
 def low_stock_alerts(spark: SparkSession, base: str) -> DataFrame:
-    w = Warehouse(spark, base)
+    w = Warehouse.of(spark, base)
     return low_stock(w.fact_inventory, w.dim_product)
 
 
 def inventory_status_summary(spark: SparkSession, base: str) -> DataFrame:
-    return status_summary(Warehouse(spark, base).fact_inventory)
+    return status_summary(Warehouse.of(spark, base).fact_inventory)
 
 
 def sell_through_by_product(spark: SparkSession, base: str) -> DataFrame:
-    w = Warehouse(spark, base)
+    w = Warehouse.of(spark, base)
     return sell_through(w.silver_transactions, w.fact_inventory)

@@ -10,66 +10,66 @@ from tillbook.plans.warehouse import Warehouse
 
 def sync_opportunities(spark: SparkSession, base: str) -> DataFrame:
     """Bronze opportunity: latest state per CRM Id after all extracts."""
-    return Warehouse(spark, base).bronze_opportunity
+    return Warehouse.of(spark, base).bronze_opportunity
 
 
 def sync_account_history(spark: SparkSession, base: str) -> DataFrame:
     """Bronze account: one row per account version with its validity interval."""
-    return Warehouse(spark, base).bronze_account
+    return Warehouse.of(spark, base).bronze_account
 
 
 def extract_product_history(spark: SparkSession, base: str) -> DataFrame:
     """Bronze product catalog: one row per product version with its interval."""
-    return Warehouse(spark, base).bronze_product_catalog
+    return Warehouse.of(spark, base).bronze_product_catalog
 
 
 def extract_inventory_latest(spark: SparkSession, base: str) -> DataFrame:
     """Bronze inventory: latest stock state per position."""
-    return Warehouse(spark, base).bronze_inventory
+    return Warehouse.of(spark, base).bronze_inventory
 
 
 def silver_transactions(spark: SparkSession, base: str) -> DataFrame:
-    return Warehouse(spark, base).silver_transactions
+    return Warehouse.of(spark, base).silver_transactions
 
 
 def silver_opportunity(spark: SparkSession, base: str) -> DataFrame:
-    return Warehouse(spark, base).silver_opportunity
+    return Warehouse.of(spark, base).silver_opportunity
 
 
 def silver_account(spark: SparkSession, base: str) -> DataFrame:
-    return Warehouse(spark, base).silver_account
+    return Warehouse.of(spark, base).silver_account
 
 
 def silver_product_category(spark: SparkSession, base: str) -> DataFrame:
-    return Warehouse(spark, base).silver_product_category
+    return Warehouse.of(spark, base).silver_product_category
 
 
 def silver_inventory(spark: SparkSession, base: str) -> DataFrame:
-    return Warehouse(spark, base).silver_inventory
+    return Warehouse.of(spark, base).silver_inventory
 
 
 def dim_customer(spark: SparkSession, base: str) -> DataFrame:
-    return Warehouse(spark, base).dim_customer
+    return Warehouse.of(spark, base).dim_customer
 
 
 def dim_product(spark: SparkSession, base: str) -> DataFrame:
-    return Warehouse(spark, base).dim_product
+    return Warehouse.of(spark, base).dim_product
 
 
 def dim_calendar(spark: SparkSession, base: str) -> DataFrame:
-    return Warehouse(spark, base).dim_calendar
+    return Warehouse.of(spark, base).dim_calendar
 
 
 def fact_inventory(spark: SparkSession, base: str) -> DataFrame:
-    return Warehouse(spark, base).fact_inventory
+    return Warehouse.of(spark, base).fact_inventory
 
 
 def fact_sales(spark: SparkSession, base: str) -> DataFrame:
-    return Warehouse(spark, base).fact_sales
+    return Warehouse.of(spark, base).fact_sales
 
 
 def fact_sales_latest_live_deal(spark: SparkSession, base: str) -> DataFrame:
     """Sales fact matching each line to at most one deal: the latest live deal
     with that normalised name."""
-    w = Warehouse(spark, base)
+    w = Warehouse.of(spark, base)
     return gold.fact_sales_latest_live_deal(w.silver_transactions, w.silver_opportunity)

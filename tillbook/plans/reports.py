@@ -16,7 +16,7 @@ from tillbook.plans.warehouse import Warehouse
 
 
 def _m(spark: SparkSession, base: str, dims=(), measures=("total_revenue",), names=None) -> DataFrame:
-    return metrics(Warehouse(spark, base).star, dims, measures, names)
+    return metrics(Warehouse.of(spark, base).star, dims, measures, names)
 
 
 # ------------------------------------------------------------ dashboard tiles
@@ -126,7 +126,7 @@ def revenue_by_product_segment(spark: SparkSession, base: str) -> DataFrame:
 
 def revenue_by_store_month(spark: SparkSession, base: str) -> DataFrame:
     """Per store and month of the sale's own date (not limited to the calendar)."""
-    fact = Warehouse(spark, base).fact_sales
+    fact = Warehouse.of(spark, base).fact_sales
     return fact.groupBy(
         "store_id", F.trunc("transaction_date", "month").alias("sale_month")).agg(
         *[MEASURES[m]().alias(m) for m in ("total_revenue", "total_quantity", "transaction_count")])
@@ -165,7 +165,7 @@ def cumulative_revenue_by_year(spark: SparkSession, base: str) -> DataFrame:
 def revenue_rollup_year_month_category(spark: SparkSession, base: str) -> DataFrame:
     """(year, month, category), (year, month), (year) and the grand total in one
     rollup; grouping_level 0..3 tells the levels apart from data NULLs."""
-    rows = star_rows(Warehouse(spark, base).star, ("year", "month", "product_category"))
+    rows = star_rows(Warehouse.of(spark, base).star, ("year", "month", "product_category"))
     year, month, cat = (F.col("calendar__year").alias("year"), F.col("calendar__month").alias("month"),
                         F.col("product__category").alias("product_category"))
     rolled = rows.rollup(year, month, cat).agg(MEASURES["total_revenue"]().alias("total_revenue"),
@@ -188,7 +188,7 @@ def top_states(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
 
 def metrics_all_dimensions(spark: SparkSession, base: str) -> DataFrame:
     """All six measures for every value of each of the fifteen model dimensions."""
-    return metrics_by_each(Warehouse(spark, base).star)
+    return metrics_by_each(Warehouse.of(spark, base).star)
 
 
 def approx_unique_customers_by_month(spark: SparkSession, base: str, lg_config_k: int = 14) -> DataFrame:
@@ -198,7 +198,7 @@ def approx_unique_customers_by_month(spark: SparkSession, base: str, lg_config_k
     (2^lg_config_k registers) however many customers there are; small groups
     are kept as exact coupon lists by the sketch and come out exact.
     """
-    rows = star_rows(Warehouse(spark, base).star, ("year_month",))
+    rows = star_rows(Warehouse.of(spark, base).star, ("year_month",))
     return rows.groupBy(F.col("calendar__year_month").alias("year_month")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("customer_id"), lg_config_k))
         .cast("long").alias("approx_customers"))

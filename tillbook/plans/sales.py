@@ -101,26 +101,26 @@ def duplicate_lines(bronze: DataFrame) -> DataFrame:
 
 
 def frequent_product_pairs(spark: SparkSession, base: str, min_baskets: int = 20) -> DataFrame:
-    return frequent_pairs(Warehouse(spark, base).silver_transactions, "transaction_id",
+    return frequent_pairs(Warehouse.of(spark, base).silver_transactions, "transaction_id",
                           "product_id", min_baskets)
 
 
 def approx_transaction_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return value_quantiles(Warehouse(spark, base).silver_transactions)
+    return value_quantiles(Warehouse.of(spark, base).silver_transactions)
 
 
 def approx_top_products(spark: SparkSession, base: str) -> DataFrame:
-    return top_products(Warehouse(spark, base).silver_transactions)
+    return top_products(Warehouse.of(spark, base).silver_transactions)
 
 
 def orphan_sales_report(spark: SparkSession, base: str) -> DataFrame:
-    w = Warehouse(spark, base)
+    w = Warehouse.of(spark, base)
     return orphan_lines(w.fact_sales, w.dim_product, w.dim_customer, w.dim_calendar)
 
 
 def late_sales_report(spark: SparkSession, base: str) -> DataFrame:
-    return late_lines(Warehouse(spark, base).bronze_transactions)
+    return late_lines(Warehouse.of(spark, base).bronze_transactions)
 
 
 def duplicate_transaction_lines(spark: SparkSession, base: str) -> DataFrame:
-    return duplicate_lines(Warehouse(spark, base).bronze_transactions)
+    return duplicate_lines(Warehouse.of(spark, base).bronze_transactions)

@@ -1,27 +1,57 @@
-"""The retail build wired from raw tables to the star, as lazy DataFrames.
+"""The retail build wired from raw tables to the star.
 
 ``Warehouse(spark, base)`` reads the landed source tables under ``base``
 (``<base>/<name>.parquet``) and exposes every bronze, silver and gold table as
-a property. Nothing is computed until an action runs; each property is built
-once per object so a query that uses a table twice shares one plan.
+a property, each built once per object.
+
+``Warehouse.of(spark, base)`` is the shared, stored form used by the reports:
+one object per session and input folder, whose derived tables are written to
+the cluster's checkpoint folder the first time they are needed (a reliable
+``checkpoint()``), the way the daily job stores its layers. Every report then
+reads the stored star instead of rebuilding it from the raw files, and the
+stored tables also cut lineage, so a lost executor recomputes from them rather
+than from the sources. The object is keyed by a signature of the input files
+(names, sizes, modification times), so changed inputs are rebuilt.
 """
 
 from __future__ import annotations
 
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import bronze, gold, silver
 from tillbook.operators.metrics import Star
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import input_signature, read_table
+
+_SHARED: dict = {}
+_SHARED_LOCK = threading.Lock()
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, base: str, load_time=None):
+    def __init__(self, spark: SparkSession, base: str, load_time=None, store: bool = False):
         self.spark = spark
         self.base = base.rstrip("/")
         self.load_time = load_time
+        self.store = store
+        self._lock = threading.RLock()
+
+    @classmethod
+    def of(cls, spark: SparkSession, base: str) -> "Warehouse":
+        """The session's shared warehouse over ``base``, with stored tables."""
+        key = (id(spark.sparkContext), base.rstrip("/"), input_signature(spark, base))
+        with _SHARED_LOCK:
+            found = _SHARED.get(key)
+            if found is None:
+                found = _SHARED[key] = cls(spark, base, store=True)
+            return found
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.store:
+            return df
+        with self._lock:
+            return df.checkpoint(eager=True)
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
@@ -33,49 +63,49 @@ class Warehouse:
 
     @cached_property
     def bronze_opportunity(self) -> DataFrame:
-        return bronze.sync_opportunities(self.raw("opportunity_extracts"))
+        return self._keep(bronze.sync_opportunities(self.raw("opportunity_extracts")))
 
     @cached_property
     def bronze_account(self) -> DataFrame:
-        return bronze.account_history(self.raw("account_extracts"))
+        return self._keep(bronze.account_history(self.raw("account_extracts")))
 
     @cached_property
     def bronze_product_catalog(self) -> DataFrame:
-        return bronze.product_history(self.raw("catalog_changes"))
+        return self._keep(bronze.product_history(self.raw("catalog_changes")))
 
     @cached_property
     def bronze_inventory(self) -> DataFrame:
-        return bronze.inventory_latest(self.raw("stock_changes"))
+        return self._keep(bronze.inventory_latest(self.raw("stock_changes")))
 
     # ---- silver
     @cached_property
     def silver_transactions(self) -> DataFrame:
-        return silver.clean_transactions(self.bronze_transactions)
+        return self._keep(silver.clean_transactions(self.bronze_transactions))
 
     @cached_property
     def silver_opportunity(self) -> DataFrame:
-        return silver.clean_opportunities(self.bronze_opportunity)
+        return self._keep(silver.clean_opportunities(self.bronze_opportunity))
 
     @cached_property
     def silver_account(self) -> DataFrame:
-        return silver.clean_accounts(self.bronze_account, self.load_time)
+        return self._keep(silver.clean_accounts(self.bronze_account, self.load_time))
 
     @cached_property
     def silver_product_category(self) -> DataFrame:
-        return silver.clean_products(self.bronze_product_catalog, self.load_time)
+        return self._keep(silver.clean_products(self.bronze_product_catalog, self.load_time))
 
     @cached_property
     def silver_inventory(self) -> DataFrame:
-        return silver.clean_inventory(self.bronze_inventory, self.load_time)
+        return self._keep(silver.clean_inventory(self.bronze_inventory, self.load_time))
 
     # ---- gold
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return gold.dim_customer(self.silver_account)
+        return self._keep(gold.dim_customer(self.silver_account))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return gold.dim_product(self.silver_product_category)
+        return self._keep(gold.dim_product(self.silver_product_category))
 
     @cached_property
     def dim_calendar(self) -> DataFrame:
@@ -83,11 +113,11 @@ class Warehouse:
 
     @cached_property
     def fact_inventory(self) -> DataFrame:
-        return gold.fact_inventory(self.silver_inventory)
+        return self._keep(gold.fact_inventory(self.silver_inventory))
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return gold.fact_sales(self.silver_transactions, self.silver_opportunity)
+        return self._keep(gold.fact_sales(self.silver_transactions, self.silver_opportunity))
 
     @cached_property
     def star(self) -> Star:

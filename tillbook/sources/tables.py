@@ -24,6 +24,20 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def input_signature(spark: SparkSession, base: str) -> tuple:
+    """(name, size, modification time) of every file below ``base``: a cheap
+    listing that changes whenever an input file is replaced or added."""
+    fs, jpath = _fs(spark, base)
+    if not fs.exists(jpath):
+        return ()
+    files = fs.listFiles(jpath, True)
+    out = []
+    while files.hasNext():
+        status = files.next()
+        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(out))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
