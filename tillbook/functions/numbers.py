@@ -17,10 +17,14 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 def to_int_truncated(col: Column) -> Column:
     """Text to int: spaces around the value ignored, decimals truncated toward zero,
-    anything that is not a number or does not fit 32 bits becomes NULL."""
+    anything that is not a number or does not fit 32 bits becomes NULL.
+
+    One pattern test, then a decimal cast (which would also accept forms such
+    as ``1e5``, hence the test first) and truncation by floor or ceiling.
+    """
     text = F.trim(col)
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]*)", 1)
-    whole = F.when(whole.rlike(r"[0-9]"), whole).otherwise(F.lit("0"))
+    value = text.try_cast("decimal(38,18)")
+    whole = F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value))
     return F.when(text.rlike(NUMBER_PATTERN), whole.try_cast("int"))
 
 

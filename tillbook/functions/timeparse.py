@@ -1,10 +1,13 @@
 """Parsing of the point-of-sale sale time.
 
 Tills write ``dd-MMM-yyyy hh.mm.ss a`` (e.g. ``05-Jan-2025 01.00.00 PM``) on a
-12-hour clock, with the month and the AM/PM marker in any letter case. The
-text is checked against the layout first, its case normalised, and only then
-parsed, so an unpadded day, ISO text or an impossible date such as
-``31-Feb-2025`` gives NULL instead of a wrong value or a failed job.
+12-hour clock, with the month and the AM/PM marker in any letter case.
+Spark's datetime parser is case-insensitive, needs the two-digit day and hour
+the pattern names, rejects hours outside 01..12 and impossible dates such as
+``31-Feb-2025``, and allows nothing before or after the pattern; the
+``try_`` form turns every such text (ISO text, unpadded fields, dirt) into NULL
+instead of failing the job. It is one built-in expression per value, with no
+regular expression.
 """
 
 from __future__ import annotations
@@ -13,19 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SALE_TIME_FORMAT = "dd-MMM-yyyy hh.mm.ss a"
-SALE_TIME_LAYOUT = (
-    r"^([0-9]{2})-([A-Za-z]{3})-([0-9]{4}) ([0-9]{2})[.]([0-9]{2})[.]([0-9]{2}) ([AaPp][Mm])$"
-)
 
 
 def parse_sale_timestamp(col: Column) -> Column:
     """Sale time text to a UTC timestamp, NULL when the text does not fit."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(col, SALE_TIME_LAYOUT, i)
-
-    canonical = F.concat(
-        part(1), F.lit("-"), F.initcap(part(2)), F.lit("-"), part(3), F.lit(" "),
-        part(4), F.lit("."), part(5), F.lit("."), part(6), F.lit(" "), F.upper(part(7)),
-    )
-    return F.when(col.rlike(SALE_TIME_LAYOUT),
-                  F.try_to_timestamp(canonical, F.lit(SALE_TIME_FORMAT)))
+    return F.try_to_timestamp(col, F.lit(SALE_TIME_FORMAT))

@@ -168,25 +168,17 @@ def metrics_by_each(star: Star, dimensions: Sequence[str] = MODEL_DIMENSIONS,
                     measures: Sequence[str] = MODEL_MEASURES) -> DataFrame:
     """All measures for every value of each dimension separately, in one job.
 
-    One grouping set per dimension; the output names the dimension and gives
-    its value as text (dates as YYYY-MM-DD).
+    Each fact row is exploded into one narrow (dimension, value) row per
+    dimension and a single aggregation groups them, so the star is scanned and
+    joined once; the value is given as text (dates as YYYY-MM-DD). This keeps
+    only two key columns per expanded row, where grouping sets would carry
+    every dimension column through the expansion.
     """
     rows = star_rows(star, dimensions)
-    cols = [DIMENSIONS[d].expr().cast("string").alias(f"_d{i}") for i, d in enumerate(dimensions)]
-    prepared = rows.select(*cols, "selling_price", "quantity", "discount_amount",
-                           "transaction_id", "customer_id")
-    sets = [[F.col(f"_d{i}")] for i in range(len(dimensions))]
-    aggs = [MEASURES[m]().alias(m) for m in measures]
-    grouped = prepared.groupingSets(sets, *[F.col(f"_d{i}") for i in range(len(dimensions))]).agg(
-        *aggs, F.grouping_id().alias("_gid"))
-    n = len(dimensions)
-    full = (1 << n) - 1
-    dim_name = None
-    value = None
-    for i, d in enumerate(dimensions):
-        gid = full - (1 << (n - 1 - i))
-        test = F.col("_gid") == gid
-        dim_name = F.when(test, F.lit(d)) if dim_name is None else dim_name.when(test, F.lit(d))
-        value = (F.when(test, F.col(f"_d{i}")) if value is None
-                 else value.when(test, F.col(f"_d{i}")))
-    return grouped.select(dim_name.alias("dimension"), value.alias("value"), *measures)
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(d).alias("dimension"), DIMENSIONS[d].expr().cast("string").alias("value"))
+        for d in dimensions]))
+    measure_cols = ["selling_price", "quantity", "discount_amount", "transaction_id", "customer_id"]
+    exploded = rows.select(pairs.alias("_p"), *measure_cols).select("_p.dimension", "_p.value",
+                                                                     *measure_cols)
+    return exploded.groupBy("dimension", "value").agg(*[MEASURES[m]().alias(m) for m in measures])

@@ -10,8 +10,7 @@ tables (landed files already in the bronze table are not loaded again).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import bronze, gold, silver
 from tillbook.plans.quality_reports import audit_tables
@@ -41,13 +40,8 @@ def run_daily_refresh(spark: SparkSession, base: str, root: str, load_time=None)
     w = Warehouse(spark, base, load_time)
     stored: dict[str, DataFrame] = {}
 
-    counts: dict[str, int] = {}
-
     def write(name: str, df: DataFrame) -> DataFrame:
-        # Rows are counted while the table is written, not by a second pass.
-        seen = Observation(name)
-        publish(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{root}/{name}")
-        counts[name] = int(seen.get["rows"])
+        publish(df, f"{root}/{name}")
         stored[name] = read_published(spark, f"{root}/{name}")
         return stored[name]
 
@@ -74,7 +68,9 @@ def run_daily_refresh(spark: SparkSession, base: str, root: str, load_time=None)
 
     publish(audit_tables(tx, opp, acc, prod, inv, load_time=load_time), f"{root}/audit.quality")
 
-    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+    # Counts of stored Parquet tables come from file metadata, not a scan.
+    counts = [(name, df.count()) for name, df in stored.items()]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def daily_refresh(spark: SparkSession, base: str) -> DataFrame:

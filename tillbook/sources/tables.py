@@ -20,8 +20,22 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read a landed table by name (a Parquet file or directory)."""
-    return spark.read.parquet(table_path(base, name))
+    """Read a landed table by name (a Parquet file or directory).
+
+    A table stored as fewer splits than the cluster has task slots (one file
+    with one row group, say) would run all of its per-row work in a few tasks;
+    such a scan is spread round-robin over the default parallelism. Large
+    tables already split into many tasks and are read as they are, with no
+    extra shuffle. The check only plans the scan; it runs no job. Round-robin
+    placement references no column, so column pruning still reaches the scan,
+    and Spark sorts each input split before placing rows so that a retried
+    task places them the same way.
+    """
+    df = spark.read.parquet(table_path(base, name))
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        df = df.repartition(slots)
+    return df
 
 
 def input_signature(spark: SparkSession, base: str) -> tuple:
