@@ -10,6 +10,8 @@ tables (landed files already in the bronze table are not loaded again).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import bronze, gold, silver
@@ -21,6 +23,14 @@ from tillbook.sources.tables import current_version, publish, read_published
 
 WAREHOUSE_CONF = "spark.tillbook.warehouse.dir"
 
+# The tables the daily job writes, as layer.table, in layer order.
+TABLES = (
+    "bronze.transactions", "bronze.opportunity", "bronze.account", "bronze.product_catalog",
+    "bronze.inventory", "silver.transactions", "silver.opportunity", "silver.account",
+    "silver.product_category", "silver.inventory", "gold.dim_customer", "gold.dim_product",
+    "gold.dim_calendar", "gold.fact_inventory", "gold.fact_sales",
+)
+
 
 def warehouse_root(spark: SparkSession) -> str:
     """Where the layered tables live: ``spark.tillbook.warehouse.dir``, or a
@@ -36,40 +46,55 @@ def ingest_transaction_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_daily_refresh(spark: SparkSession, base: str, root: str, load_time=None) -> DataFrame:
-    """Build all fifteen tables under ``root``; returns (table_name, row_count)."""
+    """Build all fifteen tables under ``root``; returns (table_name, row_count).
+
+    Tables of one layer do not depend on each other, so each layer's tables
+    are written by concurrent Spark jobs; the next layer starts when its inputs
+    are stored.
+    """
     w = Warehouse(spark, base, load_time)
     stored: dict[str, DataFrame] = {}
 
-    def write(name: str, df: DataFrame) -> DataFrame:
-        publish(df, f"{root}/{name}")
-        stored[name] = read_published(spark, f"{root}/{name}")
-        return stored[name]
+    def write_layer(tables: dict) -> list[DataFrame]:
+        def write(item):
+            name, build = item
+            publish(build(), f"{root}/{name}")
+            return name, read_published(spark, f"{root}/{name}")
+
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            done = dict(pool.map(write, tables.items()))
+        stored.update(done)
+        return [done[name] for name in tables]
 
     previous = (read_published(spark, f"{root}/bronze.transactions")
                 if current_version(spark, f"{root}/bronze.transactions") else w.raw("pos_transactions"))
-    landed = ingest_new_files(w.raw("landing_lines"), previous, load_time=load_time)
-    tx = write("bronze.transactions", append_bronze(previous, landed))
-    opp = write("bronze.opportunity", bronze.sync_opportunities(w.raw("opportunity_extracts")))
-    acc = write("bronze.account", bronze.account_history(w.raw("account_extracts")))
-    prod = write("bronze.product_catalog", bronze.product_history(w.raw("catalog_changes")))
-    inv = write("bronze.inventory", bronze.inventory_latest(w.raw("stock_changes")))
-
-    s_tx = write("silver.transactions", silver.clean_transactions(tx))
-    s_opp = write("silver.opportunity", silver.clean_opportunities(opp))
-    s_acc = write("silver.account", silver.clean_accounts(acc, load_time))
-    s_prod = write("silver.product_category", silver.clean_products(prod, load_time))
-    s_inv = write("silver.inventory", silver.clean_inventory(inv, load_time))
-
-    write("gold.dim_customer", gold.dim_customer(s_acc))
-    write("gold.dim_product", gold.dim_product(s_prod))
-    write("gold.dim_calendar", gold.dim_calendar(spark))
-    write("gold.fact_inventory", gold.fact_inventory(s_inv))
-    write("gold.fact_sales", gold.fact_sales(s_tx, s_opp))
-
+    tx, opp, acc, prod, inv = write_layer({
+        "bronze.transactions": lambda: append_bronze(
+            previous, ingest_new_files(w.raw("landing_lines"), previous, load_time=load_time)),
+        "bronze.opportunity": lambda: bronze.sync_opportunities(w.raw("opportunity_extracts")),
+        "bronze.account": lambda: bronze.account_history(w.raw("account_extracts")),
+        "bronze.product_catalog": lambda: bronze.product_history(w.raw("catalog_changes")),
+        "bronze.inventory": lambda: bronze.inventory_latest(w.raw("stock_changes")),
+    })
+    s_tx, s_opp, s_acc, s_prod, s_inv = write_layer({
+        "silver.transactions": lambda: silver.clean_transactions(tx),
+        "silver.opportunity": lambda: silver.clean_opportunities(opp),
+        "silver.account": lambda: silver.clean_accounts(acc, load_time),
+        "silver.product_category": lambda: silver.clean_products(prod, load_time),
+        "silver.inventory": lambda: silver.clean_inventory(inv, load_time),
+    })
+    write_layer({
+        "gold.dim_customer": lambda: gold.dim_customer(s_acc),
+        "gold.dim_product": lambda: gold.dim_product(s_prod),
+        "gold.dim_calendar": lambda: gold.dim_calendar(spark),
+        "gold.fact_inventory": lambda: gold.fact_inventory(s_inv),
+        "gold.fact_sales": lambda: gold.fact_sales(s_tx, s_opp),
+    })
     publish(audit_tables(tx, opp, acc, prod, inv, load_time=load_time), f"{root}/audit.quality")
 
     # Counts of stored Parquet tables come from file metadata, not a scan.
-    counts = [(name, df.count()) for name, df in stored.items()]
+    order = [n for n in TABLES if n in stored]
+    counts = [(name, stored[name].count()) for name in order]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -83,10 +108,6 @@ def read_layer_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def tables_in_run(spark: SparkSession, root: str) -> list[str]:
-    return [name for name in (
-        "bronze.transactions", "bronze.opportunity", "bronze.account", "bronze.product_catalog",
-        "bronze.inventory", "silver.transactions", "silver.opportunity", "silver.account",
-        "silver.product_category", "silver.inventory", "gold.dim_customer", "gold.dim_product",
-        "gold.dim_calendar", "gold.fact_inventory", "gold.fact_sales")
-        if current_version(spark, f"{root}/{name}")]
+    """The daily job's tables that have a current version under ``root``."""
+    return [name for name in TABLES if current_version(spark, f"{root}/{name}")]
 
