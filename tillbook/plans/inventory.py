@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators import quality, silver
 from tillbook.operators.metrics import lookup_join
 from tillbook.plans.warehouse import Warehouse
 
@@ -45,6 +46,40 @@ def sell_through(transactions: DataFrame, fact_inventory: DataFrame) -> DataFram
                      F.nullif(units_sold + on_hand, F.lit(0)).cast("double")).alias("sell_through"))
 
 
+COVER_WINDOW_DAYS = 28
+
+
+def cover_days(inventory: DataFrame, bronze_lines: DataFrame, window_days: int = COVER_WINDOW_DAYS) -> DataFrame:
+    """Days of stock on hand per position at the recent daily sell rate.
+
+    The rate is units sold of the position's product at its store over the
+    ``window_days`` days ending at the latest sale date; only cleaned lines
+    recorded no earlier than they happened count, so a future-dated entry
+    error cannot move the window. Sales are reduced to one row per (product,
+    store) before the join.
+    """
+    lines = quality.enforce(silver.transactions_projection(bronze_lines, keep=("ingestion_timestamp",)),
+                            quality.transactions_rules())
+    lines = lines.filter(F.col("transaction_timestamp") <= F.col("ingestion_timestamp")).select(
+        "product_id", "store_id", "quantity", F.to_date("transaction_timestamp").alias("_day"))
+    last_day = lines.agg(F.max("_day")).scalar()
+    recent = lines.filter(F.col("_day") > F.date_sub(last_day, window_days))
+    sold = recent.groupBy("product_id", "store_id").agg(
+        F.sum(F.col("quantity").cast("long")).alias("units_last_window"))
+    joined = inventory.join(sold, ["product_id", "store_id"], "left")
+    units = F.coalesce(F.col("units_last_window"), F.lit(0)).cast("long")
+    rate = units.cast("double") / F.lit(float(window_days))
+    return joined.select(
+        "inventory_id", "product_id", "store_id", "stock_quantity", units.alias("units_last_window"),
+        rate.alias("daily_rate"),
+        F.when(rate > 0, F.col("stock_quantity").cast("double") / rate).alias("cover_days"))
+
+
+def inventory_cover_days(spark: SparkSession, base: str) -> DataFrame:
+    w = Warehouse.of(spark, base)
+    return cover_days(w.silver_inventory, w.bronze_transactions)
+
+
 def low_stock_alerts(spark: SparkSession, base: str) -> DataFrame:
     w = Warehouse.of(spark, base)
     return low_stock(w.fact_inventory, w.dim_product)

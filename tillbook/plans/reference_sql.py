@@ -539,3 +539,36 @@ SELECT t.transaction_id, t.opportunity_name, t.product_id, t.store_id, t.quantit
        t.payment_mode, t.sales_channel, o.name, o.stage_name, o.owner_id, o.amount,
        o.account_id AS customer_id
 FROM silver_tx t LEFT JOIN live o ON {_up("trim(t.opportunity_name, ' ')")} = {_up("trim(o.name, ' ')")}"""
+
+REVENUE_BY_STORE_SQL = _by("store_id", "store_id",
+                           f"{REVENUE} AS total_revenue, {QUANTITY} AS total_quantity, "
+                           f"{TX_COUNT} AS transaction_count, {CUSTOMERS} AS unique_customers")
+
+SELLING_PRICE_VS_CATALOG_SQL = WITH_STAR + """
+, matched AS (
+  SELECT t.product_id, t.selling_price, c.unit_price,
+         c.unit_price IS NOT NULL AND c.unit_price > 0 AS priced
+  FROM silver_tx t LEFT JOIN bronze_product_catalog c
+    ON c.product_id = t.product_id AND c.__START_AT <= t.transaction_timestamp
+   AND (c.__END_AT IS NULL OR t.transaction_timestamp < c.__END_AT)
+  WHERE t.product_id IS NOT NULL AND t.selling_price IS NOT NULL)
+SELECT product_id, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE priced) AS BIGINT) AS matched_lines,
+       CAST(count(*) FILTER (WHERE priced AND selling_price < unit_price) AS BIGINT) AS below_catalog_lines,
+       avg(CASE WHEN priced THEN CAST(selling_price AS DOUBLE) / CAST(unit_price AS DOUBLE) END)
+         AS avg_price_ratio
+FROM matched GROUP BY ALL"""
+
+INVENTORY_COVER_DAYS_SQL = WITH_STAR + f"""
+, lines AS (
+  SELECT product_id, store_id, {_int_of('quantity')} AS quantity,
+         CAST({_sale_time('transaction_timestamp')} AT TIME ZONE 'UTC' AS DATE) AS d
+  FROM pos_transactions
+  WHERE transaction_id IS NOT NULL AND {_sale_time('transaction_timestamp')} <= ingestion_timestamp),
+  sold AS (SELECT product_id, store_id, CAST(sum(quantity) AS BIGINT) AS u FROM lines
+           WHERE d > (SELECT max(d) FROM lines) - INTERVAL 28 DAY GROUP BY ALL)
+SELECT i.inventory_id, i.product_id, i.store_id, i.stock_quantity,
+       COALESCE(s.u, 0) AS units_last_window, CAST(COALESCE(s.u, 0) AS DOUBLE) / 28.0 AS daily_rate,
+       CASE WHEN COALESCE(s.u, 0) > 0 THEN CAST(i.stock_quantity AS DOUBLE) / (CAST(s.u AS DOUBLE) / 28.0) END
+         AS cover_days
+FROM silver_inventory_rows i LEFT JOIN sold s ON s.product_id = i.product_id AND s.store_id = i.store_id"""

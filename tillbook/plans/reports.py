@@ -124,6 +124,12 @@ def revenue_by_product_segment(spark: SparkSession, base: str) -> DataFrame:
               ("total_revenue", "total_quantity", "transaction_count"))
 
 
+def revenue_by_store(spark: SparkSession, base: str) -> DataFrame:
+    """Store performance: revenue, units, distinct sales and distinct customers per store."""
+    return _m(spark, base, ("store_id",),
+              ("total_revenue", "total_quantity", "transaction_count", "unique_customers"))
+
+
 def revenue_by_store_month(spark: SparkSession, base: str) -> DataFrame:
     """Per store and month of the sale's own date (not limited to the calendar)."""
     fact = Warehouse.of(spark, base).fact_sales

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import long_product
 from tillbook.operators import quality, silver
+from tillbook.operators.asof import as_of_lookup
 from tillbook.operators.basket import frequent_pairs
+from tillbook.operators.changes import END_AT, START_AT
 from tillbook.operators.gold import CALENDAR_END, CALENDAR_START
 from tillbook.operators.metrics import lookup_join
 from tillbook.plans.warehouse import Warehouse
@@ -100,6 +102,29 @@ def duplicate_lines(bronze: DataFrame) -> DataFrame:
             .filter(F.col("copies") > 1))
 
 
+def price_vs_catalog(transactions: DataFrame, product_history: DataFrame) -> DataFrame:
+    """Selling price against the catalog price valid when each line was sold.
+
+    Each line is matched to the product version whose validity interval holds
+    the sale time (a point-in-time join on product_id), so a later price change
+    never rewrites how an old sale compares. Per product: lines, lines with a
+    priced version, lines sold below that price, and the average ratio of
+    selling price to catalog price.
+    """
+    lines = transactions.filter(F.col("product_id").isNotNull() & F.col("selling_price").isNotNull())
+    matched = as_of_lookup(lines, product_history, "product_id", "transaction_timestamp", "product_id",
+                           START_AT, END_AT, ["unit_price"], "cat",
+                           spread_by=("transaction_id", "store_id", "transaction_timestamp"))
+    price = F.col("cat__unit_price")
+    priced = price.isNotNull() & (price > 0)
+    ratio = F.when(priced, F.col("selling_price").cast("double") / price.cast("double"))
+    return matched.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(priced).alias("matched_lines"),
+        F.count_if(priced & (F.col("selling_price") < price)).alias("below_catalog_lines"),
+        F.avg(ratio).alias("avg_price_ratio"))
+
+
 def frequent_product_pairs(spark: SparkSession, base: str, min_baskets: int = 20) -> DataFrame:
     return frequent_pairs(Warehouse.of(spark, base).silver_transactions, "transaction_id",
                           "product_id", min_baskets)
@@ -122,5 +147,10 @@ def late_sales_report(spark: SparkSession, base: str) -> DataFrame:
     return late_lines(Warehouse.of(spark, base).bronze_transactions)
 
 
+def selling_price_vs_catalog(spark: SparkSession, base: str) -> DataFrame:
+    w = Warehouse.of(spark, base)
+    return price_vs_catalog(w.silver_transactions, w.bronze_product_catalog)
+
+
 def duplicate_transaction_lines(spark: SparkSession, base: str) -> DataFrame:
     return duplicate_lines(Warehouse.of(spark, base).bronze_transactions)
