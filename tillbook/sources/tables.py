@@ -39,16 +39,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def input_signature(spark: SparkSession, base: str) -> tuple:
-    """(name, size, modification time) of every file below ``base``: a cheap
-    listing that changes whenever an input file is replaced or added."""
+    """(name, size, modification time) of each entry directly below ``base``
+    (one per landed table): a listing of a handful of entries, not of every
+    data file, that changes when a table is replaced or rewritten."""
     fs, jpath = _fs(spark, base)
     if not fs.exists(jpath):
         return ()
-    files = fs.listFiles(jpath, True)
-    out = []
-    while files.hasNext():
-        status = files.next()
-        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    out = [(st.getPath().getName(), st.getLen(), st.getModificationTime())
+           for st in fs.listStatus(jpath)]
     return tuple(sorted(out))
 
 
