@@ -159,3 +159,27 @@ def test_calendar_edges(spark):
     assert dt.date(2028, 2, 29) in cal
     sunday = cal[dt.date(2027, 1, 3)]
     assert (sunday["day_of_week"], sunday["is_weekend"], sunday["day_name"]) == (1, True, "Sunday")
+
+
+def test_frequent_pairs_split_large_baskets_exactly(spark):
+    from itertools import combinations
+
+    from tillbook.operators.basket import frequent_pairs
+    # Made-up baskets: one very large basket next to many small ones.
+    rows = [("big", f"p{i:02d}") for i in range(40)]
+    rows += [(f"s{j}", f"p{(j + k) % 40:02d}") for j in range(60) for k in range(3)]
+    rows += [("s0", "p00"), (None, "p01"), ("s1", None)]
+    lines = spark.createDataFrame(rows, "b string, i string")
+    baskets: dict = {}
+    for b, i in rows:
+        if b is not None and i is not None:
+            baskets.setdefault(b, set()).add(i)
+    counts: dict = {}
+    for items in baskets.values():
+        for pair in combinations(sorted(items), 2):
+            counts[pair] = counts.get(pair, 0) + 1
+    want = {p: c for p, c in counts.items() if c >= 3}
+    for chunk in (4, 7, 256):
+        got = {(r["product_a"], r["product_b"]): r["baskets"]
+               for r in frequent_pairs(lines, "b", "i", 3, chunk_items=chunk).collect()}
+        assert got == want, chunk

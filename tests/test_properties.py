@@ -52,3 +52,14 @@ def test_history_intervals_never_overlap_and_ignore_arrival_order(spark, changes
         assert sum(1 for _, end in spans if end is None) == 1
         for (s1, e1), (s2, _) in zip(spans, spans[1:]):
             assert e1 == s2 and s1 < e1
+
+
+@settings(max_examples=6, deadline=None)
+@given(changes=rows)
+def test_hot_key_split_gives_the_same_history(spark, changes):
+    df = spark.createDataFrame(changes, SCHEMA)
+    plain = _table(history_from_versions(df, ["k"], "seq", compare=["k", "v"],
+                                         collapse_order=[F.col("ext")]))
+    split = _table(history_from_versions(df, ["k"], "seq", compare=["k", "v"],
+                                         collapse_order=[F.col("ext")], hot_rows=1))
+    assert split == plain

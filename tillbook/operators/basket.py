@@ -2,11 +2,18 @@
 
 A basket is the set of distinct items of one sale. Only items that are
 themselves in at least ``min_baskets`` baskets can be part of a frequent pair
-(a pair is never in more baskets than either item), so items are counted
-first and baskets are pruned to frequent items before any pair is formed.
-Pairs are then formed by a self-join of the pruned (basket, item) rows on the
-basket, and counted with a partial aggregation per task, so the shuffle after
-the join carries one row per pair and task rather than one per basket.
+(a pair is never in more baskets than either item), so items are counted first
+and baskets are pruned to frequent items before any pair is formed.
+
+Pairs are formed by an equi-join of the pruned (basket, item) rows with
+themselves. So that no basket becomes one unbounded group, a basket with more
+than ``chunk_items`` frequent items is split by a hash of the item into about
+size / chunk_items chunks, and the join key is (basket, chunk, chunk): every
+pair of chunks of a basket (a chunk with itself included) is its own group of
+at most a few times ``chunk_items`` rows per side, and every unordered pair of
+items still meets in exactly one group. Ordinary baskets have one chunk and
+join on the basket alone. Pair counts are combined per task before the
+shuffle, so the shuffle carries one row per pair and task.
 """
 
 from __future__ import annotations
@@ -14,8 +21,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+CHUNK_ITEMS = 256
+
 
-def frequent_pairs(lines: DataFrame, basket: str, item: str, min_baskets: int) -> DataFrame:
+def frequent_pairs(lines: DataFrame, basket: str, item: str, min_baskets: int,
+                   chunk_items: int = CHUNK_ITEMS) -> DataFrame:
     """(product_a, product_b, baskets, support, confidence) for every unordered
     pair with product_a < product_b held together by at least ``min_baskets``
     baskets. support = baskets / all baskets; confidence = baskets / baskets
@@ -26,9 +36,22 @@ def frequent_pairs(lines: DataFrame, basket: str, item: str, min_baskets: int) -
     item_baskets = incidence.groupBy("_i").agg(F.count(F.lit(1)).alias("_n"))
     frequent = item_baskets.filter(F.col("_n") >= min_baskets)
     pruned = incidence.join(frequent.select("_i"), "_i", "left_semi")
-    a = pruned.select(F.col("_b"), F.col("_i").alias("product_a"))
-    b = pruned.select(F.col("_b"), F.col("_i").alias("product_b"))
-    pairs = (a.join(b, "_b").filter(F.col("product_a") < F.col("product_b"))
+
+    sizes = pruned.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
+    chunks = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(chunk_items))).cast("int")
+    placed = (pruned.join(sizes, "_b")
+              .select("_b", "_i", chunks.alias("_k"),
+                      F.pmod(F.xxhash64("_i"), chunks).cast("int").alias("_c")))
+    # Left rows meet every chunk at or after their own, right rows every chunk
+    # at or before theirs; one chunk means one copy of each row.
+    left = placed.select("_b", F.col("_c").alias("_ca"),
+                         F.explode(F.sequence(F.col("_c"), F.col("_k") - 1)).alias("_cb"),
+                         F.col("_i").alias("_x"))
+    right = placed.select("_b", F.explode(F.sequence(F.lit(0), F.col("_c"))).alias("_ca"),
+                          F.col("_c").alias("_cb"), F.col("_i").alias("_y"))
+    met = left.join(right, ["_b", "_ca", "_cb"])
+    met = met.filter((F.col("_ca") < F.col("_cb")) | (F.col("_x") < F.col("_y")))
+    pairs = (met.select(F.least("_x", "_y").alias("product_a"), F.greatest("_x", "_y").alias("product_b"))
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
              .filter(F.col("baskets") >= min_baskets))
     support_of_a = frequent.select(F.col("_i").alias("product_a"), F.col("_n").alias("_na"))

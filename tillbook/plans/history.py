@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import bronze
-from tillbook.operators.changes import END_AT, START_AT, change_feed, rows_since
+from tillbook.operators.changes import END_AT, START_AT, change_feed, rows_since, with_neighbours
 from tillbook.plans.warehouse import Warehouse
 
 UTC = dt.timezone.utc
@@ -42,14 +42,14 @@ def snapshot_as_of(history: DataFrame, at: dt.datetime) -> DataFrame:
 def price_changes(history: DataFrame) -> DataFrame:
     """One row per version whose price differs from the previous version's
     (NULL counts as a value)."""
-    by_product = Window.partitionBy("product_id").orderBy(START_AT)
-    rows = history.select("product_id", "updated_at", "unit_price",
-                          F.lag("unit_price").over(by_product).alias("old_price"),
-                          F.row_number().over(by_product).alias("_n"))
-    changed = rows.filter((F.col("_n") > 1) & ~F.col("old_price").eqNullSafe(F.col("unit_price")))
-    old, new = F.col("old_price").cast("double"), F.col("unit_price").cast("double")
-    pct = F.when(F.col("old_price") != 0, (new - old) / old * F.lit(100.0))
-    return changed.select("product_id", F.col("updated_at").alias("changed_at"), "old_price",
+    rows = with_neighbours(history.select("product_id", "updated_at", "unit_price", START_AT),
+                           ["product_id"], START_AT, prev_cols=["unit_price", START_AT])
+    changed = rows.filter(F.col(f"_prev_{START_AT}").isNotNull()
+                          & ~F.col("_prev_unit_price").eqNullSafe(F.col("unit_price")))
+    old, new = F.col("_prev_unit_price").cast("double"), F.col("unit_price").cast("double")
+    pct = F.when(F.col("_prev_unit_price") != 0, (new - old) / old * F.lit(100.0))
+    return changed.select("product_id", F.col("updated_at").alias("changed_at"),
+                          F.col("_prev_unit_price").alias("old_price"),
                           F.col("unit_price").alias("new_price"), pct.alias("change_pct"))
 
 
