@@ -43,7 +43,7 @@ def test_cursor_filter_reaches_the_scan(spark, sf0001):
 
 
 def test_scans_read_only_needed_columns(spark, sf0001):
-    plan = _plan(sales.late_sales_report(spark, sf0001))
+    plan = _plan(sales.duplicate_transaction_lines(spark, sf0001))
     read = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
     assert read and all("_rescued_data" not in cols and "source_file" not in cols for cols in read)
 

@@ -38,6 +38,13 @@ def frequent_pairs(lines: DataFrame, basket: str, item: str, min_baskets: int,
     pruned = incidence.join(frequent.select("_i"), "_i", "left_semi")
 
     sizes = pruned.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
+    largest = sizes.agg(F.max("_size")).first()[0] or 0
+    if largest <= chunk_items:
+        # No basket needs splitting: a plain self-join on the basket.
+        a = pruned.select("_b", F.col("_i").alias("product_a"))
+        b = pruned.select("_b", F.col("_i").alias("product_b"))
+        return _with_rates(a.join(b, "_b").filter(F.col("product_a") < F.col("product_b")),
+                           frequent, all_baskets, min_baskets)
     chunks = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(chunk_items))).cast("int")
     placed = (pruned.join(sizes, "_b")
               .select("_b", "_i", chunks.alias("_k"),
@@ -51,8 +58,13 @@ def frequent_pairs(lines: DataFrame, basket: str, item: str, min_baskets: int,
                           F.col("_c").alias("_cb"), F.col("_i").alias("_y"))
     met = left.join(right, ["_b", "_ca", "_cb"])
     met = met.filter((F.col("_ca") < F.col("_cb")) | (F.col("_x") < F.col("_y")))
-    pairs = (met.select(F.least("_x", "_y").alias("product_a"), F.greatest("_x", "_y").alias("product_b"))
-             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
+    pairs = met.select(F.least("_x", "_y").alias("product_a"), F.greatest("_x", "_y").alias("product_b"))
+    return _with_rates(pairs, frequent, all_baskets, min_baskets)
+
+
+def _with_rates(pairs: DataFrame, frequent: DataFrame, all_baskets, min_baskets: int) -> DataFrame:
+    """Count each pair's baskets, keep the frequent pairs, add support and confidence."""
+    pairs = (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
              .filter(F.col("baskets") >= min_baskets))
     support_of_a = frequent.select(F.col("_i").alias("product_a"), F.col("_n").alias("_na"))
     return pairs.join(support_of_a, "product_a").select(

@@ -40,10 +40,10 @@ def transactions_projection(bronze: DataFrame, keep: tuple[str, ...] = ()) -> Da
     )
 
 
-def clean_transactions(bronze: DataFrame) -> DataFrame:
+def clean_transactions(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Silver sales lines: typed amounts, parsed sale time, no NULL transaction id.
-    Repeated lines stay; nothing is trimmed."""
-    return quality.enforce(transactions_projection(bronze), quality.transactions_rules())
+    Repeated lines stay; nothing is trimmed. ``keep`` carries bronze columns along."""
+    return quality.enforce(transactions_projection(bronze, keep), quality.transactions_rules())
 
 
 # ---------------------------------------------------------------- opportunity

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import quality, silver
 from tillbook.operators.metrics import lookup_join
 from tillbook.plans.warehouse import Warehouse
 
@@ -49,17 +48,16 @@ def sell_through(transactions: DataFrame, fact_inventory: DataFrame) -> DataFram
 COVER_WINDOW_DAYS = 28
 
 
-def cover_days(inventory: DataFrame, bronze_lines: DataFrame, window_days: int = COVER_WINDOW_DAYS) -> DataFrame:
+def cover_days(inventory: DataFrame, lines: DataFrame, window_days: int = COVER_WINDOW_DAYS) -> DataFrame:
     """Days of stock on hand per position at the recent daily sell rate.
 
     The rate is units sold of the position's product at its store over the
     ``window_days`` days ending at the latest sale date; only cleaned lines
-    recorded no earlier than they happened count, so a future-dated entry
+    (silver lines carrying their load time) recorded no earlier than they
+    happened count, so a future-dated entry
     error cannot move the window. Sales are reduced to one row per (product,
     store) before the join.
     """
-    lines = quality.enforce(silver.transactions_projection(bronze_lines, keep=("ingestion_timestamp",)),
-                            quality.transactions_rules())
     lines = lines.filter(F.col("transaction_timestamp") <= F.col("ingestion_timestamp")).select(
         "product_id", "store_id", "quantity", F.to_date("transaction_timestamp").alias("_day"))
     last_day = lines.agg(F.max("_day")).scalar()
@@ -77,7 +75,7 @@ def cover_days(inventory: DataFrame, bronze_lines: DataFrame, window_days: int =
 
 def inventory_cover_days(spark: SparkSession, base: str) -> DataFrame:
     w = Warehouse.of(spark, base)
-    return cover_days(w.silver_inventory, w.bronze_transactions)
+    return cover_days(w.silver_inventory, w.silver_lines)
 
 
 def low_stock_alerts(spark: SparkSession, base: str) -> DataFrame:

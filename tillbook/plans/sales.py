@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import long_product
-from tillbook.operators import quality, silver
 from tillbook.operators.asof import as_of_lookup
 from tillbook.operators.basket import frequent_pairs
 from tillbook.operators.changes import END_AT, START_AT
@@ -78,12 +77,11 @@ def orphan_lines(fact: DataFrame, products: DataFrame, customers: DataFrame,
     return totals.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
 
 
-def late_lines(bronze: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
+def late_lines(rows: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
                late_after: dt.timedelta = LATE_AFTER) -> DataFrame:
     """Per month of sale: lines, lines the calendar cannot place, and lines
-    loaded more than ``late_after`` after the sale with their revenue."""
-    rows = quality.enforce(silver.transactions_projection(bronze, keep=("ingestion_timestamp",)),
-                           quality.transactions_rules())
+    loaded more than ``late_after`` after the sale with their revenue.
+    ``rows`` are silver lines carrying their ``ingestion_timestamp``."""
     day = F.to_date("transaction_timestamp")
     late = F.coalesce(F.col("ingestion_timestamp") > F.col("transaction_timestamp")
                       + F.make_dt_interval(F.lit(late_after.days)), F.lit(False))
@@ -144,7 +142,7 @@ def orphan_sales_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_sales_report(spark: SparkSession, base: str) -> DataFrame:
-    return late_lines(Warehouse.of(spark, base).bronze_transactions)
+    return late_lines(Warehouse.of(spark, base).silver_lines)
 
 
 def selling_price_vs_catalog(spark: SparkSession, base: str) -> DataFrame:

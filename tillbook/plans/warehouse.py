@@ -78,9 +78,17 @@ class Warehouse:
         return self._keep(bronze.inventory_latest(self.raw("stock_changes")))
 
     # ---- silver
+    @cached_property
+    def silver_lines(self) -> DataFrame:
+        """Silver sales lines that still carry their load time, for jobs that
+        compare the sale time with the time the line was loaded."""
+        return self._keep(silver.clean_transactions(self.bronze_transactions, keep=("ingestion_timestamp",)))
+
     @cached_property
     def silver_transactions(self) -> DataFrame:
-        return self._keep(silver.clean_transactions(self.bronze_transactions))
+        if self.store:
+            return self.silver_lines.drop("ingestion_timestamp")
+        return silver.clean_transactions(self.bronze_transactions)
 
     @cached_property
     def silver_opportunity(self) -> DataFrame:
