@@ -34,6 +34,26 @@ def win_rate(opportunities: DataFrame) -> DataFrame:
         F.sum(F.when(won, F.col("amount"))).cast("decimal(28,2)").alias("won_amount"))
 
 
+def conversion_by_lead_source(opportunities: DataFrame) -> DataFrame:
+    """Live deals per lead source: open, won and lost counts, win rate of the
+    closed ones, and won and open value."""
+    won = F.col("is_won") == F.lit(True)
+    closed = F.col("is_closed") == F.lit(True)
+    is_open = F.col("is_closed") == F.lit(False)
+    lost = closed & (F.col("is_won") == F.lit(False))
+    return live_deals(opportunities).groupBy("lead_source").agg(
+        F.count(F.lit(1)).alias("deals"), F.count_if(is_open).alias("open_deals"),
+        F.count_if(closed & won).alias("won_deals"), F.count_if(lost).alias("lost_deals"),
+        F.try_divide(F.count_if(closed & won).cast("double"),
+                     F.nullif(F.count_if(closed), F.lit(0)).cast("double")).alias("win_rate"),
+        F.sum(F.when(closed & won, F.col("amount"))).cast("decimal(28,2)").alias("won_amount"),
+        F.sum(F.when(is_open, F.col("amount"))).cast("decimal(28,2)").alias("open_amount"))
+
+
+def deal_conversion_by_lead_source(spark: SparkSession, base: str) -> DataFrame:
+    return conversion_by_lead_source(Warehouse.of(spark, base).silver_opportunity)
+
+
 def deal_funnel_by_stage(spark: SparkSession, base: str) -> DataFrame:
     return deal_funnel(Warehouse.of(spark, base).silver_opportunity)
 

@@ -572,3 +572,21 @@ SELECT i.inventory_id, i.product_id, i.store_id, i.stock_quantity,
        CASE WHEN COALESCE(s.u, 0) > 0 THEN CAST(i.stock_quantity AS DOUBLE) / (CAST(s.u AS DOUBLE) / 28.0) END
          AS cover_days
 FROM silver_inventory_rows i LEFT JOIN sold s ON s.product_id = i.product_id AND s.store_id = i.store_id"""
+
+BASKET_SIZE_BY_CHANNEL_SQL = WITH_STAR + """
+, per_sale AS (SELECT transaction_id, sales_channel, count(*) AS n, sum(quantity) AS u, sum(gross_amount) AS r
+               FROM silver_tx GROUP BY ALL)
+SELECT sales_channel, CAST(count(*) AS BIGINT) AS sales, CAST(sum(n) AS BIGINT) AS lines,
+       avg(n) AS avg_lines_per_sale, avg(u) AS avg_units_per_sale, avg(r) AS avg_revenue_per_sale
+FROM per_sale GROUP BY ALL"""
+
+DEAL_CONVERSION_BY_LEAD_SOURCE_SQL = WITH_STAR + """
+SELECT lead_source, CAST(count(*) AS BIGINT) AS deals,
+       CAST(count(*) FILTER (WHERE is_closed = false) AS BIGINT) AS open_deals,
+       CAST(count(*) FILTER (WHERE is_closed AND is_won) AS BIGINT) AS won_deals,
+       CAST(count(*) FILTER (WHERE is_closed AND is_won = false) AS BIGINT) AS lost_deals,
+       CAST(count(*) FILTER (WHERE is_closed AND is_won) AS DOUBLE)
+         / NULLIF(count(*) FILTER (WHERE is_closed), 0) AS win_rate,
+       CAST(sum(CASE WHEN is_closed AND is_won THEN amount END) AS DECIMAL(28,2)) AS won_amount,
+       CAST(sum(CASE WHEN is_closed = false THEN amount END) AS DECIMAL(28,2)) AS open_amount
+FROM silver_opp WHERE is_deleted = false GROUP BY ALL"""

@@ -123,6 +123,25 @@ def price_vs_catalog(transactions: DataFrame, product_history: DataFrame) -> Dat
         F.avg(ratio).alias("avg_price_ratio"))
 
 
+def basket_sizes(transactions: DataFrame) -> DataFrame:
+    """Per sales channel: sales, lines, and average lines, units and revenue per
+    sale. Lines are first summed per (sale, channel), so each sale is one row
+    whatever its size; the per-channel step then averages those rows."""
+    per_sale = (transactions.filter(F.col("transaction_id").isNotNull())
+                .groupBy("transaction_id", "sales_channel")
+                .agg(F.count(F.lit(1)).alias("_lines"),
+                     F.sum(F.col("quantity").cast("long")).alias("_units"),
+                     F.sum("gross_amount").alias("_revenue")))
+    return per_sale.groupBy("sales_channel").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("_lines").cast("long").alias("lines"),
+        F.avg("_lines").alias("avg_lines_per_sale"), F.avg("_units").alias("avg_units_per_sale"),
+        F.avg("_revenue").alias("avg_revenue_per_sale"))
+
+
+def basket_size_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    return basket_sizes(Warehouse.of(spark, base).silver_transactions)
+
+
 def frequent_product_pairs(spark: SparkSession, base: str, min_baskets: int = 20) -> DataFrame:
     return frequent_pairs(Warehouse.of(spark, base).silver_transactions, "transaction_id",
                           "product_id", min_baskets)
