@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from compare import assert_same
+from compare import assert_same, duck
+
+from tillbook.plans import reference_sql as ref
 
 from tillbook.plans import refresh
 from tillbook.sources.landing import append_bronze, ingest_new_files, parse_landed_files
@@ -61,6 +63,7 @@ def test_daily_refresh_is_repeatable(spark, sf0001):
     at = dt.datetime(2027, 1, 10)
     first = {r["table_name"]: r["row_count"] for r in refresh.run_daily_refresh(spark, sf0001, root, at).collect()}
     assert len(first) == 15
+    assert first == dict(duck(sf0001).execute(ref.DAILY_REFRESH_SQL).fetchall())
     fact_1 = refresh.read_layer_table(spark, root, "gold.fact_sales")
     second = {r["table_name"]: r["row_count"] for r in refresh.run_daily_refresh(spark, sf0001, root, at).collect()}
     assert first == second

@@ -590,3 +590,40 @@ SELECT lead_source, CAST(count(*) AS BIGINT) AS deals,
        CAST(sum(CASE WHEN is_closed AND is_won THEN amount END) AS DECIMAL(28,2)) AS won_amount,
        CAST(sum(CASE WHEN is_closed = false THEN amount END) AS DECIMAL(28,2)) AS open_amount
 FROM silver_opp WHERE is_deleted = false GROUP BY ALL"""
+
+# The daily job: bronze transactions are the landed sales plus the lines of
+# landed files not yet among them; everything downstream follows from that.
+_LANDED_FIELDS = """list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda f: CASE WHEN f LIKE '"%"' AND length(f) >= 2
+                          THEN NULLIF(replace(f[2:-2], '""', '"'), '') ELSE NULLIF(f, '') END)"""
+_LANDED_COLS = ("transaction_id", "opportunity_name", "product_id", "store_id", "quantity",
+                "selling_price", "discount_amount", "transaction_timestamp", "payment_mode",
+                "sales_channel")
+DAILY_REFRESH_SQL = f"""
+WITH parsed AS (
+  SELECT file_name, line_number, line, {_LANDED_FIELDS} AS fields
+  FROM landing_lines
+  WHERE file_name NOT IN (SELECT source_file FROM pos_transactions WHERE source_file IS NOT NULL)),
+ headers AS (SELECT file_name, fields AS header FROM parsed WHERE line_number = 1),
+ landed AS (
+  SELECT {', '.join(f"CASE WHEN list_position(header, '{c}') > 0 THEN fields[list_position(header, '{c}')] END AS {c}" for c in _LANDED_COLS)}
+  FROM parsed d JOIN headers h USING (file_name)
+  WHERE d.line_number > 1 AND length(d.line) > 0),
+ all_lines AS (SELECT {', '.join(_LANDED_COLS)} FROM pos_transactions
+               UNION ALL SELECT {', '.join(_LANDED_COLS)} FROM landed),
+""" + BRONZE_CTES.strip().replace("FROM pos_transactions)", "FROM all_lines)", 1) + ",\n" + GOLD_CTES.strip() + """
+SELECT 'bronze.transactions' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM all_lines
+UNION ALL SELECT 'bronze.opportunity', CAST(count(*) AS BIGINT) FROM bronze_opportunity
+UNION ALL SELECT 'bronze.account', CAST(count(*) AS BIGINT) FROM bronze_account
+UNION ALL SELECT 'bronze.product_catalog', CAST(count(*) AS BIGINT) FROM bronze_product_catalog
+UNION ALL SELECT 'bronze.inventory', CAST(count(*) AS BIGINT) FROM bronze_inventory
+UNION ALL SELECT 'silver.transactions', CAST(count(*) AS BIGINT) FROM silver_tx
+UNION ALL SELECT 'silver.opportunity', CAST(count(*) AS BIGINT) FROM silver_opp
+UNION ALL SELECT 'silver.account', CAST(count(*) AS BIGINT) FROM silver_account_rows
+UNION ALL SELECT 'silver.product_category', CAST(count(*) AS BIGINT) FROM silver_product_rows
+UNION ALL SELECT 'silver.inventory', CAST(count(*) AS BIGINT) FROM silver_inventory_rows
+UNION ALL SELECT 'gold.dim_customer', CAST(count(*) AS BIGINT) FROM dim_customer
+UNION ALL SELECT 'gold.dim_product', CAST(count(*) AS BIGINT) FROM dim_product
+UNION ALL SELECT 'gold.dim_calendar', CAST(count(*) AS BIGINT) FROM dim_calendar
+UNION ALL SELECT 'gold.fact_inventory', CAST(count(*) AS BIGINT) FROM fact_inventory
+UNION ALL SELECT 'gold.fact_sales', CAST(count(*) AS BIGINT) FROM fact_sales"""

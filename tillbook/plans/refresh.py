@@ -10,6 +10,7 @@ tables (landed files already in the bronze table are not loaded again).
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +33,15 @@ TABLES = (
 )
 
 
-def warehouse_root(spark: SparkSession) -> str:
-    """Where the layered tables live: ``spark.tillbook.warehouse.dir``, or a
-    folder below the cluster's checkpoint folder."""
+def warehouse_root(spark: SparkSession, base: str) -> str:
+    """Where the layered tables of the sources under ``base`` live:
+    ``spark.tillbook.warehouse.dir``, or a folder named after ``base`` below the
+    cluster's checkpoint folder (so two source folders never share tables)."""
     configured = spark.conf.get(WAREHOUSE_CONF, None)
-    return configured.rstrip("/") if configured else f"{checkpoint_root(spark)}/warehouse"
+    if configured:
+        return configured.rstrip("/")
+    name = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/warehouse/{name}"
 
 
 def ingest_transaction_files(spark: SparkSession, base: str) -> DataFrame:
@@ -99,7 +104,7 @@ def run_daily_refresh(spark: SparkSession, base: str, root: str, load_time=None)
 
 
 def daily_refresh(spark: SparkSession, base: str) -> DataFrame:
-    return run_daily_refresh(spark, base, warehouse_root(spark))
+    return run_daily_refresh(spark, base, warehouse_root(spark, base))
 
 
 def read_layer_table(spark: SparkSession, root: str, name: str) -> DataFrame:
