@@ -18,6 +18,7 @@ from tillbook.operators.metrics import Star, metrics
 
 
 def test_sale_time_parsing(spark):
+    # Made-up till text for the test, including deliberately malformed times.
     rows = [("05-JAN-2025 01.02.03 pm",), ("05-Jan-2025 12.00.00 AM",), ("31-Feb-2025 01.02.03 PM",),
             ("5-Jan-2025 1.02.03 PM",), ("2025-01-05 13:00:00",), (None,)]
     got = [r[0] for r in spark.createDataFrame(rows, "s string")
@@ -26,6 +27,7 @@ def test_sale_time_parsing(spark):
 
 
 def test_amount_text_to_int(spark):
+    # Made-up till text for the test, including deliberately corrupted amounts.
     rows = [("12.90",), ("abc",), ("N/A",), (" 7 ",), ("-1",), ("2147483648",), ("-0.5",), (None,)]
     got = [r[0] for r in spark.createDataFrame(rows, "s string")
            .select(to_int_truncated(F.col("s"))).collect()]
