@@ -5,24 +5,27 @@
 a property, each built once per object.
 
 ``Warehouse.of(spark, base)`` is the shared, stored form used by the reports:
-one object per session and input folder, whose derived tables are written to
-the cluster's checkpoint folder the first time they are needed (a reliable
-``checkpoint()``), the way the daily job stores its layers. Every report then
-reads the stored star instead of rebuilding it from the raw files, and the
-stored tables also cut lineage, so a lost executor recomputes from them rather
-than from the sources. The object is keyed by a signature of the input files
-(names, sizes, modification times), so changed inputs are rebuilt.
+one object per session and input folder, whose derived tables are written as
+Parquet below the cluster's shared checkpoint folder the first time they are
+needed, the way the daily job stores its layers. Every report then reads the
+stored star instead of rebuilding it from the raw files, with column pruning
+and filter pushdown into those files, and the stored tables also cut lineage,
+so a lost executor recomputes from them rather than from the sources. The
+object is keyed by a signature of the input entries (names, sizes,
+modification times), so changed inputs are rebuilt.
 """
 
 from __future__ import annotations
 
 import threading
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import bronze, gold, silver
 from tillbook.operators.metrics import Star
+from tillbook.session import checkpoint_root
 from tillbook.sources.tables import input_signature, read_table
 
 _SHARED: dict = {}
@@ -36,6 +39,7 @@ class Warehouse:
         self.load_time = load_time
         self.store = store
         self._lock = threading.RLock()
+        self._root: str | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, base: str) -> "Warehouse":
@@ -47,11 +51,15 @@ class Warehouse:
                 found = _SHARED[key] = cls(spark, base, store=True)
             return found
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
         if not self.store:
             return df
         with self._lock:
-            return df.checkpoint(eager=True)
+            if self._root is None:
+                self._root = f"{checkpoint_root(self.spark)}/tillbook-tables/{uuid.uuid4().hex}"
+            path = f"{self._root}/{name}"
+            df.write.mode("errorifexists").parquet(path)
+            return self.spark.read.parquet(path)
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
@@ -63,26 +71,27 @@ class Warehouse:
 
     @cached_property
     def bronze_opportunity(self) -> DataFrame:
-        return self._keep(bronze.sync_opportunities(self.raw("opportunity_extracts")))
+        return self._keep(bronze.sync_opportunities(self.raw("opportunity_extracts")), "bronze_opportunity")
 
     @cached_property
     def bronze_account(self) -> DataFrame:
-        return self._keep(bronze.account_history(self.raw("account_extracts")))
+        return self._keep(bronze.account_history(self.raw("account_extracts")), "bronze_account")
 
     @cached_property
     def bronze_product_catalog(self) -> DataFrame:
-        return self._keep(bronze.product_history(self.raw("catalog_changes")))
+        return self._keep(bronze.product_history(self.raw("catalog_changes")), "bronze_product_catalog")
 
     @cached_property
     def bronze_inventory(self) -> DataFrame:
-        return self._keep(bronze.inventory_latest(self.raw("stock_changes")))
+        return self._keep(bronze.inventory_latest(self.raw("stock_changes")), "bronze_inventory")
 
     # ---- silver
     @cached_property
     def silver_lines(self) -> DataFrame:
         """Silver sales lines that still carry their load time, for jobs that
         compare the sale time with the time the line was loaded."""
-        return self._keep(silver.clean_transactions(self.bronze_transactions, keep=("ingestion_timestamp",)))
+        lines = silver.clean_transactions(self.bronze_transactions, keep=("ingestion_timestamp",))
+        return self._keep(lines, "silver_lines")
 
     @cached_property
     def silver_transactions(self) -> DataFrame:
@@ -92,28 +101,29 @@ class Warehouse:
 
     @cached_property
     def silver_opportunity(self) -> DataFrame:
-        return self._keep(silver.clean_opportunities(self.bronze_opportunity))
+        return self._keep(silver.clean_opportunities(self.bronze_opportunity), "silver_opportunity")
 
     @cached_property
     def silver_account(self) -> DataFrame:
-        return self._keep(silver.clean_accounts(self.bronze_account, self.load_time))
+        return self._keep(silver.clean_accounts(self.bronze_account, self.load_time), "silver_account")
 
     @cached_property
     def silver_product_category(self) -> DataFrame:
-        return self._keep(silver.clean_products(self.bronze_product_catalog, self.load_time))
+        products = silver.clean_products(self.bronze_product_catalog, self.load_time)
+        return self._keep(products, "silver_product_category")
 
     @cached_property
     def silver_inventory(self) -> DataFrame:
-        return self._keep(silver.clean_inventory(self.bronze_inventory, self.load_time))
+        return self._keep(silver.clean_inventory(self.bronze_inventory, self.load_time), "silver_inventory")
 
     # ---- gold
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return self._keep(gold.dim_customer(self.silver_account))
+        return self._keep(gold.dim_customer(self.silver_account), "dim_customer")
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return self._keep(gold.dim_product(self.silver_product_category))
+        return self._keep(gold.dim_product(self.silver_product_category), "dim_product")
 
     @cached_property
     def dim_calendar(self) -> DataFrame:
@@ -121,11 +131,11 @@ class Warehouse:
 
     @cached_property
     def fact_inventory(self) -> DataFrame:
-        return self._keep(gold.fact_inventory(self.silver_inventory))
+        return self._keep(gold.fact_inventory(self.silver_inventory), "fact_inventory")
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return self._keep(gold.fact_sales(self.silver_transactions, self.silver_opportunity))
+        return self._keep(gold.fact_sales(self.silver_transactions, self.silver_opportunity), "fact_sales")
 
     @cached_property
     def star(self) -> Star:
