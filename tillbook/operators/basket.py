@@ -30,8 +30,10 @@ def frequent_pairs(lines: DataFrame, basket: str, item: str, min_baskets: int,
     pair with product_a < product_b held together by at least ``min_baskets``
     baskets. support = baskets / all baskets; confidence = baskets / baskets
     holding product_a."""
+    # The (basket, item) rows are read by several passes (counts, pruning,
+    # sizing, pairing): stored once, with a reliable checkpoint.
     incidence = (lines.filter(F.col(basket).isNotNull() & F.col(item).isNotNull())
-                 .select(F.col(basket).alias("_b"), F.col(item).alias("_i")).distinct())
+                 .select(F.col(basket).alias("_b"), F.col(item).alias("_i")).distinct()).checkpoint()
     all_baskets = incidence.agg(F.count_distinct("_b")).scalar()
     item_baskets = incidence.groupBy("_i").agg(F.count(F.lit(1)).alias("_n"))
     frequent = item_baskets.filter(F.col("_n") >= min_baskets)
