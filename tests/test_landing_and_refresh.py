@@ -69,3 +69,17 @@ def test_daily_refresh_is_repeatable(spark, sf0001):
     assert first == second
     fact_2 = refresh.read_layer_table(spark, root, "gold.fact_sales")
     assert fact_1.exceptAll(fact_2).count() == 0 and fact_2.exceptAll(fact_1).count() == 0
+
+
+def test_failed_write_leaves_the_previous_version_current(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from tillbook.sources.tables import publish, read_published
+
+    root = tempfile.mkdtemp(prefix="tillbook-table-")
+    publish(spark.range(3), root)
+    failing = spark.range(3).select(F.assert_true(F.col("id") < 1).alias("id"))
+    with pytest.raises(Exception):
+        publish(failing, root)
+    assert sorted(r["id"] for r in read_published(spark, root).collect()) == [0, 1, 2]
