@@ -63,3 +63,33 @@ def test_hot_key_split_gives_the_same_history(spark, changes):
     split = _table(history_from_versions(df, ["k"], "seq", compare=["k", "v"],
                                          collapse_order=[F.col("ext")], hot_rows=1))
     assert split == plain
+
+
+def test_extracts_applied_one_by_one_equal_the_net_rule(spark, sf0001):
+    import os
+
+    from tillbook.operators import bronze
+
+    extracts = spark.read.parquet(os.path.join(sf0001, "opportunity_extracts.parquet"))
+    ids = [r[0] for r in extracts.select("extract_id").distinct().orderBy("extract_id").collect()]
+    current = None
+    for i in ids:
+        current = bronze.apply_opportunity_extract(current, extracts.filter(F.col("extract_id") == i))
+        current = current.checkpoint()
+    one_by_one = _table(current.select(*bronze.OPPORTUNITY_COLUMNS))
+    assert one_by_one == _table(bronze.sync_opportunities(extracts))
+    replay = bronze.apply_opportunity_extract(current, extracts.filter(F.col("extract_id") == ids[-1]))
+    assert _table(replay.select(*bronze.OPPORTUNITY_COLUMNS)) == one_by_one
+
+
+def test_stock_pulls_in_batches_equal_all_at_once(spark, sf0001):
+    import os
+
+    from tillbook.operators import bronze
+
+    pulls = spark.read.parquet(os.path.join(sf0001, "stock_changes.parquet"))
+    current = None
+    for lo, hi in ((0, 100), (100, 400), (400, 10_000)):
+        batch = pulls.filter((F.col("extract_id") > lo) & (F.col("extract_id") <= hi))
+        current = bronze.upsert_inventory(current, batch).checkpoint()
+    assert _table(current.select(*bronze.INVENTORY_COLUMNS)) == _table(bronze.inventory_latest(pulls))
