@@ -29,42 +29,52 @@ def extract_inventory_latest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def silver_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Silver sales lines: typed amounts, parsed sale time, lines without a sale id dropped."""
     return Warehouse.of(spark, base).silver_transactions
 
 
 def silver_opportunity(spark: SparkSession, base: str) -> DataFrame:
+    """Silver deals: snake-case columns and a deal-size band; deals without an id dropped."""
     return Warehouse.of(spark, base).silver_opportunity
 
 
 def silver_account(spark: SparkSession, base: str) -> DataFrame:
+    """Silver accounts: one row per history version, normalised name, default industry, current flag."""
     return Warehouse.of(spark, base).silver_account
 
 
 def silver_product_category(spark: SparkSession, base: str) -> DataFrame:
+    """Silver products: business-active versions, title-cased text, rounded price, segment, current flag."""
     return Warehouse.of(spark, base).silver_product_category
 
 
 def silver_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Silver inventory: positions with a usable product, with their stock status."""
     return Warehouse.of(spark, base).silver_inventory
 
 
 def dim_customer(spark: SparkSession, base: str) -> DataFrame:
+    """Customer dimension: the current, non-deleted version of each account."""
     return Warehouse.of(spark, base).dim_customer
 
 
 def dim_product(spark: SparkSession, base: str) -> DataFrame:
+    """Product dimension: the current version of each product."""
     return Warehouse.of(spark, base).dim_product
 
 
 def dim_calendar(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar dimension: one row per day of 2025-2028 with its date attributes."""
     return Warehouse.of(spark, base).dim_calendar
 
 
 def fact_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Inventory fact: silver inventory without the store and load-time columns."""
     return Warehouse.of(spark, base).fact_inventory
 
 
 def fact_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Sales fact: silver lines joined to every deal whose normalised name matches."""
     return Warehouse.of(spark, base).fact_sales
 
 

@@ -22,18 +22,22 @@ def _m(spark: SparkSession, base: str, dims=(), measures=("total_revenue",), nam
 # ------------------------------------------------------------ dashboard tiles
 
 def total_revenue_counter(spark: SparkSession, base: str) -> DataFrame:
+    """Total revenue (selling price times quantity) over all sales lines."""
     return _m(spark, base, (), ("total_revenue",))
 
 
 def transaction_count_counter(spark: SparkSession, base: str) -> DataFrame:
+    """Number of distinct sales."""
     return _m(spark, base, (), ("transaction_count",))
 
 
 def unique_customers_counter(spark: SparkSession, base: str) -> DataFrame:
+    """Number of distinct customers with sales."""
     return _m(spark, base, (), ("unique_customers",))
 
 
 def avg_transaction_value_counter(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per distinct sale."""
     return _m(spark, base, (), ("avg_transaction_value",))
 
 
@@ -44,10 +48,12 @@ def revenue_trend(spark: SparkSession, base: str) -> DataFrame:
 
 
 def revenue_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per product category."""
     return _m(spark, base, ("product_category",))
 
 
 def revenue_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per sales channel."""
     return _m(spark, base, ("sales_channel",))
 
 
@@ -57,69 +63,85 @@ def top_brands(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_type_analysis(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per customer type."""
     return _m(spark, base, ("customer_type",))
 
 
 def payment_mode_analysis(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per payment mode as recorded."""
     return _m(spark, base, ("payment_mode",))
 
 
 def geographic_table(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue, distinct sales and distinct customers per billing state."""
     return _m(spark, base, ("billing_state",),
               ("total_revenue", "transaction_count", "unique_customers"))
 
 
 def industry_analysis(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per customer industry."""
     return _m(spark, base, ("industry",))
 
 
 def total_quantity_counter(spark: SparkSession, base: str) -> DataFrame:
+    """Total units sold."""
     return _m(spark, base, (), ("total_quantity",))
 
 
 def total_discount_counter(spark: SparkSession, base: str) -> DataFrame:
+    """Total discount given."""
     return _m(spark, base, (), ("total_discount",))
 
 
 def country_analysis(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per billing country."""
     return _m(spark, base, ("billing_country",))
 
 
 def transactions_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct sales per calendar year-month."""
     return _m(spark, base, ("year_month",), ("transaction_count",))
 
 
 # ------------------------------------------------------------ other slices
 
 def revenue_by_date(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue and distinct sales per calendar day."""
     return _m(spark, base, ("transaction_date",), ("total_revenue", "transaction_count"))
 
 
 def revenue_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue, discount and units per calendar year."""
     return _m(spark, base, ("year",), ("total_revenue", "total_discount", "total_quantity"))
 
 
 def revenue_by_month_of_year(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per month number across years, for seasonality."""
     return _m(spark, base, ("month",))
 
 
 def revenue_by_opportunity_stage(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue and distinct sales per stage of the matched deal."""
     return _m(spark, base, ("opportunity_stage",), ("total_revenue", "transaction_count"))
 
 
 def revenue_by_owner(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue and distinct sales per owner of the matched deal."""
     return _m(spark, base, ("owner_id",), ("total_revenue", "transaction_count"))
 
 
 def revenue_by_customer_name(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue and distinct sales per customer name."""
     return _m(spark, base, ("customer_name",), ("total_revenue", "transaction_count"))
 
 
 def revenue_by_billing_city(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per billing city as recorded."""
     return _m(spark, base, ("billing_city",))
 
 
 def revenue_by_product_segment(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue, units and distinct sales per product price segment."""
     return _m(spark, base, ("product_segment",),
               ("total_revenue", "total_quantity", "transaction_count"))
 
@@ -139,6 +161,7 @@ def revenue_by_store_month(spark: SparkSession, base: str) -> DataFrame:
 
 
 def discount_rate_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Discount relative to revenue per product category."""
     by_cat = _m(spark, base, ("product_category",), ("total_revenue", "total_discount"))
     return by_cat.withColumn(
         "discount_rate",
