@@ -185,3 +185,11 @@ def test_frequent_pairs_split_large_baskets_exactly(spark):
         got = {(r["product_a"], r["product_b"]): r["baskets"]
                for r in frequent_pairs(lines, "b", "i", 3, chunk_items=chunk).collect()}
         assert got == want, chunk
+
+
+def test_top_brands_option_ranks_by_revenue(spark, sf0001):
+    from tillbook.plans import reports
+    everything = {r["brand"]: r["total_revenue"] for r in reports.top_brands(spark, sf0001).collect()}
+    best = [r["brand"] for r in reports.top_brands(spark, sf0001, top=3).collect()]
+    ranked = sorted(everything, key=lambda b: (-(everything[b] or -1), b or ""))
+    assert best == ranked[:3]

@@ -57,9 +57,14 @@ def revenue_by_channel(spark: SparkSession, base: str) -> DataFrame:
     return _m(spark, base, ("sales_channel",))
 
 
-def top_brands(spark: SparkSession, base: str) -> DataFrame:
-    """Revenue per brand; every brand with sales, unranked."""
-    return _m(spark, base, ("brand",))
+def top_brands(spark: SparkSession, base: str, top: int | None = None) -> DataFrame:
+    """Revenue per brand; by default every brand with sales, unranked. With
+    ``top=n``, the n brands with the most revenue (ties by brand name), found
+    by a distributed top-k."""
+    brands = _m(spark, base, ("brand",))
+    if top is None:
+        return brands
+    return brands.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("brand")).limit(top)
 
 
 def customer_type_analysis(spark: SparkSession, base: str) -> DataFrame:
