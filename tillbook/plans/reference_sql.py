@@ -627,3 +627,18 @@ UNION ALL SELECT 'gold.dim_product', CAST(count(*) AS BIGINT) FROM dim_product
 UNION ALL SELECT 'gold.dim_calendar', CAST(count(*) AS BIGINT) FROM dim_calendar
 UNION ALL SELECT 'gold.fact_inventory', CAST(count(*) AS BIGINT) FROM fact_inventory
 UNION ALL SELECT 'gold.fact_sales', CAST(count(*) AS BIGINT) FROM fact_sales"""
+
+CUSTOMER_CHURN_FLAGS_SQL = WITH_STAR + """
+, days AS (SELECT DISTINCT customer_id, transaction_date FROM fact_sales
+           WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL),
+  gaps AS (SELECT customer_id, transaction_date,
+                  transaction_date - lag(transaction_date) OVER (PARTITION BY customer_id ORDER BY transaction_date) AS g
+           FROM days),
+  per AS (SELECT customer_id, CAST(count(*) AS BIGINT) AS purchase_days, max(transaction_date) AS last_purchase,
+                 CAST(median(g) AS DOUBLE) AS typical_gap_days
+          FROM gaps GROUP BY ALL)
+SELECT customer_id, purchase_days, last_purchase, typical_gap_days,
+       CAST(DATE '2027-01-01' - last_purchase AS INTEGER) AS recency_days,
+       COALESCE(purchase_days >= 3 AND (DATE '2027-01-01' - last_purchase) > typical_gap_days * 3.0, false)
+         AS at_risk
+FROM per"""
