@@ -77,10 +77,15 @@ def payment_mode_analysis(spark: SparkSession, base: str) -> DataFrame:
     return _m(spark, base, ("payment_mode",))
 
 
-def geographic_table(spark: SparkSession, base: str) -> DataFrame:
-    """Revenue, distinct sales and distinct customers per billing state."""
-    return _m(spark, base, ("billing_state",),
-              ("total_revenue", "transaction_count", "unique_customers"))
+def geographic_table(spark: SparkSession, base: str, top: int | None = None) -> DataFrame:
+    """Revenue, distinct sales and distinct customers per billing state; all
+    states (and the NULL group of sales without a customer) by default, or with
+    ``top=n`` the n named states with the most revenue (ties by state name)."""
+    states = _m(spark, base, ("billing_state",),
+                ("total_revenue", "transaction_count", "unique_customers"))
+    if top is None:
+        return states
+    return states.filter(F.col("billing_state").isNotNull()).orderBy(F.col("total_revenue").desc_nulls_last(), F.col("billing_state")).limit(top)
 
 
 def industry_analysis(spark: SparkSession, base: str) -> DataFrame:
