@@ -31,7 +31,9 @@ GRAM = 100
 #: Every passage holds so many grams, one of which is its anchor.
 REACH = PASSAGE - GRAM + 1
 #: Suffixes that one task merges, on average.
-MERGED = 20_000
+MERGED = 8_000
+#: Documents, and suffixes, that are handled at a time within a task.
+STEP = 1_000
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -83,12 +85,18 @@ def anchors(data: np.ndarray, powers: Powers) -> tuple[np.ndarray, ...]:
     return at, gram[at], context, low, high
 
 
+def _in_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for at in range(0, len(batch), STEP):
+            yield batch.iloc[at:at + STEP]
+
+
 def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Anchors with distinct contexts per document, and how often each occurs there. The places of
     those that occur again within the document are rows without an anchor."""
     powers = Powers()
     with np.errstate(over="ignore"):
-        for batch in batches:
+        for batch in _in_steps(batches):
             out = []
             for key, data in zip(batch["key"], batch["data"]):
                 if len(data) < PASSAGE:
@@ -169,7 +177,7 @@ def merge_runs(runs: list[list[tuple[int, bytes, object]]]) -> Iterator[tuple[in
 def _sorted_runs(parts: int):
     """Sort the suffixes at the wanted anchors of a batch and front-code them, one run per part."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _in_steps(batches):
             found: dict[int, list] = {}
             for key, data, wanted in zip(batch["key"], batch["data"], batch["wanted"]):
                 for w in wanted:
@@ -194,27 +202,43 @@ def repeated_spans(groups: list[int], texts: list[bytes], anchor: list[int], pow
 
     Returns the number of the text, and start and end there, of each unbroken run of them.
     """
-    length = np.array([len(t) for t in texts])
+    found = [(np.empty(0, int),) * 3]
+    # A group of many texts is compared for a few distances from the anchor at a time.
+    width = max(1, min(REACH, 2 * STEP * REACH // max(1, len(texts))))
+    for near in range(0, REACH, width):
+        parts = [_passages(groups[i:i + STEP], texts[i:i + STEP], anchor[i:i + STEP], near, width, powers)
+                 for i in range(0, len(texts), STEP)]
+        text = np.concatenate([p[0] + i * STEP for i, p in enumerate(parts)])
+        start, same = (np.concatenate([p[k] for p in parts]) for k in (1, 2))
+        order = np.argsort(same)
+        equal = same[order][1:] == same[order][:-1]
+        hit = np.zeros(len(same), bool)
+        hit[order[1:][equal]] = hit[order[:-1][equal]] = True
+        hit = np.flatnonzero(hit)
+        if len(hit):
+            cut = np.flatnonzero(np.r_[True, (np.diff(hit) > 1) | (np.diff(text[hit]) > 0)])
+            last = np.r_[cut[1:] - 1, len(hit) - 1]
+            found.append((text[hit[cut]], start[hit[cut]], start[hit[last]] + PASSAGE))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _passages(groups: list[int], texts: list[bytes], anchor: list[int], near: int, width: int,
+              powers: Powers) -> tuple[np.ndarray, ...]:
+    """Text number, start and hash of the passages that start ``near`` to ``near + width`` bytes
+    before the anchor. The hash covers the group and the distance too."""
+    length, anchors_at = np.array([len(t) for t in texts]), np.array(anchor)
     begin = np.cumsum(length) - length
-    n = np.maximum(0, length - PASSAGE + 1)
+    first = np.maximum(0, anchors_at - near - width + 1)
+    n = np.maximum(0, np.minimum(anchors_at - near, length - PASSAGE) - first + 1)
     text = np.repeat(np.arange(len(texts)), n)
-    start = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    start = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + first[text]
     with np.errstate(over="ignore"):
         sums = powers.sums(np.frombuffer(b"".join(texts), np.uint8))
         at = begin[text] + start
         same = powers.of(sums, at, at + PASSAGE)
-        same = (same ^ (np.array(anchor)[text] - start).astype(np.uint64) * np.uint64(_BASE)) * _MIX
+        same = (same ^ (anchors_at[text] - start).astype(np.uint64) * np.uint64(_BASE)) * _MIX
         same ^= np.array(groups)[text].astype(np.uint64) * np.uint64(0x94D049BB133111EB)
-    order = np.argsort(same)
-    equal = same[order][1:] == same[order][:-1]
-    hit = np.zeros(len(same), bool)
-    hit[order[1:][equal]] = hit[order[:-1][equal]] = True
-    hit = np.flatnonzero(hit)
-    if not len(hit):
-        return (np.empty(0, int),) * 3
-    cut = np.flatnonzero(np.r_[True, (np.diff(hit) > 1) | (np.diff(text[hit]) > 0)])
-    last = np.r_[cut[1:] - 1, len(hit) - 1]
-    return text[hit[cut]], start[hit[cut]], start[hit[last]] + PASSAGE
+    return text, start, same
 
 
 def _merge_part(runs: pd.DataFrame) -> pd.DataFrame:
@@ -234,7 +258,7 @@ def _merge_part(runs: pd.DataFrame) -> pd.DataFrame:
     for shared, suffix, (left, key, low) in merge_runs(entries):
         if shared < GRAM:
             group += 1
-            if len(texts) > 2000:
+            if len(texts) > STEP:
                 compare()
         groups.append(group)
         texts.append(left + suffix)
@@ -245,7 +269,7 @@ def _merge_part(runs: pd.DataFrame) -> pd.DataFrame:
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in _in_steps(batches):
         rows = []
         for doc_id, data, spans in zip(batch["doc_id"], batch["data"], batch["spans"]):
             kept, end, n = [], 0, 0
