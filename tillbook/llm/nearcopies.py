@@ -27,6 +27,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: 30 bands of 8 registers propose 99.7 % of pairs at a similarity of 0.8 and 0.2 % at 0.3.
 BANDS, ROWS = 30, 8
+#: Members of a bucket that are compared at a time by their signatures, and the share of equal
+#: registers from which a pair is verified: 4.6 standard deviations below a similarity of 0.8.
+BLOCK, LIKELY = 256, 0.68
 CACHED_WORDS = 300_000
 _MIX1, _MIX2, _STEP = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15)
 
@@ -94,8 +97,9 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def document_features(docs: DataFrame) -> DataFrame:
-    """(doc_id, content, keys, shingles): a digest of the weighted shingles, band keys, and the
-    shingle set as sorted 32-bit hashes. Texts without a word have no row."""
+    """(doc_id, content, signature, keys, shingles): a digest of the weighted shingles, 16 bits of
+    each register, band keys, and the shingle set as sorted 32-bit hashes. Texts without a word
+    have no row."""
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
@@ -106,27 +110,32 @@ def document_features(docs: DataFrame) -> DataFrame:
                 found = [x for x in found if len(x[1])]
                 if found:
                     ids, sets, counts = zip(*found)
+                    signed = signatures(sets, counts, BANDS * ROWS)
                     yield pd.DataFrame({
                         "doc_id": ids,
                         "content": [xxhash.xxh3_128_digest(s.tobytes() + c.tobytes()) for s, c in zip(sets, counts)],
-                        "keys": list(band_keys(signatures(sets, counts, BANDS * ROWS))),
+                        "signature": [x.tobytes() for x in (signed >> np.uint64(48)).astype("<u2")],
+                        "keys": list(band_keys(signed)),
                         "shingles": [np.unique((s >> np.uint64(32)).astype("<u4")).tobytes() for s in sets]})
 
     return docs.where("doc_id is not null and text is not null").select("doc_id", "text").mapInPandas(
-        features, "doc_id long, content binary, keys array<long>, shingles binary")
+        features, "doc_id long, content binary, signature binary, keys array<long>, shingles binary")
+
+
+def alike(x: np.ndarray, y: np.ndarray, least: float) -> bool:
+    """Whether two sorted sets have at least this Jaccard similarity."""
+    if min(len(x), len(y)) < least * max(len(x), len(y)):
+        return False
+    both = (x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum()
+    return bool(both >= least * (len(x) + len(y) - both))
 
 
 def _similar(pairs: DataFrame, features: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets have at least this Jaccard similarity."""
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")
-                both = 0
-                if min(len(x), len(y)) >= least * max(len(x), len(y)):
-                    both = (x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum()
-                keep.append(both >= least * (len(x) + len(y) - both))
+            keep = [alike(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4"), least)
+                    for x, y in zip(batch["x"], batch["y"])]
             yield batch.loc[keep, ["a", "b"]]
 
     of = features.select(F.col("doc_id").alias("id"), "shingles")
@@ -135,15 +144,53 @@ def _similar(pairs: DataFrame, features: DataFrame, least: float) -> DataFrame:
             .select("a", "b", "x", "y").mapInPandas(verify, "a long, b long"))
 
 
+def _links_of_blocks(least: float):
+    """Links between different classes within a block, or between two: enough to connect them."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            links = set()
+            for apart, members in zip(batch["apart"], batch["members"]):
+                doc, part, group = (np.array([m[c] for m in members]) for c in ("doc_id", "part", "class"))
+                signed = np.frombuffer(b"".join(m["signature"] for m in members), "<u2").reshape(len(doc), -1)
+                sets = [np.frombuffer(m["shingles"], "<u4") for m in members]
+                for i in range(len(doc)):
+                    near = (signed == signed[i]).mean(1) >= LIKELY
+                    if apart:
+                        near &= part != part[i]
+                    for k in np.flatnonzero(near).tolist():
+                        if group[k] != group[i] and alike(sets[i], sets[k], least):
+                            links.add((max(doc[i], doc[k]), min(doc[i], doc[k])))
+                            group[group == group[k]] = group[i]
+            yield pd.DataFrame(sorted(links), columns=["a", "b"], dtype="int64")
+    return run
+
+
+def _missing_links(members: DataFrame, features: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) among bucket members (key, doc_id, class) of different classes.
+
+    Buckets are cut into blocks, and each pair of blocks is one row of bounded
+    size. Pairs are compared there and only links that join classes are written.
+    """
+    sizes = members.groupBy("key").agg((1 + F.count("*") / BLOCK).cast("int").alias("blocks"))
+    part = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    dealt = (members.join(sizes, "key").join(features.select("doc_id", "signature", "shingles"), "doc_id")
+             .select("key", "doc_id", "class", "signature", "shingles", part.alias("part"),
+                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")))
+    blocks = dealt.groupBy("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).agg(
+        F.collect_list(F.struct("doc_id", "part", "class", "signature", "shingles")).alias("members"))
+    return blocks.select((F.col("low") < F.col("high")).alias("apart"), "members").mapInPandas(
+        _links_of_blocks(least), "a long, b long")
+
+
 def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id, kept): near copies share a class, named by its smallest document.
 
     Exact copies are joined by a digest first, and one of each goes on. In
     each band, a document is compared with three leaders of its bucket, not
     with all members. Where a bucket still holds documents of different
-    classes after that, the documents of its other classes are compared
-    directly. So work stays in proportion to the copies, and every proposed
-    pair ends in one class or has been compared. Texts without words, null
+    classes after that, all pairs between its classes are compared, by
+    signature and then by shingles. So work stays in proportion to the copies,
+    and every proposed pair ends in one class or has been compared. Texts without words, null
     texts and rows without an id are alone in their class; rows that share a
     ``doc_id`` give one row each.
     """
@@ -168,11 +215,7 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
              .select("key", "doc_id", F.coalesce("component", "doc_id").alias("class")))
     mixed = named.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     open_ = stored(named.join(mixed.select("key"), "key", "left_semi"), "open-buckets")
-    other = open_.select("key", F.col("doc_id").alias("b"), F.col("class").alias("other"))
-    rest = (open_.withColumnRenamed("doc_id", "a").join(other, "key").where("class < other")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
-    more = _similar(rest, features, least)
+    more = _missing_links(open_, features, least)
     classes = components(copies.unionByName(links).unionByName(more))
     return (docs.select("doc_id").join(classes, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))
