@@ -15,7 +15,7 @@ from tillbook.sources.landing import append_bronze, ingest_new_files, parse_land
 INGEST_SQL = """
 WITH parsed AS (
   SELECT file_name, line_number, line,
-         list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+         list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
            lambda f: CASE WHEN f LIKE '"%"' AND length(f) >= 2
                           THEN NULLIF(replace(f[2:-2], '""', '"'), '')
                           ELSE NULLIF(f, '') END) AS fields
@@ -83,3 +83,26 @@ def test_failed_write_leaves_the_previous_version_current(spark):
     with pytest.raises(Exception):
         publish(failing, root)
     assert sorted(r["id"] for r in read_published(spark, root).collect()) == [0, 1, 2]
+
+
+def test_fields_equal_those_of_the_csv_module(spark):
+    import csv
+
+    from pyspark.sql import functions as F
+
+    from tillbook.sources.landing import split_csv_line
+
+    lines = [",a,b", "a,,b", "a,b,", ",,", ",", "x", '"a,b",c', '"",x', '"say ""hi""",,"z"', ',"q"']
+    got = spark.createDataFrame([(x,) for x in lines], "line string").select(split_csv_line(F.col("line"))).collect()
+    assert [r[0] for r in got] == [[f or None for f in row] for row in csv.reader(lines)]
+
+
+def test_amounts_are_cut_at_the_decimal_point(spark):
+    from pyspark.sql import functions as F
+
+    from tillbook.functions.numbers import to_int_truncated
+
+    texts = {"12.99999999999999999999": 12, "12\n": None, "-1.9": -1, ".5": 0, "-.5": 0, " 7 ": 7, "+3.": 3,
+             "2147483648": None, "1e5": None, ".": None, "": None}
+    got = spark.createDataFrame([(x,) for x in texts], "t string").select("t", to_int_truncated(F.col("t"))).collect()
+    assert dict(map(tuple, got)) == texts

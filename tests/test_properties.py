@@ -54,15 +54,13 @@ def test_history_intervals_never_overlap_and_ignore_arrival_order(spark, changes
             assert e1 == s2 and s1 < e1
 
 
-@settings(max_examples=6, deadline=None)
-@given(changes=rows)
-def test_hot_key_split_gives_the_same_history(spark, changes):
-    df = spark.createDataFrame(changes, SCHEMA)
-    plain = _table(history_from_versions(df, ["k"], "seq", compare=["k", "v"],
-                                         collapse_order=[F.col("ext")]))
-    split = _table(history_from_versions(df, ["k"], "seq", compare=["k", "v"],
-                                         collapse_order=[F.col("ext")], hot_rows=1))
-    assert split == plain
+def test_a_key_with_very_many_versions_has_one_open_row(spark):
+    versions = spark.range(600_000).selectExpr(
+        "1 as k", "id as seq", "cast(id div 2 as string) as v", "repeat('x', cast(id % 9 as int)) as note")
+    history = history_from_versions(versions, ["k"], "seq", compare=["v"])
+    rows, still_open, wrong = history.selectExpr(
+        "count(*)", "count_if(__END_AT is null)", "count_if(__END_AT <> seq + 2 or seq % 2 = 1)").first()
+    assert (rows, still_open, wrong) == (300_000, 1, 0)
 
 
 def test_extracts_applied_one_by_one_equal_the_net_rule(spark, sf0001):

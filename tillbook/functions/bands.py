@@ -12,9 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Deal-size bands in the order they are tested: (label, amount strictly below).
-# The second band can never match because the first already took every amount
-# below 100,000; that is the behaviour of the CRM model and is kept by default.
-DEAL_SIZE_BANDS: tuple[tuple[str, int], ...] = (("SMALL", 100000), ("ENTERPRISE", 25000))
+DEAL_SIZE_BANDS: tuple[tuple[str, int], ...] = (("SMALL", 100000),)
 DEAL_SIZE_DEFAULT = "MID_MARKET"
 
 # Product price segments: (label, unit price strictly above), tested in order.

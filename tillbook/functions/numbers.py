@@ -12,20 +12,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed integer or decimal number, e.g. "12", "-1", "129.07", ".5".
-NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def to_int_truncated(col: Column) -> Column:
     """Text to int: spaces around the value ignored, decimals truncated toward zero,
     anything that is not a number or does not fit 32 bits becomes NULL.
 
-    One pattern test, then a decimal cast (which would also accept forms such
-    as ``1e5``, hence the test first) and truncation by floor or ceiling.
+    The text is cut at the decimal point before the cast, so digits behind it
+    can never round the value, however many there are.
     """
     text = F.trim(col)
-    value = text.try_cast("decimal(38,18)")
-    whole = F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value))
-    return F.when(text.rlike(NUMBER_PATTERN), whole.try_cast("int"))
+    whole = F.substring_index(text, ".", 1)
+    value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
+    return F.when(text.rlike(NUMBER_PATTERN), value)
 
 
 def long_product(a: Column, b: Column) -> Column:

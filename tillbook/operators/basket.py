@@ -40,13 +40,6 @@ def frequent_pairs(lines: DataFrame, basket: str, item: str, min_baskets: int,
     pruned = incidence.join(frequent.select("_i"), "_i", "left_semi")
 
     sizes = pruned.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
-    largest = sizes.agg(F.max("_size")).first()[0] or 0
-    if largest <= chunk_items:
-        # No basket needs splitting: a plain self-join on the basket.
-        a = pruned.select("_b", F.col("_i").alias("product_a"))
-        b = pruned.select("_b", F.col("_i").alias("product_b"))
-        return _with_rates(a.join(b, "_b").filter(F.col("product_a") < F.col("product_b")),
-                           frequent, all_baskets, min_baskets)
     chunks = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(chunk_items))).cast("int")
     placed = (pruned.join(sizes, "_b")
               .select("_b", "_i", chunks.alias("_k"),

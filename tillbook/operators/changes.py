@@ -74,35 +74,36 @@ def sync_extract(current: DataFrame | None, extract: DataFrame, keys: Sequence[s
     return latest_per_key(base, keys, order)
 
 
-HOT_KEY_ROWS = 1_000_000
-
-
-def _neighbours_in_groups(df: DataFrame, keys: Sequence[str], order: str,
-                          prev_cols: Sequence[str], next_cols: Sequence[str]) -> DataFrame:
-    by_key = Window.partitionBy(*keys).orderBy(F.col(order))
-    return df.select("*", *[F.lag(c).over(by_key).alias(f"_prev_{c}") for c in prev_cols],
-                     *[F.lead(c).over(by_key).alias(f"_next_{c}") for c in next_cols])
-
+def with_neighbours(df: DataFrame, keys: Sequence[str], order: str, prev_cols: Sequence[str] = (),
+                    next_cols: Sequence[str] = ()) -> DataFrame:
+    """Add ``_prev_<c>`` / ``_next_<c>``: the value of ``c`` on the previous /
+    next row of the same key by ``order`` (unique within a key), NULL at the
+    ends.
 
-def _neighbours_in_pieces(df: DataFrame, keys: Sequence[str], order: str,
-                          prev_cols: Sequence[str], next_cols: Sequence[str], pieces: int) -> DataFrame:
-    """Neighbours for keys too large for one task: rows are range-partitioned
-    on (keys, order), so a key's rows are cut into ordered pieces; each piece is
-    windowed on its own and its first and last rows take their neighbours from
-    the adjacent pieces of the same key (a table of one row per piece)."""
-    cut = df.repartitionByRange(pieces, *[F.col(k) for k in keys], F.col(order)).withColumn(
-        "_piece", F.spark_partition_id())
-    local = _neighbours_in_groups(cut, ["_piece", *keys], order, prev_cols, next_cols)
+    Rows are range-partitioned on (keys, order), so a key with very many rows
+    is cut into ordered pieces. Each piece is windowed on its own; its first and
+    last rows take their neighbours from the adjacent pieces of the same key (a
+    table of one row per piece and key). The pieces are stored before use: range
+    borders come from a sample, and both uses must see the same ones.
+    """
+    cut = df.repartitionByRange(*[F.col(k) for k in keys], F.col(order)).withColumn(
+        "_piece", F.spark_partition_id()).checkpoint()
+    by_key = Window.partitionBy("_piece", *keys).orderBy(F.col(order))
+    local = cut.select("*", *[F.lag(c).over(by_key).alias(f"_prev_{c}") for c in prev_cols],
+                       *[F.lead(c).over(by_key).alias(f"_next_{c}") for c in next_cols])
     carried = sorted(set(prev_cols) | set(next_cols))
     edge = F.struct(F.col(order).alias("_o"), *[F.col(c).alias(c) for c in carried])
     ends = cut.groupBy("_piece", *keys).agg(F.min_by(edge, F.col(order)).alias("_first"),
                                             F.max_by(edge, F.col(order)).alias("_last"))
     across = Window.partitionBy(*keys).orderBy("_piece")
-    ends = ends.select("_piece", *keys, F.col("_first._o").alias("_first_o"),
-                       F.col("_last._o").alias("_last_o"),
+    ends = ends.select(F.col("_piece").alias("_p"), *[F.col(k).alias(f"_k_{k}") for k in keys],
+                       F.col("_first._o").alias("_first_o"), F.col("_last._o").alias("_last_o"),
                        F.lag("_last").over(across).alias("_before"),
                        F.lead("_first").over(across).alias("_after"))
-    joined = local.join(ends, ["_piece", *keys])
+    same = F.col("_piece") == F.col("_p")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    joined = local.join(ends, same)
     first, last = F.col(order) == F.col("_first_o"), F.col(order) == F.col("_last_o")
     return joined.select(
         *df.columns,
@@ -112,34 +113,9 @@ def _neighbours_in_pieces(df: DataFrame, keys: Sequence[str], order: str,
           for c in next_cols])
 
 
-def with_neighbours(df: DataFrame, keys: Sequence[str], order: str, prev_cols: Sequence[str] = (),
-                    next_cols: Sequence[str] = (), hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Add ``_prev_<c>`` / ``_next_<c>``: the value of ``c`` on the previous /
-    next row of the same key by ``order`` (unique within a key), NULL at the
-    ends.
-
-    Keys are sized first by one aggregate (combined per task). Keys with at
-    most ``hot_rows`` rows use a plain window per key; larger ones are split
-    into ordered pieces so that no key is ever handled by a single task.
-    """
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.filter(F.col("_rows") > hot_rows).select(*keys)
-    hot_keys = hot.count()
-    if hot_keys == 0:
-        return _neighbours_in_groups(df, keys, order, prev_cols, next_cols)
-    # Each hot key holds more than ``hot_rows`` rows, so there are few of them.
-    hot = F.broadcast(hot) if hot_keys <= 100_000 else hot
-    pieces = max(df.sparkSession.sparkContext.defaultParallelism, 2)
-    cold = _neighbours_in_groups(df.join(hot, list(keys), "left_anti"), keys, order, prev_cols, next_cols)
-    warm = _neighbours_in_pieces(df.join(hot, list(keys), "left_semi"), keys, order,
-                                 prev_cols, next_cols, pieces)
-    return cold.unionByName(warm.select(*cold.columns))
-
-
 def history_from_versions(versions: DataFrame, keys: Sequence[str], sequence: str,
                           compare: Sequence[str] | None = None,
-                          collapse_order: Sequence[Column] = (),
-                          hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                          collapse_order: Sequence[Column] = ()) -> DataFrame:
     """SCD type 2 history from every delivered version of each key.
 
     A version is one (keys, sequence) value; copies of it collapse to the one
@@ -154,10 +130,10 @@ def history_from_versions(versions: DataFrame, keys: Sequence[str], sequence: st
     kept = latest_per_key(versions, [*keys, sequence], collapse_order)
     if compare:
         imaged = kept.withColumn("_image", F.struct(*_cols(compare)))
-        marked = with_neighbours(imaged, keys, sequence, prev_cols=["_image"], hot_rows=hot_rows)
+        marked = with_neighbours(imaged, keys, sequence, prev_cols=["_image"])
         kept = (marked.filter(F.col("_prev__image").isNull() | ~F.col("_prev__image").eqNullSafe(F.col("_image")))
                 .select(*cols))
-    ended = with_neighbours(kept, keys, sequence, next_cols=[sequence], hot_rows=hot_rows)
+    ended = with_neighbours(kept, keys, sequence, next_cols=[sequence])
     return ended.select(*_cols(cols), F.col(sequence).alias(START_AT),
                         F.col(f"_next_{sequence}").alias(END_AT))
 

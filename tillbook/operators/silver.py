@@ -101,13 +101,6 @@ def clean_accounts(bronze_history: DataFrame, at=None) -> DataFrame:
 
 # ---------------------------------------------------------------- product
 
-PRODUCT_SILVER_COLUMNS = [
-    "product_id", "product_name", "category", "subcategory", "brand", "unit_price",
-    "product_segment", "supplier_name", "is_active", "launch_date", "updated_at",
-    START_AT, END_AT,
-]
-
-
 def product_projection(bronze_history: DataFrame) -> DataFrame:
     """Business-active versions, cleaned; no drop rule applied, no load stamp."""
     price = F.col("unit_price")

@@ -85,7 +85,7 @@ bronze_opportunity AS (
 silver_opp AS (
   SELECT Id AS id, IsDeleted AS is_deleted, AccountId AS account_id, Name AS name,
          Description AS description, StageName AS stage_name, Amount AS amount,
-         CASE WHEN Amount < 100000 THEN 'SMALL' WHEN Amount < 25000 THEN 'ENTERPRISE'
+         CASE WHEN Amount < 100000 THEN 'SMALL'
               ELSE 'MID_MARKET' END AS deal_size,
          Probability AS probability, CloseDate AS close_date, Type AS type, NextStep AS next_step,
          LeadSource AS lead_source, IsClosed AS is_closed, IsWon AS is_won,
