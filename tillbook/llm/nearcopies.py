@@ -154,10 +154,9 @@ def _links_of_blocks(least: float):
                 signed = np.frombuffer(b"".join(m["signature"] for m in members), "<u2").reshape(len(doc), -1)
                 sets = [np.frombuffer(m["shingles"], "<u4") for m in members]
                 for i in range(len(doc)):
-                    near = (signed == signed[i]).mean(1) >= LIKELY
-                    if apart:
-                        near &= part != part[i]
-                    for k in np.flatnonzero(near).tolist():
+                    open_ = (group[i + 1:] != group[i]) & ((part[i + 1:] != part[i]) | (not apart))
+                    other = np.flatnonzero(open_) + i + 1
+                    for k in other[(signed[other] == signed[i]).mean(1) >= LIKELY].tolist():
                         if group[k] != group[i] and alike(sets[i], sets[k], least):
                             links.add((max(doc[i], doc[k]), min(doc[i], doc[k])))
                             group[group == group[k]] = group[i]
