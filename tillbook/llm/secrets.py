@@ -157,6 +157,10 @@ def _named(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _count(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with each secret replaced by its kind in brackets; ``n_chars`` follows.
 
@@ -185,6 +189,5 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["order"] < len(BASE_RULES))
     return find_secrets(docs).select(
         "row.doc_id",
-        *[F.size(F.filter("spans", lambda s, k=r.kind: s["kind"] == k)).cast("long").alias(f"n_{r.kind}")
-          for r in BASE_RULES],
+        *[_count("spans", r.kind).alias(f"n_{r.kind}") for r in BASE_RULES],
         F.sha2(_named(base), 256).alias("base_sha256"), _named(F.col("spans")).alias("spans"))
