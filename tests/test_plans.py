@@ -14,7 +14,7 @@ from tillbook.plans import (
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
 JOBS = [
-    layers.fact_sales, layers.fact_sales_latest_live_deal, reports.revenue_by_category,
+    layers.sync_account_history, layers.fact_sales, layers.fact_sales_latest_live_deal, reports.revenue_by_category,
     reports.geographic_table, reports.metrics_all_dimensions, reports.revenue_rollup_year_month_category,
     reports.top_states, reports.monthly_revenue_growth, reports.approx_unique_customers_by_month,
     quality_reports.quality_audit, quality_reports.quarantine_dropped_rows, crm.deal_funnel_by_stage,

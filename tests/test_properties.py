@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tillbook.operators.changes import history_from_versions, sync_extract
+from tillbook.operators.changes import close_missing_from_snapshots, history_from_versions, sync_extract
 
 SCHEMA = "k string, seq int, ext int, v string"
 rows = st.lists(st.tuples(st.sampled_from(["a", "b", "c", " "]), st.integers(0, 5), st.integers(1, 4),
@@ -63,6 +63,24 @@ def test_a_key_with_very_many_versions_has_one_open_row(spark):
     assert (rows, still_open, wrong) == (300_000, 1, 0)
 
 
+def test_deleted_keys_close_at_the_first_snapshot_without_them(spark):
+    hour = 3600
+    # Two snapshots share a time, and days pass without any.
+    times = {1: 10 * hour, 2: 20 * hour, 3: 20 * hour, 4: 30 * hour, 5: 200 * hour, 6: 201 * hour}
+    starts = [0, 10 * hour, 15 * hour, 20 * hour, 29 * hour, 100 * hour, 200 * hour, 201 * hour, 300 * hour]
+    held = {f"{i}-{bits}": {n for n in times if bits >> (n - 1) & 1} for i in range(len(starts)) for bits in range(64)}
+    expected = {}
+    for key, numbers in held.items():
+        start = starts[int(key.split("-")[0])]
+        expected[key] = min((t for n, t in times.items() if t > start and n not in numbers), default=None)
+    history = spark.createDataFrame([(k, starts[int(k.split("-")[0])]) for k in held], "k string, s long").selectExpr(
+        "k", "timestamp_seconds(s) as __START_AT", "cast(null as timestamp) as __END_AT")
+    snapshots = spark.createDataFrame(list(times.items()), "n int, t long").selectExpr("n", "timestamp_seconds(t) as t")
+    delivered = spark.createDataFrame([(k, n) for k, numbers in held.items() for n in numbers], "k string, n int")
+    closed = close_missing_from_snapshots(history, delivered, snapshots, "k", "n", "t")
+    assert dict(closed.selectExpr("k", "unix_timestamp(__END_AT)").collect()) == expected
+
+
 def test_extracts_applied_one_by_one_equal_the_net_rule(spark, sf0001):
     import os
 

@@ -140,25 +140,45 @@ def history_from_versions(versions: DataFrame, keys: Sequence[str], sequence: st
 
 def close_missing_from_snapshots(history: DataFrame, snapshot_rows: DataFrame,
                                  snapshots: DataFrame, key: str, snapshot_id: str,
-                                 snapshot_time: str, max_snapshots: int = 100_000) -> DataFrame:
+                                 snapshot_time: str) -> DataFrame:
     """Close the open version of keys that a later full snapshot no longer holds.
 
     ``snapshots`` lists the full snapshots (id, time), one row per extraction
-    run, so it grows with the schedule and not with the data; it is broadcast
-    after checking that bound. ``snapshot_rows`` holds (key, snapshot id) of the
-    rows each snapshot delivered. The open version ends at the time of the first
-    full snapshot after its start that lacks the key (a hard delete).
+    run, so it grows with the schedule and not with the data. ``snapshot_rows``
+    holds (key, snapshot id) of the rows each snapshot delivered. The open
+    version ends at the time of the first full snapshot after its start that
+    lacks the key (a hard delete).
+
+    Snapshots are numbered by time. A key that is in the first snapshot after
+    its start and in the next ones without a gap has consecutive numbers, so
+    their count gives the first number that is missing.
     """
-    shots = snapshots.select(F.col(snapshot_id).alias("_sid"),
-                             F.col(snapshot_time).alias("_stime")).distinct()
-    if shots.count() <= max_snapshots:
-        shots = F.broadcast(shots)
-    present = snapshot_rows.select(F.col(key).alias("_key"), F.col(snapshot_id).alias("_sid")).distinct()
-    open_rows = history.filter(F.col(END_AT).isNull()).select(F.col(key).alias("_key"),
-                                                              F.col(START_AT).alias("_start"))
-    closing = (open_rows.join(shots, F.col("_stime") > F.col("_start"))
-               .join(present, ["_key", "_sid"], "left_anti")
-               .groupBy("_key", "_start").agg(F.min("_stime").alias("_closed_at")))
+    by_time = Window.orderBy("_stime", "_sid")
+    shots = (snapshots.select(F.col(snapshot_id).alias("_sid"), F.col(snapshot_time).alias("_stime"))
+             .where("_stime is not null").distinct()
+             .select("_sid", "_stime", F.row_number().over(by_time).alias("_n"),
+                     F.lag("_stime").over(by_time).alias("_from")))
+    # The first snapshot after a start is looked up by day: each one covers the days since the one before.
+    covered = shots.where("_from is not null").select("_from", "_stime", "_n", F.explode(
+        F.sequence(F.to_date("_from"), F.to_date("_stime"))).alias("_day"))
+    started = history.filter(F.col(END_AT).isNull()).select(
+        F.col(key).alias("_key"), F.col(START_AT).alias("_start"), F.to_date(START_AT).alias("_on"))
+    earliest = shots.agg(F.min("_stime")).scalar()
+    open_rows = started.join(
+        covered, (F.col("_on") == F.col("_day")) & (F.col("_from") <= F.col("_start"))
+        & (F.col("_start") < F.col("_stime")), "left").select(
+        "_key", "_start", F.when(F.col("_start") < earliest, 1).otherwise(F.col("_n")).alias("_next")).where(
+        "_next is not null")
+
+    present = (snapshot_rows.select(F.col(key).alias("_held"), F.col(snapshot_id).alias("_sid")).distinct()
+               .join(shots.select("_sid", "_n"), "_sid").select("_held", "_n"))
+    in_order = Window.partitionBy("_key", "_start").orderBy("_n")
+    gaps = (open_rows.join(present, (F.col("_key") == F.col("_held")) & (F.col("_n") >= F.col("_next")), "left")
+            .select("_key", "_start", "_next", (F.col("_n") == F.col("_next") + F.row_number().over(in_order) - 1)
+                    .alias("_follows"))
+            .groupBy("_key", "_start", "_next").agg(F.count_if("_follows").alias("_held_on"))
+            .select("_key", "_start", (F.col("_next") + F.col("_held_on")).alias("_n")))
+    closing = gaps.join(shots.select("_n", F.col("_stime").alias("_closed_at")), "_n").drop("_n")
     joined = history.join(closing, (history[key] == closing["_key"])
                           & (history[START_AT] == closing["_start"])
                           & history[END_AT].isNull(), "left")
