@@ -180,12 +180,17 @@ def discount_rate_by_category(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_revenue_growth(spark: SparkSession, base: str) -> DataFrame:
-    """Month-over-month growth. The previous month is matched by date arithmetic,
-    so a month without sales leaves the next one without a previous value."""
+    """Month-over-month growth. Each month's total is given to itself and to the
+    following month, so a month without sales leaves the next one without a
+    previous value and the sales are read once."""
     trend = revenue_trend(spark, base).filter(F.col("month").isNotNull())
-    prev = trend.select(F.add_months(F.col("month"), 1).cast("timestamp").alias("month"),
-                        F.col("total_revenue").alias("prev_revenue"))
-    joined = trend.join(prev, "month", "left")
+    revenue, none = F.col("total_revenue"), F.lit(None).cast("long")
+    both = F.array(
+        F.struct("month", F.lit(True).alias("own"), revenue.alias("total"), none.alias("prev")),
+        F.struct(F.add_months("month", 1).cast("timestamp").alias("month"), F.lit(False).alias("own"),
+                 none.alias("total"), revenue.alias("prev")))
+    joined = trend.select(F.inline(both)).groupBy("month").agg(
+        F.max("own").alias("own"), F.max("total").alias("total_revenue"), F.max("prev").alias("prev_revenue")).where("own")
     growth = F.try_divide(
         (F.col("total_revenue") - F.col("prev_revenue")).cast("double") * F.lit(100.0),
         F.nullif(F.col("prev_revenue"), F.lit(0)).cast("double"))
@@ -203,12 +208,11 @@ def cumulative_revenue_by_year(spark: SparkSession, base: str) -> DataFrame:
 
 def revenue_rollup_year_month_category(spark: SparkSession, base: str) -> DataFrame:
     """(year, month, category), (year, month), (year) and the grand total in one
-    rollup; grouping_level 0..3 tells the levels apart from data NULLs."""
-    rows = star_rows(Warehouse.of(spark, base).star, ("year", "month", "product_category"))
-    year, month, cat = (F.col("calendar__year").alias("year"), F.col("calendar__month").alias("month"),
-                        F.col("product__category").alias("product_category"))
-    rolled = rows.rollup(year, month, cat).agg(MEASURES["total_revenue"]().alias("total_revenue"),
-                                               F.grouping_id().alias("_gid"))
+    rollup; grouping_level 0..3 tells the levels apart from data NULLs. Revenue
+    adds up, so the rollup runs over the finest level's totals, not over sales."""
+    finest = _m(spark, base, ("year", "month", "product_category"))
+    rolled = finest.rollup("year", "month", "product_category").agg(
+        F.sum("total_revenue").cast("long").alias("total_revenue"), F.grouping_id().alias("_gid"))
     level = (F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1)
              .when(F.col("_gid") == 3, 2).otherwise(3))
     return rolled.select("year", "month", "product_category", level.cast("int").alias("grouping_level"),
