@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tillbook.operators.asof import as_of_lookup
 from tillbook.operators.changes import close_missing_from_snapshots, history_from_versions, sync_extract
 
 SCHEMA = "k string, seq int, ext int, v string"
@@ -81,6 +82,25 @@ def test_deleted_keys_close_at_the_first_snapshot_without_them(spark):
     assert dict(closed.selectExpr("k", "unix_timestamp(__END_AT)").collect()) == expected
 
 
+def test_lookup_as_of_a_time_matches_a_search_of_all_versions(spark):
+    # One key has a version every 11 days, with the last one open; another starts late and ends.
+    day = 86_400
+    versions = [("hot", i * 11 * day, (i + 1) * 11 * day if i < 99 else None, f"v{i}") for i in range(100)]
+    versions += [("ended", 400 * day, 500 * day, "only"), ("early", -900 * day, None, "always"), ("empty", 7, 7, "never")]
+    keys = ["hot", "ended", "early", "empty", "unknown", None]
+    times = sorted({t + shift for _, s, e, _ in versions[:101] for t in (s, e) if t is not None for shift in (-1, 0, 1)})
+    facts = [(i, keys[i % 6], t) for i, t in enumerate(t for t in times for _ in keys)] + [(-1, "hot", None)]
+    expected = {i: next((v for k, s, e, v in versions if k == key and t is not None and s <= t and (e is None or t < e)),
+                        None) for i, key, t in facts}
+    seconds = "timestamp_seconds({0}) as {0}"
+    found = as_of_lookup(
+        spark.createDataFrame(facts, "i int, k string, t long").selectExpr("i", "k", seconds.format("t")),
+        spark.createDataFrame(versions, "k string, s long, e long, v string").selectExpr(
+            "k", seconds.format("s"), seconds.format("e"), "v"), "k", "t", "k", "s", "e", ["v"], "of").select("i", "of__v")
+    rows = found.collect()
+    assert len(rows) == len(facts) and dict(rows) == expected
+
+
 def test_extracts_applied_one_by_one_equal_the_net_rule(spark, sf0001):
     import os
 
