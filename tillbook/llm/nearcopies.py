@@ -98,7 +98,7 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 def document_features(docs: DataFrame) -> DataFrame:
     """(doc_id, content, signature, keys, shingles): a digest of the weighted shingles, 16 bits of
-    each register, band keys, and the shingle set as sorted 32-bit hashes. Texts without a word
+    each register, band keys made of these, and the shingle set as sorted 32-bit hashes. Texts without a word
     have no row."""
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -110,11 +110,11 @@ def document_features(docs: DataFrame) -> DataFrame:
                 found = [x for x in found if len(x[1])]
                 if found:
                     ids, sets, counts = zip(*found)
-                    signed = signatures(sets, counts, BANDS * ROWS)
+                    signed = signatures(sets, counts, BANDS * ROWS) >> np.uint64(48)
                     yield pd.DataFrame({
                         "doc_id": ids,
                         "content": [xxhash.xxh3_128_digest(s.tobytes() + c.tobytes()) for s, c in zip(sets, counts)],
-                        "signature": [x.tobytes() for x in (signed >> np.uint64(48)).astype("<u2")],
+                        "signature": [x.tobytes() for x in signed.astype("<u2")],
                         "keys": list(band_keys(signed)),
                         "shingles": [np.unique((s >> np.uint64(32)).astype("<u4")).tobytes() for s in sets]})
 
@@ -145,18 +145,24 @@ def _similar(pairs: DataFrame, features: DataFrame, least: float) -> DataFrame:
 
 
 def _links_of_blocks(least: float):
-    """Links between different classes within a block, or between two: enough to connect them."""
+    """Links between different classes within a block, or between two: enough to connect them.
+
+    Documents that meet in several bands are compared in the first of them.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             links = set()
-            for apart, members in zip(batch["apart"], batch["members"]):
+            for band, apart, members in zip(batch["band"], batch["apart"], batch["members"]):
                 doc, part, group = (np.array([m[c] for m in members]) for c in ("doc_id", "part", "class"))
                 signed = np.frombuffer(b"".join(m["signature"] for m in members), "<u2").reshape(len(doc), -1)
                 sets = [np.frombuffer(m["shingles"], "<u4") for m in members]
                 for i in range(len(doc)):
                     open_ = (group[i + 1:] != group[i]) & ((part[i + 1:] != part[i]) | (not apart))
                     other = np.flatnonzero(open_) + i + 1
-                    for k in other[(signed[other] == signed[i]).mean(1) >= LIKELY].tolist():
+                    equal = signed[other] == signed[i]
+                    likely = equal.mean(1) >= LIKELY
+                    other, equal = other[likely], equal[likely].reshape(-1, BANDS, ROWS)
+                    for k in other[equal.all(2).argmax(1) == band].tolist():
                         if group[k] != group[i] and alike(sets[i], sets[k], least):
                             links.add((max(doc[i], doc[k]), min(doc[i], doc[k])))
                             group[group == group[k]] = group[i]
@@ -165,7 +171,7 @@ def _links_of_blocks(least: float):
 
 
 def _missing_links(members: DataFrame, features: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) among bucket members (key, doc_id, class) of different classes.
+    """Links (a, b) among bucket members (band, key, doc_id, class) of different classes.
 
     Buckets are cut into blocks, and each pair of blocks is one row of bounded
     size. Pairs are compared there and only links that join classes are written.
@@ -173,11 +179,11 @@ def _missing_links(members: DataFrame, features: DataFrame, least: float) -> Dat
     sizes = members.groupBy("key").agg((1 + F.count("*") / BLOCK).cast("int").alias("blocks"))
     part = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
     dealt = (members.join(sizes, "key").join(features.select("doc_id", "signature", "shingles"), "doc_id")
-             .select("key", "doc_id", "class", "signature", "shingles", part.alias("part"),
+             .select("band", "key", "doc_id", "class", "signature", "shingles", part.alias("part"),
                      F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")))
-    blocks = dealt.groupBy("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).agg(
+    blocks = dealt.groupBy("band", "key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).agg(
         F.collect_list(F.struct("doc_id", "part", "class", "signature", "shingles")).alias("members"))
-    return blocks.select((F.col("low") < F.col("high")).alias("apart"), "members").mapInPandas(
+    return blocks.select("band", (F.col("low") < F.col("high")).alias("apart"), "members").mapInPandas(
         _links_of_blocks(least), "a long, b long")
 
 
@@ -199,7 +205,7 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
                     .distinct(), "copies")
     single = copies.where("a = b").select(F.col("a").alias("doc_id"))
     found = features.select("doc_id", "keys").join(single, "doc_id", "left_semi").select(
-        "doc_id", F.explode("keys").alias("key"))
+        "doc_id", F.posexplode("keys").alias("band", "key"))
     order = [F.min(F.struct(F.xxhash64(F.lit(i), "doc_id").alias("h"), "doc_id")).alias(f"l{i}") for i in range(3)]
     leaders = found.groupBy("key").agg(F.count("*").alias("n"), *order).where("n > 1").select(
         "key", F.explode(F.array_distinct(F.array(*[f"l{i}.doc_id" for i in range(3)]))).alias("leader"))
@@ -211,7 +217,7 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     classes = components(links)
 
     named = (buckets.join(classes, F.col("doc_id") == F.col("node"), "left")
-             .select("key", "doc_id", F.coalesce("component", "doc_id").alias("class")))
+             .select("band", "key", "doc_id", F.coalesce("component", "doc_id").alias("class")))
     mixed = named.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     open_ = stored(named.join(mixed.select("key"), "key", "left_semi"), "open-buckets")
     more = _missing_links(open_, features, least)
