@@ -206,10 +206,13 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     single = copies.where("a = b").select(F.col("a").alias("doc_id"))
     found = features.select("doc_id", "keys").join(single, "doc_id", "left_semi").select(
         "doc_id", F.posexplode("keys").alias("band", "key"))
+    # Most keys belong to one document. Only the others, and their documents' shingles, go on.
+    buckets = stored(found.join(found.groupBy("key").count().where("count > 1").select("key"), "key", "left_semi"), "buckets")
+    features = stored(features.select("doc_id", "signature", "shingles").join(
+        buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
     order = [F.min(F.struct(F.xxhash64(F.lit(i), "doc_id").alias("h"), "doc_id")).alias(f"l{i}") for i in range(3)]
-    leaders = found.groupBy("key").agg(F.count("*").alias("n"), *order).where("n > 1").select(
+    leaders = buckets.groupBy("key").agg(*order).select(
         "key", F.explode(F.array_distinct(F.array(*[f"l{i}.doc_id" for i in range(3)]))).alias("leader"))
-    buckets = stored(found.join(leaders.select("key").distinct(), "key", "left_semi"), "buckets")
     pairs = buckets.join(leaders, "key").where("doc_id <> leader").select(
         F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct()
     pairs = stored(pairs, "pairs")
