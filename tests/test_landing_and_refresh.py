@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from compare import assert_same, duck
+from pyspark.sql import functions as F
 
 from tillbook.plans import reference_sql as ref
 
@@ -71,6 +73,31 @@ def test_daily_refresh_is_repeatable(spark, sf0001):
     assert fact_1.exceptAll(fact_2).count() == 0 and fact_2.exceptAll(fact_1).count() == 0
 
 
+def test_daily_refresh_takes_later_rows_and_keeps_landed_files(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="tillbook-warehouse-")
+    sales = spark.read.parquet(f"{sf0001}/pos_transactions.parquet")
+    lines = spark.read.parquet(f"{sf0001}/landing_lines.parquet")
+    landed = ingest_new_files(lines, sales)
+
+    def bronze_after(sales_now, lines_now):
+        base = tempfile.mkdtemp(prefix="tillbook-landed-")
+        for name in ("opportunity_extracts", "account_extracts", "catalog_changes", "stock_changes"):
+            os.symlink(f"{sf0001}/{name}.parquet", f"{base}/{name}.parquet")
+        sales_now.write.parquet(f"{base}/pos_transactions.parquet")
+        lines_now.write.parquet(f"{base}/landing_lines.parquet")
+        refresh.run_daily_refresh(spark, base, root, dt.datetime(2027, 1, 10))
+        return refresh.read_layer_table(spark, root, "bronze.transactions")
+
+    early = sales.filter(F.col("ingestion_timestamp") < "2026-01-01")
+    assert bronze_after(early, lines).count() == early.count() + landed.count()
+    # Later sales arrive, one landed file among them, and the landing folder is emptied.
+    moved = F.col("source_file") == landed.agg(F.min("source_file")).first()[0]
+    later = sales.unionByName(landed.filter(moved).select(sales.columns))
+    want = append_bronze(later, landed.filter(~moved)).drop("ingestion_timestamp")
+    got = bronze_after(later, lines.limit(0)).select(want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_failed_write_leaves_the_previous_version_current(spark):
     import pytest
     from pyspark.sql import functions as F

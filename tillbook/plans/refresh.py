@@ -19,7 +19,7 @@ from tillbook.operators import bronze, gold, silver
 from tillbook.plans.quality_reports import audit_tables
 from tillbook.plans.warehouse import Warehouse
 from tillbook.session import checkpoint_root
-from tillbook.sources.landing import append_bronze, ingest_new_files
+from tillbook.sources.landing import append_bronze, ingest_new_files, with_stored_files
 from tillbook.sources.tables import current_version, publish, read_published
 
 WAREHOUSE_CONF = "spark.tillbook.warehouse.dir"
@@ -71,11 +71,12 @@ def run_daily_refresh(spark: SparkSession, base: str, root: str, load_time=None)
         stored.update(done)
         return [done[name] for name in tables]
 
-    previous = (read_published(spark, f"{root}/bronze.transactions")
-                if current_version(spark, f"{root}/bronze.transactions") else w.raw("pos_transactions"))
+    held = w.raw("pos_transactions")
+    if current_version(spark, f"{root}/bronze.transactions"):
+        held = with_stored_files(held, read_published(spark, f"{root}/bronze.transactions"))
     tx, opp, acc, prod, inv = write_layer({
         "bronze.transactions": lambda: append_bronze(
-            previous, ingest_new_files(w.raw("landing_lines"), previous, load_time=load_time)),
+            held, ingest_new_files(w.raw("landing_lines"), held, load_time=load_time)),
         "bronze.opportunity": lambda: bronze.sync_opportunities(w.raw("opportunity_extracts")),
         "bronze.account": lambda: bronze.account_history(w.raw("account_extracts")),
         "bronze.product_catalog": lambda: bronze.product_history(w.raw("catalog_changes")),
