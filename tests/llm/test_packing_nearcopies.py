@@ -100,6 +100,15 @@ def test_near_copies_share_a_class(make_docs, corpus):
         assert len(got) == len(rows) and len(wrong) <= len(rows) // 100, wrong
 
 
+def test_a_line_repeated_many_times_keeps_copies_together(make_docs):
+    # Made-up texts, and copies in which the last twenty words stand 20 or 500 times.
+    rng = random.Random(8)
+    base = [[str(rng.randrange(10**6)) for _ in range(300)] for _ in range(12)]
+    texts = [" ".join(b + b[-20:] * n) for i, b in enumerate(base) for n in (0, 499 if i % 2 else 19)]
+    got = {r.doc_id: r.class_id for r in nearcopies.near_copy_classes(make_docs(texts)).collect()}
+    assert got == {d: d - d % 2 for d in range(len(texts))}
+
+
 def test_signatures_estimate_the_probability_jaccard():
     rng = np.random.default_rng(2)
     a = np.arange(300, dtype=np.uint64) * np.uint64(7919)

@@ -1,7 +1,8 @@
-"""Near-duplicate documents by weighted minwise hashing.
+"""Near-duplicate documents by minwise hashing.
 
-A document is its set of five-word shingles, weighted by how often each
-occurs. ProbMinHash lets every shingle arrive at random registers of a
+A document is its set of five-word shingles. All weigh the same, as in the
+comparison that decides, so a passage that one copy repeats many times does not
+keep the copies apart. ProbMinHash lets every shingle arrive at random registers of a
 signature, as a Poisson process whose rate is the weight, and stops as soon as
 no later arrival can be the first of a register. Two signatures agree in a
 register with the probability Jaccard similarity of the documents. Bands of
@@ -97,7 +98,7 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def document_features(docs: DataFrame) -> DataFrame:
-    """(doc_id, content, signature, keys, shingles): a digest of the weighted shingles, 16 bits of
+    """(doc_id, content, signature, keys, shingles): a digest of the shingles and their counts, 16 bits of
     each register, band keys made of these, and the shingle set as sorted 32-bit hashes. Texts without a word
     have no row."""
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,7 +111,7 @@ def document_features(docs: DataFrame) -> DataFrame:
                 found = [x for x in found if len(x[1])]
                 if found:
                     ids, sets, counts = zip(*found)
-                    signed = signatures(sets, counts, BANDS * ROWS) >> np.uint64(48)
+                    signed = signatures(sets, [np.ones(len(s)) for s in sets], BANDS * ROWS) >> np.uint64(48)
                     yield pd.DataFrame({
                         "doc_id": ids,
                         "content": [xxhash.xxh3_128_digest(s.tobytes() + c.tobytes()) for s, c in zip(sets, counts)],
