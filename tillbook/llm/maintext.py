@@ -250,7 +250,8 @@ def learn_from_pages(pages: DataFrame, most: int = LEARNING_PAGES) -> np.ndarray
             for html in batch["html"]:
                 told = [b for b in Page(html).blocks if b.mark]
                 told = told[::-(-len(told) // LEARNING_BLOCKS) or 1]
-                yield pd.DataFrame({"content": [b.mark == CONTENT for b in told], "seen": list(text_values(told))})
+                if told:
+                    yield pd.DataFrame({"content": [b.mark == CONTENT for b in told], "seen": list(text_values(told))})
 
     drawn = pages.where("page_id is not null").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(most)
     rows = (pages.where("html is not null").select("page_id", "html").join(F.broadcast(drawn.distinct()), "page_id", "left_semi")
