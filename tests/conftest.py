@@ -25,6 +25,7 @@ def spark():
     session = build_session("local[*]", "tillbook-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tillbook-warehouse-"),
     })
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

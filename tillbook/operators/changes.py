@@ -32,19 +32,21 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in names]
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], **also: Column) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 
     ``order`` is compared left to right with NULL lowest. The row's own columns,
     in order, are appended as the last tie-breakers (again NULL lowest), so exact
     copies collapse and the choice among differing rows that tie on ``order`` is
-    deterministic and easy to state: the greatest row wins.
+    deterministic and easy to state: the greatest row wins. ``also`` names columns
+    that are aggregates over all rows of the key instead.
     """
-    columns = df.columns
+    columns = [c for c in df.columns if c not in also]
     row = F.struct(*_cols(columns))
     ordering = F.struct(*order, *_cols(columns))
-    picked = df.groupBy(*keys).agg(F.max_by(row, ordering).alias("_row"))
-    return picked.select(*[F.col("_row")[c].alias(c) for c in columns])
+    picked = df.groupBy(*keys).agg(
+        F.max_by(row, ordering).alias("_row"), *[c.alias(name) for name, c in also.items()])
+    return picked.select(*[F.col("_row")[c].alias(c) for c in columns], *also)
 
 
 def last_full_extract_filter(extracts: DataFrame, extract_col: str = "extract_id",

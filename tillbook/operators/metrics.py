@@ -17,7 +17,8 @@ get a flagged, hash-spread join key instead of all hashing to one partition.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -164,21 +165,45 @@ def metrics(star: Star, dimensions: Sequence[str] = (),
     return rows.groupBy(*keys).agg(*aggs)
 
 
+def _measures_of_totals() -> dict[str, Column]:
+    """The measures over rows that hold the totals of a sale instead of one line."""
+    revenue, sales = F.sum("revenue"), _transactions()
+    return {
+        "total_revenue": revenue.cast("long"), "total_discount": F.sum("discount").cast("long"),
+        "transaction_count": sales.cast("long"),
+        "avg_transaction_value": F.try_divide(revenue.cast("double"), sales.cast("double")),
+        "total_quantity": F.sum("quantity").cast("long"),
+        "unique_customers": F.count_distinct("customer_id").cast("long")}
+
+
 def metrics_by_each(star: Star, dimensions: Sequence[str] = MODEL_DIMENSIONS,
                     measures: Sequence[str] = MODEL_MEASURES) -> DataFrame:
     """All measures for every value of each dimension separately, in one job.
 
-    Each fact row is exploded into one narrow (dimension, value) row per
-    dimension and a single aggregation groups them, so the star is scanned and
-    joined once; the value is given as text (dates as YYYY-MM-DD). This keeps
-    only two key columns per expanded row, where grouping sets would carry
-    every dimension column through the expansion.
+    The lines of a sale are added up first: once per sale and deal for all
+    dimensions that do not depend on the product, and once per product in it for
+    those that do. Only these few rows are joined to the dimensions and repeated
+    for each of them, as narrow (dimension, value) rows. Values are given as text
+    (dates as YYYY-MM-DD).
     """
-    rows = star_rows(star, dimensions)
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(d).alias("dimension"), DIMENSIONS[d].expr().cast("string").alias("value"))
-        for d in dimensions]))
-    measure_cols = ["selling_price", "quantity", "discount_amount", "transaction_id", "customer_id"]
-    exploded = rows.select(pairs.alias("_p"), *measure_cols).select("_p.dimension", "_p.value",
-                                                                     *measure_cols)
-    return exploded.groupBy("dimension", "value").agg(*[MEASURES[m]().alias(m) for m in measures])
+    of_product = [d for d in dimensions if DIMENSIONS[d].source == PRODUCT]
+    of_sale = [d for d in dimensions if DIMENSIONS[d].source != PRODUCT]
+    own = sorted({DIMENSIONS[d].column for d in of_sale if DIMENSIONS[d].source == FACT}
+                 | {"transaction_date" for d in of_sale if DIMENSIONS[d].source == CALENDAR})
+    parts = []
+    for names, keys in ((of_sale, own), (of_product, ["product_id"])):
+        if not names:
+            continue
+        totals = star.fact.groupBy("transaction_id", "customer_id", *keys).agg(
+            _revenue().alias("revenue"), F.sum(F.col("discount_amount").cast("long")).alias("discount"),
+            F.sum(F.col("quantity").cast("long")).alias("quantity"))
+        rows = star_rows(replace(star, fact=totals), names)
+        values = [DIMENSIONS[d].expr() for d in names]
+        values = [v.cast("date") if DIMENSIONS[d].transform == "month_start" else v for d, v in zip(names, values)]
+        pairs = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), v.cast("string").alias("value"))
+                                    for d, v in zip(names, values)]))
+        parts.append(rows.select(pairs.alias("_p"), "transaction_id", "customer_id", "revenue", "discount", "quantity")
+                     .select("_p.*", "transaction_id", "customer_id", "revenue", "discount", "quantity"))
+    of_totals = _measures_of_totals()
+    return reduce(DataFrame.unionByName, parts).groupBy("dimension", "value").agg(
+        *[of_totals[m].alias(m) for m in measures])

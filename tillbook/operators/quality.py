@@ -9,7 +9,8 @@ counts do not depend on rule order.
 Every function here is a single pass: the audit is one aggregate of
 ``count_if`` columns (partial aggregation per task, one tiny shuffle), and
 enforcement is one filter that Catalyst fuses into the table's projection.
-Both work on batch and streaming DataFrames.
+Both work on batch and streaming DataFrames. ``enforce`` can also count the rules
+on the way, while the cleaned table is written, so that no row is read twice.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import not_blank
@@ -40,8 +41,19 @@ def drop_rules(rules: Sequence[Rule]) -> list[Rule]:
     return [r for r in rules if r.action == DROP]
 
 
-def enforce(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Remove rows failing any drop rule; warn rules never remove a row."""
+def _counts(rules: Sequence[Rule]) -> list[Column]:
+    """All rows, and those that pass each rule."""
+    return [F.count(F.lit(1)).alias("_rows"), *[F.count_if(r.passes()).alias(f"_p{i}") for i, r in enumerate(rules)]]
+
+
+def enforce(df: DataFrame, rules: Sequence[Rule], counts: Observation | None = None) -> DataFrame:
+    """Remove rows failing any drop rule; warn rules never remove a row.
+
+    ``counts`` takes up how many rows pass each rule, before any is dropped, when
+    the result is written; ``counted_rules`` makes a table of it.
+    """
+    if counts is not None:
+        df = df.observe(counts, *_counts(rules))
     keep = [r.passes() for r in drop_rules(rules)]
     if not keep:
         return df
@@ -51,18 +63,26 @@ def enforce(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df.filter(cond)
 
 
-def audit(df: DataFrame, rules: Sequence[Rule], table_name: str) -> DataFrame:
-    """One row per rule: table_name, rule_name, action, passed, failed."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.count_if(r.passes()).alias(f"_p{i}") for i, r in enumerate(rules)]
-    counts = df.agg(*aggs)
+AUDIT_SCHEMA = "table_name string, rule_name string, action string, passed bigint, failed bigint"
+
+
+def counted_rules(spark: SparkSession, counts: Observation, rules: Sequence[Rule], table_name: str) -> DataFrame:
+    """What ``audit`` gives, from the counts taken up while a table was written."""
+    found = counts.get
+    rows = [(table_name, r.name, r.action, found[f"_p{i}"], found["_rows"] - found[f"_p{i}"]) for i, r in enumerate(rules)]
+    return spark.createDataFrame(rows, AUDIT_SCHEMA)
+
+
+def audit(df: DataFrame, rules: Sequence[Rule], table_name: str, by: Sequence[str] = ()) -> DataFrame:
+    """One row per rule, and per value of ``by``: table_name, rule_name, action, passed, failed."""
+    counts = df.groupBy(*by).agg(*_counts(rules))
     entries = [
         F.struct(F.lit(r.name).alias("rule_name"), F.lit(r.action).alias("action"),
                  F.col(f"_p{i}").alias("passed"))
         for i, r in enumerate(rules)
     ]
-    return (counts.select(F.col("_rows"), F.explode(F.array(*entries)).alias("r"))
-            .select(F.lit(table_name).alias("table_name"), F.col("r.rule_name"),
+    return (counts.select(*by, F.col("_rows"), F.explode(F.array(*entries)).alias("r"))
+            .select(*by, F.lit(table_name).alias("table_name"), F.col("r.rule_name"),
                     F.col("r.action"), F.col("r.passed").cast("long").alias("passed"),
                     (F.col("_rows") - F.col("r.passed")).cast("long").alias("failed")))
 

@@ -5,11 +5,12 @@ Each table has a ``*_projection`` (every output column, no row removed) and a
 quarantine evaluate the rules on the projection, so rule counts are taken
 before any row is dropped. All functions are plain column expressions, so they
 run unchanged on batch and streaming input and stay inside whole-stage codegen.
+``counts`` takes up the rule counts while a table is written (see ``quality.enforce``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillbook.functions.bands import deal_size, inventory_status, is_current, product_segment
@@ -40,10 +41,10 @@ def transactions_projection(bronze: DataFrame, keep: tuple[str, ...] = ()) -> Da
     )
 
 
-def clean_transactions(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_transactions(bronze: DataFrame, keep: tuple[str, ...] = (), counts: Observation | None = None) -> DataFrame:
     """Silver sales lines: typed amounts, parsed sale time, no NULL transaction id.
     Repeated lines stay; nothing is trimmed. ``keep`` carries bronze columns along."""
-    return quality.enforce(transactions_projection(bronze, keep), quality.transactions_rules())
+    return quality.enforce(transactions_projection(bronze, keep), quality.transactions_rules(), counts)
 
 
 # ---------------------------------------------------------------- opportunity
@@ -63,9 +64,9 @@ def opportunity_projection(bronze: DataFrame) -> DataFrame:
     )
 
 
-def clean_opportunities(bronze: DataFrame) -> DataFrame:
+def clean_opportunities(bronze: DataFrame, counts: Observation | None = None) -> DataFrame:
     """Silver deals: snake-case names and a deal-size band; deleted deals kept."""
-    return quality.enforce(opportunity_projection(bronze), quality.opportunity_rules())
+    return quality.enforce(opportunity_projection(bronze), quality.opportunity_rules(), counts)
 
 
 # ---------------------------------------------------------------- account
@@ -93,15 +94,15 @@ def account_projection(bronze_history: DataFrame, at=None) -> DataFrame:
     )
 
 
-def clean_accounts(bronze_history: DataFrame, at=None) -> DataFrame:
+def clean_accounts(bronze_history: DataFrame, at=None, counts: Observation | None = None) -> DataFrame:
     """Silver accounts: one row per history version with a non-NULL id; the
     customer name trimmed and upper-cased, industry defaulted, current flag."""
-    return quality.enforce(account_projection(bronze_history, at), quality.account_rules())
+    return quality.enforce(account_projection(bronze_history, at), quality.account_rules(), counts)
 
 
 # ---------------------------------------------------------------- product
 
-def product_projection(bronze_history: DataFrame) -> DataFrame:
+def product_projection(bronze_history: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Business-active versions, cleaned; no drop rule applied, no load stamp."""
     price = F.col("unit_price")
     return bronze_history.filter(F.col("is_active")).select(
@@ -114,28 +115,28 @@ def product_projection(bronze_history: DataFrame) -> DataFrame:
         product_segment(price).alias("product_segment"),
         title_case(F.col("supplier_name")).alias("supplier_name"),
         is_current(F.col(END_AT)).alias("is_active"),
-        "launch_date", "updated_at", START_AT, END_AT,
+        "launch_date", "updated_at", START_AT, END_AT, *keep,
     )
 
 
-def clean_products(bronze_history: DataFrame, at=None) -> DataFrame:
+def clean_products(bronze_history: DataFrame, at=None, counts: Observation | None = None) -> DataFrame:
     """Silver products: rules applied, whole-row duplicates removed, then the load
     time stamped (so the stamp cannot hide a duplicate)."""
-    kept = quality.enforce(product_projection(bronze_history), quality.product_category_rules())
+    kept = quality.enforce(product_projection(bronze_history), quality.product_category_rules(), counts)
     return kept.dropDuplicates().withColumn("silver_ingestion_time", _stamp(at))
 
 
 # ---------------------------------------------------------------- inventory
 
-def inventory_projection(bronze: DataFrame, at=None) -> DataFrame:
+def inventory_projection(bronze: DataFrame, at=None, keep: tuple[str, ...] = ()) -> DataFrame:
     return bronze.select(
         "inventory_id", "product_id", "store_id", "stock_quantity", "reorder_level",
         inventory_status(F.col("stock_quantity"), F.col("reorder_level")).alias("inventory_status"),
         "warehouse_location", "last_stock_update",
-        _stamp(at).alias("silver_ingestion_time"),
+        _stamp(at).alias("silver_ingestion_time"), *keep,
     )
 
 
-def clean_inventory(bronze: DataFrame, at=None) -> DataFrame:
+def clean_inventory(bronze: DataFrame, at=None, counts: Observation | None = None) -> DataFrame:
     """Silver inventory: positions with a usable product, plus stock status."""
-    return quality.enforce(inventory_projection(bronze, at), quality.inventory_rules())
+    return quality.enforce(inventory_projection(bronze, at), quality.inventory_rules(), counts)

@@ -2,27 +2,28 @@
 
 Layers run in order and each table is read back from what was just written,
 so every layer starts from stored data instead of a growing lineage, and a lost
-executor only repeats the current table. Every table is written as a new
-version and made current only when complete, so a failed run leaves the
-previous tables readable; running again on the same input gives the same
-tables (landed files already in the bronze table are not loaded again).
+executor only repeats the current table. The tables last: each run finds those of the
+one before. Sale lines are appended to bronze, and only new pulls of the
+product database are read; the other tables are written as new versions. A version is
+current only when it is complete, so a failed run leaves the previous tables
+readable, and running again on the same input gives the same tables.
 """
 
 from __future__ import annotations
 
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.operators import bronze, gold, silver
-from tillbook.plans.quality_reports import audit_tables
-from tillbook.plans.warehouse import Warehouse
-from tillbook.session import checkpoint_root
+from tillbook.operators import bronze, gold, quality, silver
+from tillbook.operators.metrics import Star
+from tillbook.plans.warehouse import Warehouse, publish_checked
+from tillbook.session import warehouse_root
+from tillbook.sources import pulls
 from tillbook.sources.landing import append_bronze, ingest_new_files, with_stored_files
-from tillbook.sources.tables import current_version, publish, read_published
-
-WAREHOUSE_CONF = "spark.tillbook.warehouse.dir"
+from tillbook.sources.tables import append, is_published, publish, read_published, stored_state
 
 # The tables the daily job writes, as layer.table, in layer order.
 TABLES = (
@@ -33,21 +34,53 @@ TABLES = (
 )
 
 
-def warehouse_root(spark: SparkSession, base: str) -> str:
-    """Where the layered tables of the sources under ``base`` live:
-    ``spark.tillbook.warehouse.dir``, or a folder named after ``base`` below the
-    cluster's checkpoint folder (so two source folders never share tables)."""
-    configured = spark.conf.get(WAREHOUSE_CONF, None)
-    if configured:
-        return configured.rstrip("/")
-    name = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/warehouse/{name}"
-
-
 def ingest_transaction_files(spark: SparkSession, base: str) -> DataFrame:
-    """Bronze rows of the landed CSV files not yet in the bronze transactions."""
+    """Bronze rows of the landed CSV files that the bronze transactions do not hold from elsewhere.
+
+    They are kept in the table ``landed.transactions`` of the warehouse. A file is
+    loaded once, whenever it is found; the table grows by columns that later files bring.
+    """
     w = Warehouse(spark, base)
-    return ingest_new_files(w.raw("landing_lines"), w.raw("pos_transactions"))
+    path = f"{warehouse_root(spark, base)}/landed.transactions"
+    loaded = read_published(spark, path) if is_published(spark, path) else None
+    known = w.raw("pos_transactions").select("source_file")
+    new = ingest_new_files(w.raw("landing_lines"), known if loaded is None else known.union(loaded.select("source_file")))
+    if loaded is None or not new.isEmpty():
+        append(new, path)
+    return read_published(spark, path)
+
+
+def _content(rows: DataFrame) -> list:
+    """A few numbers that tell whether loaded rows are still the same."""
+    return list(rows.agg(F.count("*"), F.sum(F.xxhash64("source_file", "ingestion_timestamp", "transaction_id") % 2**31)).first())
+
+
+def refresh_bronze_transactions(held: DataFrame, lines: DataFrame, path: str, load_time=None) -> DataFrame:
+    """Bring the bronze sale lines at ``path`` up to date and return them.
+
+    ``held`` are the lines loaded elsewhere, ``lines`` those of landed files. As
+    long as all that was taken from ``held`` before is unchanged, only lines
+    loaded since then and new files are appended. Otherwise the table is
+    written anew, with the rows of landed files that nobody else holds.
+    """
+    spark = held.sparkSession
+    state = stored_state(spark, path)
+    newest = held.agg(F.max("ingestion_timestamp").cast("string")).first()[0]
+    earlier = F.col("ingestion_timestamp") <= F.lit(state.get("loaded_to")).cast("timestamp")
+    if state and state["content"] == _content(held.where(earlier)):
+        stored = read_published(spark, path)
+        later = held.where(~F.coalesce(earlier, F.lit(False)))
+        # A file landed before and loaded elsewhere since then would count twice.
+        if later.join(stored.select("source_file"), "source_file", "left_semi").isEmpty():
+            files = later.select("source_file").union(stored.select("source_file"))
+            new = append_bronze(later, ingest_new_files(lines, files, load_time=load_time))
+            if not new.isEmpty():
+                append(new, path, state={"loaded_to": newest, "content": _content(held)})
+            return read_published(spark, path)
+    known = with_stored_files(held, read_published(spark, path)) if state else held
+    publish(append_bronze(known, ingest_new_files(lines, known, load_time=load_time)), path,
+            state={"loaded_to": newest, "content": _content(held)})
+    return read_published(spark, path)
 
 
 def run_daily_refresh(spark: SparkSession, base: str, root: str, load_time=None) -> DataFrame:
@@ -55,7 +88,8 @@ def run_daily_refresh(spark: SparkSession, base: str, root: str, load_time=None)
 
     Tables of one layer do not depend on each other, so each layer's tables
     are written by concurrent Spark jobs; the next layer starts when its inputs
-    are stored.
+    are stored. The counts of the quality rules are taken while the silver
+    tables are written, and kept as ``audit.quality``.
     """
     w = Warehouse(spark, base, load_time)
     stored: dict[str, DataFrame] = {}
@@ -63,44 +97,53 @@ def run_daily_refresh(spark: SparkSession, base: str, root: str, load_time=None)
     def write_layer(tables: dict) -> list[DataFrame]:
         def write(item):
             name, build = item
-            publish(build(), f"{root}/{name}")
-            return name, read_published(spark, f"{root}/{name}")
+            path = f"{root}/{name}"
+            built = build(path)
+            if built is not None:
+                publish(built, path)
+            return name, read_published(spark, path)
 
         with ThreadPoolExecutor(max_workers=len(tables)) as pool:
             done = dict(pool.map(write, tables.items()))
         stored.update(done)
         return [done[name] for name in tables]
 
-    held = w.raw("pos_transactions")
-    if current_version(spark, f"{root}/bronze.transactions"):
-        held = with_stored_files(held, read_published(spark, f"{root}/bronze.transactions"))
+    def pulled(source: pulls.Source) -> DataFrame:
+        return pulls.pull(spark, source, base, f"{root}/pulls")
+
+    def append_sales(path: str) -> None:
+        refresh_bronze_transactions(w.raw("pos_transactions"), w.raw("landing_lines"), path, load_time)
+
     tx, opp, acc, prod, inv = write_layer({
-        "bronze.transactions": lambda: append_bronze(
-            held, ingest_new_files(w.raw("landing_lines"), held, load_time=load_time)),
-        "bronze.opportunity": lambda: bronze.sync_opportunities(w.raw("opportunity_extracts")),
-        "bronze.account": lambda: bronze.account_history(w.raw("account_extracts")),
-        "bronze.product_catalog": lambda: bronze.product_history(w.raw("catalog_changes")),
-        "bronze.inventory": lambda: bronze.inventory_latest(w.raw("stock_changes")),
-    })
-    s_tx, s_opp, s_acc, s_prod, s_inv = write_layer({
-        "silver.transactions": lambda: silver.clean_transactions(tx),
-        "silver.opportunity": lambda: silver.clean_opportunities(opp),
-        "silver.account": lambda: silver.clean_accounts(acc, load_time),
-        "silver.product_category": lambda: silver.clean_products(prod, load_time),
-        "silver.inventory": lambda: silver.clean_inventory(inv, load_time),
+        "bronze.transactions": append_sales,
+        "bronze.opportunity": lambda _: bronze.sync_opportunities(w.raw("opportunity_extracts")),
+        "bronze.account": lambda _: bronze.account_history(w.raw("account_extracts")),
+        "bronze.product_catalog": lambda _: bronze.product_history(pulled(pulls.CATALOG)),
+        "bronze.inventory": lambda _: bronze.inventory_latest(pulled(pulls.STOCK)),
     })
+
+    def checked(table: str, rules: list[quality.Rule], clean) -> tuple:
+        return f"silver.{table}", lambda path: publish_checked(spark, clean, path, table, rules)
+
+    silver_tables = dict([
+        checked("transactions", quality.transactions_rules(), lambda c: silver.clean_transactions(tx, counts=c)),
+        checked("opportunity", quality.opportunity_rules(), lambda c: silver.clean_opportunities(opp, c)),
+        checked("account", quality.account_rules(), lambda c: silver.clean_accounts(acc, load_time, c)),
+        checked("product_category", quality.product_category_rules(), lambda c: silver.clean_products(prod, load_time, c)),
+        checked("inventory", quality.inventory_rules(), lambda c: silver.clean_inventory(inv, load_time, c))])
+    s_tx, s_opp, s_acc, s_prod, s_inv = write_layer(silver_tables)
     write_layer({
-        "gold.dim_customer": lambda: gold.dim_customer(s_acc),
-        "gold.dim_product": lambda: gold.dim_product(s_prod),
-        "gold.dim_calendar": lambda: gold.dim_calendar(spark),
-        "gold.fact_inventory": lambda: gold.fact_inventory(s_inv),
-        "gold.fact_sales": lambda: gold.fact_sales(s_tx, s_opp),
+        "gold.dim_customer": lambda _: gold.dim_customer(s_acc),
+        "gold.dim_product": lambda _: gold.dim_product(s_prod),
+        "gold.dim_calendar": lambda _: gold.dim_calendar(spark),
+        "gold.fact_inventory": lambda _: gold.fact_inventory(s_inv),
+        "gold.fact_sales": lambda _: gold.fact_sales(s_tx, s_opp),
     })
-    publish(audit_tables(tx, opp, acc, prod, inv, load_time=load_time), f"{root}/audit.quality")
+    counts = [read_published(spark, f"{root}/{name}.rules") for name in silver_tables]
+    publish(reduce(DataFrame.unionByName, counts).coalesce(1), f"{root}/audit.quality")
 
     # Counts of stored Parquet tables come from file metadata, not a scan.
-    order = [n for n in TABLES if n in stored]
-    counts = [(name, stored[name].count()) for name in order]
+    counts = [(name, stored[name].count()) for name in TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -115,5 +158,11 @@ def read_layer_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def tables_in_run(spark: SparkSession, root: str) -> list[str]:
     """The daily job's tables that have a current version under ``root``."""
-    return [name for name in TABLES if current_version(spark, f"{root}/{name}")]
+    return [name for name in TABLES if is_published(spark, f"{root}/{name}")]
+
+
 
+def stored_star(spark: SparkSession, root: str) -> Star:
+    """The gold tables of the last daily job, ready for the metric model."""
+    return Star(*[read_layer_table(spark, root, f"gold.{name}") for name in
+                  ("fact_sales", "dim_customer", "dim_product", "dim_calendar")])

@@ -21,47 +21,73 @@ def _m(spark: SparkSession, base: str, dims=(), measures=("total_revenue",), nam
 
 # ------------------------------------------------------------ dashboard tiles
 
+#: The tiles of the sales dashboard: the dimension each groups by (none for counters) and its measures.
+TILES: dict[str, tuple[str | None, tuple[str, ...]]] = {
+    "total_revenue_counter": (None, ("total_revenue",)),
+    "transaction_count_counter": (None, ("transaction_count",)),
+    "unique_customers_counter": (None, ("unique_customers",)),
+    "avg_transaction_value_counter": (None, ("avg_transaction_value",)),
+    "total_quantity_counter": (None, ("total_quantity",)),
+    "total_discount_counter": (None, ("total_discount",)),
+    "revenue_trend": ("calendar_month", ("total_revenue",)),
+    "transactions_by_month": ("year_month", ("transaction_count",)),
+    "revenue_by_category": ("product_category", ("total_revenue",)),
+    "revenue_by_channel": ("sales_channel", ("total_revenue",)),
+    "top_brands": ("brand", ("total_revenue",)),
+    "customer_type_analysis": ("customer_type", ("total_revenue",)),
+    "payment_mode_analysis": ("payment_mode", ("total_revenue",)),
+    "industry_analysis": ("industry", ("total_revenue",)),
+    "country_analysis": ("billing_country", ("total_revenue",)),
+    "geographic_table": ("billing_state", ("total_revenue", "transaction_count", "unique_customers")),
+}
+
+
+def _tile(spark: SparkSession, base: str, name: str, **names: str) -> DataFrame:
+    dimension, measures = TILES[name]
+    return _m(spark, base, (dimension,) if dimension else (), measures, names)
+
+
 def total_revenue_counter(spark: SparkSession, base: str) -> DataFrame:
     """Total revenue (selling price times quantity) over all sales lines."""
-    return _m(spark, base, (), ("total_revenue",))
+    return _tile(spark, base, "total_revenue_counter")
 
 
 def transaction_count_counter(spark: SparkSession, base: str) -> DataFrame:
     """Number of distinct sales."""
-    return _m(spark, base, (), ("transaction_count",))
+    return _tile(spark, base, "transaction_count_counter")
 
 
 def unique_customers_counter(spark: SparkSession, base: str) -> DataFrame:
     """Number of distinct customers with sales."""
-    return _m(spark, base, (), ("unique_customers",))
+    return _tile(spark, base, "unique_customers_counter")
 
 
 def avg_transaction_value_counter(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per distinct sale."""
-    return _m(spark, base, (), ("avg_transaction_value",))
+    return _tile(spark, base, "avg_transaction_value_counter")
 
 
 def revenue_trend(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per calendar month (first instant of the month); sales outside
     the calendar share one NULL month."""
-    return _m(spark, base, ("calendar_month",), names={"calendar_month": "month"})
+    return _tile(spark, base, "revenue_trend", calendar_month="month")
 
 
 def revenue_by_category(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per product category."""
-    return _m(spark, base, ("product_category",))
+    return _tile(spark, base, "revenue_by_category")
 
 
 def revenue_by_channel(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per sales channel."""
-    return _m(spark, base, ("sales_channel",))
+    return _tile(spark, base, "revenue_by_channel")
 
 
 def top_brands(spark: SparkSession, base: str, top: int | None = None) -> DataFrame:
     """Revenue per brand; by default every brand with sales, unranked. With
     ``top=n``, the n brands with the most revenue (ties by brand name), found
     by a distributed top-k."""
-    brands = _m(spark, base, ("brand",))
+    brands = _tile(spark, base, "top_brands")
     if top is None:
         return brands
     return brands.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("brand")).limit(top)
@@ -69,20 +95,19 @@ def top_brands(spark: SparkSession, base: str, top: int | None = None) -> DataFr
 
 def customer_type_analysis(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per customer type."""
-    return _m(spark, base, ("customer_type",))
+    return _tile(spark, base, "customer_type_analysis")
 
 
 def payment_mode_analysis(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per payment mode as recorded."""
-    return _m(spark, base, ("payment_mode",))
+    return _tile(spark, base, "payment_mode_analysis")
 
 
 def geographic_table(spark: SparkSession, base: str, top: int | None = None) -> DataFrame:
     """Revenue, distinct sales and distinct customers per billing state; all
     states (and the NULL group of sales without a customer) by default, or with
     ``top=n`` the n named states with the most revenue (ties by state name)."""
-    states = _m(spark, base, ("billing_state",),
-                ("total_revenue", "transaction_count", "unique_customers"))
+    states = _tile(spark, base, "geographic_table")
     if top is None:
         return states
     return states.filter(F.col("billing_state").isNotNull()).orderBy(F.col("total_revenue").desc_nulls_last(), F.col("billing_state")).limit(top)
@@ -90,27 +115,27 @@ def geographic_table(spark: SparkSession, base: str, top: int | None = None) ->
 
 def industry_analysis(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per customer industry."""
-    return _m(spark, base, ("industry",))
+    return _tile(spark, base, "industry_analysis")
 
 
 def total_quantity_counter(spark: SparkSession, base: str) -> DataFrame:
     """Total units sold."""
-    return _m(spark, base, (), ("total_quantity",))
+    return _tile(spark, base, "total_quantity_counter")
 
 
 def total_discount_counter(spark: SparkSession, base: str) -> DataFrame:
     """Total discount given."""
-    return _m(spark, base, (), ("total_discount",))
+    return _tile(spark, base, "total_discount_counter")
 
 
 def country_analysis(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per billing country."""
-    return _m(spark, base, ("billing_country",))
+    return _tile(spark, base, "country_analysis")
 
 
 def transactions_by_month(spark: SparkSession, base: str) -> DataFrame:
     """Distinct sales per calendar year-month."""
-    return _m(spark, base, ("year_month",), ("transaction_count",))
+    return _tile(spark, base, "transactions_by_month")
 
 
 # ------------------------------------------------------------ other slices

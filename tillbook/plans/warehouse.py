@@ -4,62 +4,99 @@
 (``<base>/<name>.parquet``) and exposes every bronze, silver and gold table as
 a property, each built once per object.
 
-``Warehouse.of(spark, base)`` is the shared, stored form used by the reports:
-one object per session and input folder, whose derived tables are written as
-Parquet below the cluster's shared checkpoint folder the first time they are
-needed, the way the daily job stores its layers. Every report then reads the
-stored star instead of rebuilding it from the raw files, with column pruning
-and filter pushdown into those files, and the stored tables also cut lineage,
-so a lost executor recomputes from them rather than from the sources. The
-object is keyed by a signature of the input entries (names, sizes,
-modification times), so changed inputs are rebuilt.
+``Warehouse.of(spark, base)`` is the stored form used by the reports. Each
+table is written as Parquet the first time anyone needs it, below the lasting
+warehouse of the input folder, and later sessions find it there. Every report then
+reads the stored star instead of rebuilding it from the raw files, with column
+pruning and filter pushdown into those files. The stored tables belong to one state of the
+input files and of the code that builds them: where either has changed, they
+are built anew. Silver tables are stored with the counts of their rules.
 """
 
 from __future__ import annotations
 
+import hashlib
 import threading
-import uuid
-from functools import cached_property
+from collections.abc import Callable
+from functools import cache, cached_property
+from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from tillbook.operators import bronze, gold, silver
+from tillbook.operators import bronze, gold, quality, silver
 from tillbook.operators.metrics import Star
-from tillbook.session import checkpoint_root
-from tillbook.sources.tables import input_signature, read_table
+from tillbook.session import warehouse_root
+from tillbook.sources import pulls
+from tillbook.sources.tables import input_signature, is_published, publish, read_published, read_table
 
 _SHARED: dict = {}
 _SHARED_LOCK = threading.Lock()
 
 
+@cache
+def _code_version() -> str:
+    """Changes whenever the code that builds the tables does."""
+    code = [file.read_bytes() for part in ("functions", "operators")
+            for file in sorted(resources.files(f"tillbook.{part}").iterdir(), key=lambda f: f.name) if file.name.endswith(".py")]
+    return hashlib.sha1(b"".join(code)).hexdigest()
+
+
+def publish_checked(spark: SparkSession, clean: Callable[[Observation], DataFrame], path: str, table: str,
+                    rules: list[quality.Rule]) -> None:
+    """Write a silver table and, counted in the same pass, how many rows passed each of
+    its rules, as ``<path>.rules``."""
+    counts = Observation()
+    publish(clean(counts), path)
+    publish(quality.counted_rules(spark, counts, rules, table), f"{path}.rules")
+
+
 class Warehouse:
-    def __init__(self, spark: SparkSession, base: str, load_time=None, store: bool = False):
+    def __init__(self, spark: SparkSession, base: str, load_time=None, root: str | None = None):
         self.spark = spark
         self.base = base.rstrip("/")
         self.load_time = load_time
-        self.store = store
+        self.root = root
         self._lock = threading.RLock()
-        self._root: str | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, base: str) -> "Warehouse":
-        """The session's shared warehouse over ``base``, with stored tables."""
-        key = (id(spark.sparkContext), base.rstrip("/"), input_signature(spark, base))
+        """The shared warehouse over ``base``, with stored tables."""
+        state = input_signature(spark, base)
+        key = (id(spark.sparkContext), base.rstrip("/"), state)
         with _SHARED_LOCK:
             found = _SHARED.get(key)
             if found is None:
-                found = _SHARED[key] = cls(spark, base, store=True)
+                name = hashlib.sha1(f"{state} {_code_version()}".encode()).hexdigest()[:16]
+                found = _SHARED[key] = cls(spark, base, root=f"{warehouse_root(spark, base)}/derived/{name}")
             return found
 
-    def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        if not self.store:
-            return df
+    def _keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if self.root is None:
+            return build()
+        path = f"{self.root}/{name}"
         with self._lock:
-            if self._root is None:
-                self._root = f"{checkpoint_root(self.spark)}/tillbook-tables/{uuid.uuid4().hex}"
-            path = f"{self._root}/{name}"
-            df.write.mode("errorifexists").parquet(path)
-            return self.spark.read.parquet(path)
+            if not is_published(self.spark, path):
+                publish(build(), path)
+        return read_published(self.spark, path)
+
+    def _keep_checked(self, name: str, rules: list[quality.Rule], clean: Callable[..., DataFrame]) -> DataFrame:
+        if self.root is None:
+            return clean(counts=None)
+        path = f"{self.root}/silver_{name}"
+        with self._lock:
+            if not is_published(self.spark, f"{path}.rules"):
+                publish_checked(self.spark, lambda counts: clean(counts=counts), path, name, rules)
+        return read_published(self.spark, path)
+
+    def _pulled(self, source: pulls.Source) -> DataFrame:
+        """All rows of a pulled source; where tables are stored, only new pulls are read."""
+        if self.root is None:
+            return self.raw(source.landed)
+        return pulls.pull(self.spark, source, self.base, f"{warehouse_root(self.spark, self.base)}/pulls")
+
+    def kept(self, name: str, build: Callable[["Warehouse"], DataFrame]) -> DataFrame:
+        """A table of a job of its own, stored beside the others."""
+        return self._keep(name, lambda: build(self))
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
@@ -71,59 +108,60 @@ class Warehouse:
 
     @cached_property
     def bronze_opportunity(self) -> DataFrame:
-        return self._keep(bronze.sync_opportunities(self.raw("opportunity_extracts")), "bronze_opportunity")
+        return self._keep("bronze_opportunity", lambda: bronze.sync_opportunities(self.raw("opportunity_extracts")))
 
     @cached_property
     def bronze_account(self) -> DataFrame:
-        return self._keep(bronze.account_history(self.raw("account_extracts")), "bronze_account")
+        return self._keep("bronze_account", lambda: bronze.account_history(self.raw("account_extracts")))
 
     @cached_property
     def bronze_product_catalog(self) -> DataFrame:
-        return self._keep(bronze.product_history(self.raw("catalog_changes")), "bronze_product_catalog")
+        return self._keep("bronze_product_catalog", lambda: bronze.product_history(self._pulled(pulls.CATALOG)))
 
     @cached_property
     def bronze_inventory(self) -> DataFrame:
-        return self._keep(bronze.inventory_latest(self.raw("stock_changes")), "bronze_inventory")
+        return self._keep("bronze_inventory", lambda: bronze.inventory_latest(self._pulled(pulls.STOCK)))
 
     # ---- silver
     @cached_property
     def silver_lines(self) -> DataFrame:
         """Silver sales lines that still carry their load time, for jobs that
         compare the sale time with the time the line was loaded."""
-        lines = silver.clean_transactions(self.bronze_transactions, keep=("ingestion_timestamp",))
-        return self._keep(lines, "silver_lines")
+        return self._keep_checked("transactions", quality.transactions_rules(), lambda counts: silver.clean_transactions(
+            self.bronze_transactions, ("ingestion_timestamp",), counts))
 
     @cached_property
     def silver_transactions(self) -> DataFrame:
-        if self.store:
-            return self.silver_lines.drop("ingestion_timestamp")
-        return silver.clean_transactions(self.bronze_transactions)
+        return self.silver_lines.drop("ingestion_timestamp")
 
     @cached_property
     def silver_opportunity(self) -> DataFrame:
-        return self._keep(silver.clean_opportunities(self.bronze_opportunity), "silver_opportunity")
+        return self._keep_checked("opportunity", quality.opportunity_rules(), lambda counts: silver.clean_opportunities(
+            self.bronze_opportunity, counts))
 
     @cached_property
     def silver_account(self) -> DataFrame:
-        return self._keep(silver.clean_accounts(self.bronze_account, self.load_time), "silver_account")
+        return self._keep_checked("account", quality.account_rules(), lambda counts: silver.clean_accounts(
+            self.bronze_account, self.load_time, counts))
 
     @cached_property
     def silver_product_category(self) -> DataFrame:
-        products = silver.clean_products(self.bronze_product_catalog, self.load_time)
-        return self._keep(products, "silver_product_category")
+        return self._keep_checked("product_category", quality.product_category_rules(), lambda counts: silver.clean_products(
+            self.bronze_product_catalog, self.load_time, counts))
 
     @cached_property
     def silver_inventory(self) -> DataFrame:
-        return self._keep(silver.clean_inventory(self.bronze_inventory, self.load_time), "silver_inventory")
+        return self._keep_checked("inventory", quality.inventory_rules(), lambda counts: silver.clean_inventory(
+            self.bronze_inventory, self.load_time, counts))
 
     # ---- gold
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return self._keep(gold.dim_customer(self.silver_account), "dim_customer")
+        return self._keep("dim_customer", lambda: gold.dim_customer(self.silver_account))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return self._keep(gold.dim_product(self.silver_product_category), "dim_product")
+        return self._keep("dim_product", lambda: gold.dim_product(self.silver_product_category))
 
     @cached_property
     def dim_calendar(self) -> DataFrame:
@@ -131,11 +169,11 @@ class Warehouse:
 
     @cached_property
     def fact_inventory(self) -> DataFrame:
-        return self._keep(gold.fact_inventory(self.silver_inventory), "fact_inventory")
+        return self._keep("fact_inventory", lambda: gold.fact_inventory(self.silver_inventory))
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return self._keep(gold.fact_sales(self.silver_transactions, self.silver_opportunity), "fact_sales")
+        return self._keep("fact_sales", lambda: gold.fact_sales(self.silver_transactions, self.silver_opportunity))
 
     @cached_property
     def star(self) -> Star:

@@ -8,6 +8,8 @@ read and written in UTC so dates never depend on the machine's zone.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -46,3 +48,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
+
+
+WAREHOUSE_CONF = "spark.tillbook.warehouse.dir"
+
+
+def warehouse_root(spark: SparkSession, base: str) -> str:
+    """Where the lasting tables built from the sources under ``base`` live, so that
+    later sessions find them: ``spark.tillbook.warehouse.dir``, or a folder named after
+    ``base`` in the warehouse of the cluster (so two source folders never share tables)."""
+    configured = spark.conf.get(WAREHOUSE_CONF, None)
+    if configured:
+        return configured.rstrip("/")
+    name = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tillbook/{name}"

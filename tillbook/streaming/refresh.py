@@ -28,7 +28,7 @@ from tillbook.functions.numbers import long_product
 from tillbook.operators import bronze, gold, quality, silver
 from tillbook.operators.changes import latest_per_key
 from tillbook.sources.tables import (
-    commit_batch, current_version, publish, read_batches, read_published,
+    commit_batch, is_published, publish, read_batches, read_published,
 )
 
 
@@ -61,7 +61,7 @@ def refresh_inventory(spark: SparkSession, source: str, schema, state_root: str,
     after its commit is harmless."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = read_published(spark, state_root) if current_version(spark, state_root) else None
+        current = read_published(spark, state_root) if is_published(spark, state_root) else None
         publish(bronze.upsert_inventory(current, batch), state_root)
         state = read_published(spark, state_root).select(*bronze.INVENTORY_COLUMNS)
         publish(silver.clean_inventory(state, at), silver_root)
