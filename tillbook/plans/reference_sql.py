@@ -642,3 +642,10 @@ SELECT customer_id, purchase_days, last_purchase, typical_gap_days,
        COALESCE(purchase_days >= 3 AND (DATE '2027-01-01' - last_purchase) > typical_gap_days * 3.0, false)
          AS at_risk
 FROM per"""
+
+ERASE_DELETED_ACCOUNTS_SQL = WITH_STAR + """, gone AS (
+  SELECT Id AS account FROM bronze_account GROUP BY Id HAVING NOT bool_or(__END_AT IS NULL AND NOT coalesce(IsDeleted, false)))
+SELECT * REPLACE (""" + ", ".join(
+    f"CASE WHEN Id NOT IN (SELECT account FROM gone) THEN {c} END AS {c}"
+    for c in ("Name", "BillingStreet", "BillingCity", "BillingPostalCode", "ShippingStreet", "ShippingCity",
+              "ShippingPostalCode", "Phone", "Website", "Description")) + ") FROM bronze_account"

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import bronze, gold, quality, silver
 from tillbook.operators.metrics import Star
+from tillbook.plans import privacy
 from tillbook.plans.warehouse import Warehouse, publish_checked
 from tillbook.session import warehouse_root
 from tillbook.sources import pulls
@@ -117,7 +118,7 @@ def run_daily_refresh(spark: SparkSession, base: str, root: str, load_time=None)
     tx, opp, acc, prod, inv = write_layer({
         "bronze.transactions": append_sales,
         "bronze.opportunity": lambda _: bronze.sync_opportunities(w.raw("opportunity_extracts")),
-        "bronze.account": lambda _: bronze.account_history(w.raw("account_extracts")),
+        "bronze.account": lambda _: privacy.account_history(w.raw("account_extracts"), root),
         "bronze.product_catalog": lambda _: bronze.product_history(pulled(pulls.CATALOG)),
         "bronze.inventory": lambda _: bronze.inventory_latest(pulled(pulls.STOCK)),
     })
