@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.shared import stored
+from tillbook.llm.shared import discard, stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -31,7 +31,8 @@ def components(edges: DataFrame) -> DataFrame:
         small = large.join(least, F.col("a") == F.col("n")).select(
             F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))))
             .alias("e")).select("e.*").where("a <> b").distinct()
-        now = stored(small, "edges")
+        last, now = now, stored(small, "edges")
+        discard(last)
         before, after = after, mark(now)
     roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

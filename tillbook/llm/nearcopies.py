@@ -1,8 +1,8 @@
 """Near-duplicate documents by minwise hashing.
 
-A document is its set of five-word shingles. All weigh the same, as in the
-comparison that decides, so a passage that one copy repeats many times does not
-keep the copies apart. ProbMinHash lets every shingle arrive at random registers of a
+A document is its set of five-word shingles, each weighted by its length in characters. The
+weight depends on the shingle alone, so a passage that one copy repeats many times
+does not keep the copies apart. ProbMinHash lets every shingle arrive at random registers of a
 signature, as a Poisson process whose rate is the weight, and stops as soon as
 no later arrival can be the first of a register. Two signatures agree in a
 register with the probability Jaccard similarity of the documents. Bands of
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.graph import components
-from tillbook.llm.shared import corpus_table, stored
+from tillbook.llm.shared import corpus_table, discard, stored
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SHINGLE = 5
@@ -50,18 +50,21 @@ class WordHashes(dict):
         return found
 
 
-def shingles(text: str, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct shingle hashes and their counts. Texts of one to four words are one shingle."""
+def shingles(text: str, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct shingle hashes, their lengths in characters, and their counts.
+    Texts of one to four words are one shingle."""
     words = WORDS.findall(text)
     if not words:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     words += [""] * (SHINGLE - len(words))
     flat = np.frombuffer(b"".join(map(hashes.__getitem__, words)), "<u8")
+    ends = np.cumsum([0, *map(len, words)])
     n = len(flat) - SHINGLE + 1
     found = flat[:n]
     for i in range(1, SHINGLE):
         found = _mixed(found) + flat[i:i + n]
-    return np.unique(found, return_counts=True)
+    distinct, first, counts = np.unique(found, return_index=True, return_counts=True)
+    return distinct, ends[first + SHINGLE] - ends[first], counts
 
 
 def signatures(sets: list[np.ndarray], weights: list[np.ndarray], registers: int) -> np.ndarray:
@@ -110,8 +113,8 @@ def document_features(docs: DataFrame) -> DataFrame:
                     found = [(d, *shingles(t, hashes)) for d, t in zip(part["doc_id"], part["text"])]
                 found = [x for x in found if len(x[1])]
                 if found:
-                    ids, sets, counts = zip(*found)
-                    signed = signatures(sets, [np.ones(len(s)) for s in sets], BANDS * ROWS) >> np.uint64(48)
+                    ids, sets, lengths, counts = zip(*found)
+                    signed = signatures(sets, lengths, BANDS * ROWS) >> np.uint64(48)
                     yield pd.DataFrame({
                         "doc_id": ids,
                         "content": [xxhash.xxh3_128_digest(s.tobytes() + c.tobytes()) for s, c in zip(sets, counts)],
@@ -131,18 +134,24 @@ def alike(x: np.ndarray, y: np.ndarray, least: float) -> bool:
     return bool(both >= least * (len(x) + len(y) - both))
 
 
-def _similar(pairs: DataFrame, features: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose shingle sets have at least this Jaccard similarity."""
+def _linked_to_leaders(candidates: DataFrame, least: float) -> DataFrame:
+    """The links (a, b) between documents and the leaders of their buckets that have at least this Jaccard similarity.
+
+    Each document's shingles travel once per leader, those of leaders once. Both
+    sides grow with the corpus, so they are merged at every size; a leader with very
+    many followers is split by adaptive execution.
+    """
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keep = [alike(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4"), least)
                     for x, y in zip(batch["x"], batch["y"])]
             yield batch.loc[keep, ["a", "b"]]
 
-    of = features.select(F.col("doc_id").alias("id"), "shingles")
-    return (pairs.join(of.withColumnsRenamed({"id": "a", "shingles": "x"}), "a")
-            .join(of.withColumnsRenamed({"id": "b", "shingles": "y"}), "b")
-            .select("a", "b", "x", "y").mapInPandas(verify, "a long, b long"))
+    followers = candidates.select("doc_id", F.explode("leaders").alias("leader"), F.col("shingles").alias("x"))
+    leaders = candidates.where("leads").select(F.col("doc_id").alias("leader"), F.col("shingles").alias("y"))
+    return followers.join(leaders.hint("merge"), "leader").select(
+        F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b"), "x", "y").mapInPandas(
+        verify, "a long, b long")
 
 
 def _links_of_blocks(least: float):
@@ -209,22 +218,23 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         "doc_id", F.posexplode("keys").alias("band", "key"))
     # Most keys belong to one document. Only the others, and their documents' shingles, go on.
     buckets = stored(found.join(found.groupBy("key").count().where("count > 1").select("key"), "key", "left_semi"), "buckets")
-    features = stored(features.select("doc_id", "signature", "shingles").join(
-        buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
-    order = [F.min(F.struct(F.xxhash64(F.lit(i), "doc_id").alias("h"), "doc_id")).alias(f"l{i}") for i in range(3)]
-    leaders = buckets.groupBy("key").agg(*order).select(
-        "key", F.explode(F.array_distinct(F.array(*[f"l{i}.doc_id" for i in range(3)]))).alias("leader"))
-    pairs = buckets.join(leaders, "key").where("doc_id <> leader").select(
-        F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct()
-    pairs = stored(pairs, "pairs")
-    links = stored(_similar(pairs, features, least), "links")
+    order = [F.min(F.struct(F.xxhash64(F.lit(i), "doc_id").alias("h"), "doc_id"))["doc_id"] for i in range(3)]
+    first = buckets.groupBy("key").agg(F.array_distinct(F.array(*order)).alias("first"))
+    leads = F.array_contains("first", F.col("doc_id"))
+    # Of two leaders, the one with the greater id follows the other.
+    led_by = F.filter("first", lambda x: (x < F.col("doc_id")) | ((x > F.col("doc_id")) & ~leads))
+    roles = buckets.join(first, "key").groupBy("doc_id").agg(
+        F.bool_or(leads).alias("leads"), F.array_distinct(F.flatten(F.collect_set(led_by))).alias("leaders"))
+    candidates = stored(features.select("doc_id", "signature", "shingles").join(roles.hint("merge"), "doc_id"), "candidates")
+    discard(features)
+    links = stored(_linked_to_leaders(candidates, least), "links")
     classes = components(links)
 
     named = (buckets.join(classes, F.col("doc_id") == F.col("node"), "left")
              .select("band", "key", "doc_id", F.coalesce("component", "doc_id").alias("class")))
     mixed = named.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     open_ = stored(named.join(mixed.select("key"), "key", "left_semi"), "open-buckets")
-    more = _missing_links(open_, features, least)
+    more = _missing_links(open_, candidates, least)
     classes = components(copies.unionByName(links).unionByName(more))
     return (docs.select("doc_id").join(classes, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))

@@ -19,6 +19,9 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+_WRITTEN: dict[int, str] = {}
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
 
@@ -27,7 +30,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     path = f"{checkpoint_root(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    _WRITTEN[id(back)] = path
+    return back
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the files of a DataFrame that ``stored`` returned, once nothing reads it any more."""
+    path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop(id(df)))
+    path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def whole_rows(docs: DataFrame, **own: Column) -> DataFrame:
