@@ -319,6 +319,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def passage_deduplication(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document of the corpus: how much was removed, and a digest of the rest."""
+    """Per document of the corpus: how much was removed, and the rest with its digest. Where
+    a cut leaves half a character, the text shows a replacement character; the digest is of the bytes."""
     return drop_repeated_passages(corpus_table(spark, folder, "documents").select("doc_id", "text")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
