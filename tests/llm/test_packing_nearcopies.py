@@ -15,14 +15,13 @@ from tillbook.llm.graph import components
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 # Odd texts made up for the test.
-ODD_TEXTS = [None, "", " ", "  a  b\n\n c\t\td ", "don't we'll 12 34a", "é\xa0 x　  y\x85 \x1c z", "<|endoftext|> x",
+ODD_TEXTS = [None, "", " ", "  a  b\n\n c\t\td ", "don't we'll 12 34a", "é\xa0 x　  y\x85 \x1c z", "<|endoftext|> x", "a <|endoftext|><|endoftext|>\n<|endoftext",
              "\U0001f600‍ x", "word " * 5000, "ab" * 5000, "\n" * 3000, "a\r\n b", "  \xa0\xa0 x\xa0", "x" * 1023]
 
 
 def tokenize(texts):
     tokenizers = pytest.importorskip("tokenizers")
     model = tokenizers.Tokenizer.from_file(TOKENIZER)
-    model.encode_special_tokens = True
     return [x.ids for x in model.encode_batch(texts, add_special_tokens=False)]
 
 

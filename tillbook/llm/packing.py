@@ -34,17 +34,17 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 _CHUNKS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+$")
 
 
-def _vocabulary(path: str) -> dict[bytes, int]:
-    """Byte strings and ids of a byte-level vocabulary file. There, bytes that do not print are
-    written as the characters from 256 on, in order."""
+def _vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Byte strings and ids of a byte-level vocabulary file, and those of its added tokens, which stand for
+    themselves in a text. In the file, bytes that do not print are written as the characters from 256 on, in order."""
     with open(path, encoding="utf-8") as f:
         model = json.load(f)
     shown = [b for b in range(256) if chr(b).isprintable() and b != 32]
     letter = {chr(b): b for b in shown}
     letter |= {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
-    special = {t["content"] for t in model.get("added_tokens", [])}
+    added = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
     return {bytes(letter[c] for c in token): number
-            for token, number in model["model"]["vocab"].items() if token not in special}
+            for token, number in model["model"]["vocab"].items() if token not in added}, added
 
 
 class Tokens(dict):
@@ -54,8 +54,8 @@ class Tokens(dict):
         import tiktoken
 
         super().__init__()
-        ranks = _vocabulary(path)
-        if max(ranks.values()) >= 2**16:
+        ranks, self.added = _vocabulary(path)
+        if max([*ranks.values(), *self.added.values()]) >= 2**16:
             raise ValueError(f"{path}: ids do not fit into 16 bits")
         self.model = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
@@ -66,6 +66,9 @@ class Tokens(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        for token, number in self.added.items():
+            if token in text:
+                return np.array(number, "<u2").tobytes().join(map(self.encode, text.split(token)))
         return b"".join(map(self.__getitem__, _CHUNKS.findall(text)))
 
 
