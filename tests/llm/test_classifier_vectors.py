@@ -46,6 +46,12 @@ def _expected(rows, cosine):
     return {i: (links[i], find(i), find(i) == i) for i in root}
 
 
+def test_a_repeated_row_gives_one_row_each(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0), (3, [0.0, 1.0], 0), (3, None, 0)]
+    got = vectors.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert sorted(map(tuple, got)) == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True), (3, 0, 3, True)]
+
+
 @pytest.mark.parametrize("cell", [8, 2048])
 def test_links_equal_all_pairs(spark, sf0001, cell):
     rng = np.random.default_rng(6)

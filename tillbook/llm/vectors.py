@@ -134,13 +134,16 @@ def linked_vectors(rows: DataFrame, cosine: float = COSINE, cell: int = CELL) ->
 
     Vectors are linked if their labels and lengths are equal and their cosine
     is at least ``cosine``. Null or empty vectors, zero vectors, and those with
-    null or non-finite parts or a null label or id link with nothing.
+    null or non-finite parts or a null label or id link with nothing. Rows that
+    share an id are vectors of their own, and give one row each.
     """
     sound = ("vec_id is not null and label is not null and embedding is not null and size(embedding) > 0 and "
              "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) "
              "and exists(embedding, x -> x <> 0)")
-    valid = rows.where(sound).select(
-        "vec_id", F.concat_ws(":", "label", F.size("embedding")).alias("space"), F.col("embedding").alias("vector"))
+    known = F.expr(sound)
+    marked = rows.select("vec_id", F.when(known, F.concat_ws(":", "label", F.size("embedding"))).alias("space"),
+                         F.when(known, F.col("embedding")).alias("vector"))
+    valid = marked.where("space is not null")
     equal = stored(valid.groupBy("space", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")), "vectors")
     sizes = equal.groupBy("space").agg(F.count("*").alias("size"))
     total = sizes.agg(F.sum("size")).first()[0] or 0
@@ -155,8 +158,8 @@ def linked_vectors(rows: DataFrame, cosine: float = COSINE, cell: int = CELL) ->
     limit = float(np.sqrt(2 - 2 * cosine)) + SLACK
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for space, part in batch.groupby("space"):
+        for some in (batch.iloc[at:at + 500] for batch in batches for at in range(0, len(batch), 500)):
+            for space, part in some.groupby("space"):
                 around = shared.value.get(space)
                 away = np.zeros((len(part), 1)) if around is None else _distances(_unit(list(part["vector"])), around)
                 own = away.argmin(1)
@@ -178,8 +181,7 @@ def linked_vectors(rows: DataFrame, cosine: float = COSINE, cell: int = CELL) ->
     of = (equal.join(counts, "id", "left").join(classes, F.col("id") == F.col("node"), "left")
           .select("space", "vector", (F.coalesce("others", F.lit(0)) + F.col("n") - 1).alias("n_links"),
                   F.coalesce("component", "id").alias("component_id")))
-    known = valid.join(of, ["space", "vector"]).select(F.col("vec_id").alias("known"), "n_links", "component_id")
-    return (rows.select("vec_id").join(known, F.col("vec_id") == F.col("known"), "left")
+    return (marked.join(of, ["space", "vector"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
