@@ -16,7 +16,9 @@ whether extracts are applied one by one or together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.changes import (
@@ -122,6 +124,24 @@ def inventory_latest(pulls: DataFrame) -> DataFrame:
     return latest.select(*INVENTORY_COLUMNS)
 
 
+def inventory_at_month_ends(pulls: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The latest state per inventory_id at each month end from ``first`` to ``last`` (both
+    month ends), as ``month_end`` and the inventory columns.
+
+    Only the last state of each position and month is kept, and carried forward to the
+    month before the position's next one.
+    """
+    month = F.greatest(F.last_day("last_stock_update"), F.lit(first))
+    rows = pulls.where(F.col("inventory_id").isNotNull()).select(*INVENTORY_COLUMNS, "extract_id", month.alias("_month"))
+    kept = latest_per_key(rows.where(F.col("_month") <= F.lit(last)), ["inventory_id", "_month"],
+                          [F.col(c) for c in INVENTORY_ORDER])
+    # One row per month and position.
+    following = F.lead("_month").over(Window.partitionBy("inventory_id").orderBy("_month"))
+    until = F.coalesce(F.add_months(F.trunc(following, "month"), -1), F.trunc(F.lit(last), "month"))
+    starts = F.sequence(F.trunc("_month", "month"), F.col("_until"), F.expr("interval 1 month"))
+    return kept.withColumn("_until", until).withColumn("_month", F.explode(starts)).select(F.last_day("_month").alias("month_end"), *INVENTORY_COLUMNS)
+
+
 def upsert_inventory(current: DataFrame | None, pull: DataFrame) -> DataFrame:
     """Apply one stock pull to a current table carrying ``extract_id``."""
     batch = pull.filter(F.col("inventory_id").isNotNull()).select(*INVENTORY_COLUMNS, "extract_id")

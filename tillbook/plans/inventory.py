@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators import bronze, quality, silver
 from tillbook.operators.metrics import lookup_join
 from tillbook.plans.warehouse import Warehouse
 
@@ -90,3 +93,18 @@ def inventory_status_summary(spark: SparkSession, base: str) -> DataFrame:
 def sell_through_by_product(spark: SparkSession, base: str) -> DataFrame:
     w = Warehouse.of(spark, base)
     return sell_through(w.silver_transactions, w.fact_inventory)
+
+
+MONTH_ENDS = dt.date(2025, 1, 31), dt.date(2026, 12, 31)
+
+
+def inventory_month_end(spark: SparkSession, base: str) -> DataFrame:
+    """The state of every stock position at each month end, kept as a table of the warehouse.
+    A position appears from its first month on; states without a usable product are left out."""
+    def build(w: Warehouse) -> DataFrame:
+        states = bronze.inventory_at_month_ends(w.raw("stock_changes"), *MONTH_ENDS)
+        rows = silver.inventory_projection(states, keep=("month_end",))
+        return quality.enforce(rows, quality.inventory_rules()).select(
+            "month_end", "inventory_id", "product_id", "store_id", "stock_quantity", "reorder_level", "inventory_status",
+            "warehouse_location", "last_stock_update")
+    return Warehouse.of(spark, base).kept("inventory_month_end", build)

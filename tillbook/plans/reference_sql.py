@@ -649,3 +649,15 @@ SELECT * REPLACE (""" + ", ".join(
     f"CASE WHEN Id NOT IN (SELECT account FROM gone) THEN {c} END AS {c}"
     for c in ("Name", "BillingStreet", "BillingCity", "BillingPostalCode", "ShippingStreet", "ShippingCity",
               "ShippingPostalCode", "Phone", "Website", "Description")) + ") FROM bronze_account"
+
+INVENTORY_MONTH_END_SQL = """
+WITH months AS (SELECT CAST(unnest(generate_series(DATE '2025-02-01', DATE '2027-01-01', INTERVAL 1 MONTH)) AS DATE) AS following),
+ states AS (
+  SELECT following - 1 AS month_end, s.*, row_number() OVER (PARTITION BY following, inventory_id ORDER BY
+    last_stock_update DESC, extract_id DESC, product_id DESC NULLS LAST, store_id DESC NULLS LAST,
+    stock_quantity DESC NULLS LAST, reorder_level DESC NULLS LAST, warehouse_location DESC) AS n
+  FROM stock_changes s JOIN months ON last_stock_update < following WHERE inventory_id IS NOT NULL)
+SELECT CAST(month_end AS DATE) AS month_end, inventory_id, product_id, store_id, stock_quantity, reorder_level,
+       CASE WHEN stock_quantity < reorder_level THEN 'LOW_STOCK' ELSE 'HEALTHY' END AS inventory_status,
+       warehouse_location, last_stock_update
+FROM states WHERE n = 1 AND trim(product_id, ' ') <> ''"""
