@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before kept, and the
 folder of the corpus tables. What a stage returns is written as Parquet and
-read again for the next one, so a failed run can go on from the last stage.
+read again for the next one, so a lost executor repeats no earlier stage.
 """
 
 from __future__ import annotations
