@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 import tempfile
 from decimal import Decimal
 
@@ -38,3 +40,50 @@ def test_deal_arriving_after_its_sale_leaves_that_line_unmatched(spark):
     got = sorted((r["transaction_id"], r["customer_id"], r["transaction_date"])
                  for r in spark.read.parquet(f"{root}/fact").collect())
     assert got == [("T1", None, dt.date(2025, 1, 5)), ("T2", "A1", dt.date(2025, 1, 6))]
+
+
+def _product(number: int, day: dt.datetime):
+    return (f"P{number}", "Lamp", "Home", None, None, Decimal("5"), "Acme", day.date(), True, day)
+
+
+PRODUCT_SCHEMA = ("product_id string, product_name string, category string, subcategory string, brand string, "
+                  "unit_price decimal(18,4), supplier_name string, launch_date date, is_active boolean, updated_at timestamp")
+
+
+def test_product_versions_are_compared_with_their_own_month_only(spark):
+    root = tempfile.mkdtemp(prefix="tillbook-stream-")
+
+    def arrive(*rows):
+        spark.createDataFrame(rows, PRODUCT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        refresh.refresh_clean_products(spark, f"{root}/landing", spark.read.parquet(f"{root}/landing").schema, f"{root}/out",
+                                       f"{root}/_checkpoint")
+
+    january, february = dt.datetime(2026, 1, 5), dt.datetime(2026, 2, 5)
+    arrive(_product(1, january), _product(1, january), _product(2, february))
+    broken = glob.glob(f"{root}/out/*/month=2026-01/*.parquet")
+    whole = {path: open(path, "rb").read() for path in broken}
+    for path in broken:  # any read of January fails from here on
+        os.remove(path.replace("part-", ".part-") + ".crc")
+        with open(path, "wb") as out:
+            out.write(b"unreadable")
+    arrive(_product(2, february), _product(3, february))
+    for path, content in whole.items():
+        with open(path, "wb") as out:
+            out.write(content)
+    got = sorted((r.product_id, r.updated_at) for r in refresh.clean_products_table(spark, f"{root}/out").collect())
+    assert broken and got == [("P1", january), ("P2", february), ("P3", february)]
+
+
+def test_late_lines_count_once_in_their_hour(spark):
+    root = tempfile.mkdtemp(prefix="tillbook-stream-")
+    at = "05-Jan-2025 01.10.00 PM"
+    # Made-up till lines: two of one sale arrive in different runs, and one without a sale id.
+    lines = [("T1", None, "P1", "S1", "1", "10", "0", at, "UPI", "Store"), ("T1", None, "P2", "S1", "2", "10", "0", at, "UPI", "Store"),
+             ("T2", None, "P1", "S1", "x", "10", "0", at, "UPI", "Store"), (None, None, "P1", "S1", "1", "10", "0", at, "UPI", "Store")]
+    for some in (lines[:1], lines[1:], None):
+        if some:
+            spark.createDataFrame(some, LINE_SCHEMA).write.mode("append").parquet(f"{root}/landing")
+        refresh.refresh_sales_by_hour(spark, f"{root}/landing", spark.read.parquet(f"{root}/landing").schema, f"{root}/out",
+                                      f"{root}/_checkpoint")
+    got = [tuple(r) for r in refresh.sales_by_hour_table(spark, f"{root}/out").collect()]
+    assert got == [("S1", dt.datetime(2025, 1, 5, 13), 30, 3, 2)]

@@ -83,9 +83,9 @@ def _names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(n for n in (s.getPath().getName() for s in fs.listStatus(jpath)) if n.isdigit())
 
 
-def _write_rows(df: DataFrame, root: str, partition_by: Sequence[str]) -> str:
+def _write_rows(df: DataFrame, root: str) -> str:
     path = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     _WRITTEN.add(path)
     return path
 
@@ -112,21 +112,21 @@ def stored_state(spark: SparkSession, root: str) -> dict:
     return _version(spark, root)["state"]
 
 
-def publish(df: DataFrame, root: str, partition_by: Sequence[str] = (), state: dict | None = None) -> str:
+def publish(df: DataFrame, root: str, state: dict | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root`` and make it current.
 
     Returns the data directory. Earlier versions stay on disk until
     ``delete_superseded`` is called.
     """
-    path = _write_rows(df, root, partition_by)
+    path = _write_rows(df, root)
     _list_version(df.sparkSession, root, [path], state)
     return path
 
 
-def append(df: DataFrame, root: str, partition_by: Sequence[str] = (), state: dict | None = None) -> str:
+def append(df: DataFrame, root: str, state: dict | None = None) -> str:
     """Add rows to the table at ``root``; columns that are new to it read NULL on earlier rows."""
     before = directories(df.sparkSession, root)
-    path = _write_rows(df, root, partition_by)
+    path = _write_rows(df, root)
     _list_version(df.sparkSession, root, [*before, path], state)
     return path
 
@@ -163,9 +163,11 @@ def delete_superseded(spark: SparkSession, root: str) -> list[str]:
 
 BATCH_MARKERS = "_batches"
 EMPTY_BATCH = "-"
+#: Batch directories are partitions by this name, so that their rows can be partitioned further.
+BATCH_PARTITION = "_written_in"
 
 
-def commit_batch(df: DataFrame, root: str, batch_id: int) -> bool:
+def commit_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
     """Append one micro-batch's rows to the table at ``root`` exactly once.
 
     The rows go to a fresh directory and a marker naming it is written last. A
@@ -180,8 +182,8 @@ def commit_batch(df: DataFrame, root: str, batch_id: int) -> bool:
     if df.isEmpty():
         _write_text(spark, marker, EMPTY_BATCH)
         return True
-    target = f"{root.rstrip('/')}/b-{batch_id:020d}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(target)
+    target = f"{root.rstrip('/')}/{BATCH_PARTITION}={batch_id:020d}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
     _write_text(spark, marker, target)
     return True
 
@@ -194,10 +196,12 @@ def committed_batches(spark: SparkSession, root: str) -> list[str]:
 
 
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """All committed batches of a table as one DataFrame (schemas merged by name)."""
+    """All committed batches of a table as one DataFrame. With ``schema``, no file is
+    opened before its rows are read; otherwise the schemas are merged by name."""
     paths = committed_batches(spark, root)
     if not paths:
         if schema is None:
             raise FileNotFoundError(f"no committed batch under {root}")
         return spark.createDataFrame([], schema)
-    return spark.read.option("mergeSchema", "true").parquet(*paths)
+    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", "true")
+    return reader.option("basePath", root).parquet(*paths).drop(BATCH_PARTITION)

@@ -12,11 +12,11 @@ neither skips nor repeats input.
   inventory; the new state and its silver table are published as new versions.
 * ``refresh_clean_products``: catalog pulls are cleaned and only versions not
   already in the output are appended, so repeats across batches appear once.
-  The output table itself is the de-duplication state: nothing grows in the
-  stream's state store.
-* ``refresh_sales_by_hour``: a streaming aggregation per (store, hour, sale)
-  with no watermark, so a line arriving weeks late still updates its hour; the
-  updated sale rows are logged per batch and rolled up to hours on read.
+  The output is partitioned by the month of the version, and a batch is compared
+  with its own months alone: no state grows with the stream.
+* ``refresh_sales_by_hour``: each batch adds its sums per store, hour and sale, and
+  reading the table adds them up. So a line arriving weeks late still counts in
+  its hour, and the stream keeps no state at all.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import long_product
 from tillbook.operators import bronze, gold, quality, silver
-from tillbook.operators.changes import latest_per_key
 from tillbook.sources.tables import (
     commit_batch, is_published, publish, read_batches, read_published,
 )
@@ -85,47 +84,41 @@ def refresh_clean_products(spark: SparkSession, source: str, schema, target: str
     """Append cleaned product versions not already in the output table."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = clean_catalog_rows(batch).dropDuplicates()
-        seen = read_batches(spark, target, rows.schema)
+        rows = clean_catalog_rows(batch).dropDuplicates().withColumn("month", F.date_format("updated_at", "yyyy-MM"))
+        months = [r["month"] for r in rows.select("month").distinct().collect()]  # a few dozen at most
+        seen = read_batches(spark, target, rows.schema).where(F.col("month").isin(months))
         cond = None
         for c in rows.columns:
             eq = rows[c].eqNullSafe(seen[c])
             cond = eq if cond is None else cond & eq
-        commit_batch(rows.join(seen, cond, "left_anti"), target, batch_id)
+        commit_batch(rows.join(seen, cond, "left_anti"), target, batch_id, ["month"])
 
     stream = _source(spark, source, schema, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
 
 
 def clean_products_table(spark: SparkSession, target: str) -> DataFrame:
-    return read_batches(spark, target)
-
-
-SALE_KEY = ["store_id", "hour_start", "transaction_id"]
+    return read_batches(spark, target).drop("month")
 
 
 def refresh_sales_by_hour(spark: SparkSession, source: str, schema, target: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> None:
-    """Keep per-sale hourly aggregates current as lines arrive, late ones included."""
-    lines = silver.transactions_projection(_source(spark, source, schema, max_files_per_trigger))
-    lines = lines.filter(F.col("transaction_id").isNotNull() & F.col("transaction_timestamp").isNotNull())
-    per_sale = lines.groupBy(
-        "store_id", F.date_trunc("hour", "transaction_timestamp").alias("hour_start"), "transaction_id"
-    ).agg(F.sum(long_product(F.col("selling_price"), F.col("quantity"))).alias("revenue"),
-          F.count(F.lit(1)).alias("lines"))
+    """Add the sums of the lines that arrived since the last run, late ones included."""
 
-    def log(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch.withColumn("_batch", F.lit(batch_id).cast("long")), target, batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        lines = silver.transactions_projection(batch).where("transaction_id is not null and transaction_timestamp is not null")
+        commit_batch(lines.groupBy(
+            "store_id", F.date_trunc("hour", "transaction_timestamp").alias("hour_start"), "transaction_id"
+        ).agg(F.sum(long_product(F.col("selling_price"), F.col("quantity"))).alias("revenue"),
+              F.count(F.lit(1)).alias("lines")), target, batch_id)
 
-    _run(per_sale.writeStream.outputMode("update").foreachBatch(log), checkpoint)
+    stream = _source(spark, source, schema, max_files_per_trigger)
+    _run(stream.writeStream.foreachBatch(add), checkpoint)
 
 
 def sales_by_hour_table(spark: SparkSession, target: str) -> DataFrame:
-    """Hourly sales per store from the logged per-sale aggregates: the newest
-    logged value of each sale, rolled up to its store and hour."""
-    rows = read_batches(spark, target)
-    latest = latest_per_key(rows, SALE_KEY, [F.col("_batch")])
-    return latest.groupBy("store_id", "hour_start").agg(
+    """Hourly sales per store: the sums of all batches added up."""
+    return read_batches(spark, target).groupBy("store_id", "hour_start").agg(
         F.sum("revenue").cast("long").alias("revenue"),
         F.sum("lines").cast("long").alias("lines"),
-        F.count(F.lit(1)).cast("long").alias("transactions"))
+        F.count_distinct("transaction_id").cast("long").alias("transactions"))
