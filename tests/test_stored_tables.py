@@ -139,3 +139,11 @@ def test_only_superseded_directories_of_this_run_are_deleted(spark, monkeypatch)
     assert delete_superseded(spark, root) == [old] and os.path.isdir(old) and not os.path.exists(gone)
     now = read_published(spark, root)
     assert now.count() == 7 and now.where("more = 'x'").count() == 2 and stored_state(spark, root) == {"cursor": 5}
+
+
+def test_models_can_be_used_after_rules_were_counted(spark, sf0001):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import Vectors
+    refresh.run_daily_refresh(spark, sf0001, tempfile.mkdtemp(prefix="tillbook-warehouse-"))
+    rows = spark.createDataFrame([(Vectors.dense(float(i)), float(i > 3)) for i in range(8)], ["features", "label"])
+    assert LogisticRegression().fit(rows).transform(rows).count() == len(LogisticRegression().fit(rows).transform(rows).collect())

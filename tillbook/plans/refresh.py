@@ -34,6 +34,9 @@ TABLES = (
     "gold.dim_calendar", "gold.fact_inventory", "gold.fact_sales",
 )
 
+#: The bronze tables that silver ones of another name are made from.
+BRONZE_OF = {"product_category": "product_catalog"}
+
 
 def ingest_transaction_files(spark: SparkSession, base: str) -> DataFrame:
     """Bronze rows of the landed CSV files that the bronze transactions do not hold from elsewhere.
@@ -115,7 +118,7 @@ def run_daily_refresh(spark: SparkSession, base: str, root: str, load_time=None)
     def append_sales(path: str) -> None:
         refresh_bronze_transactions(w.raw("pos_transactions"), w.raw("landing_lines"), path, load_time)
 
-    tx, opp, acc, prod, inv = write_layer({
+    write_layer({
         "bronze.transactions": append_sales,
         "bronze.opportunity": lambda _: bronze.sync_opportunities(w.raw("opportunity_extracts")),
         "bronze.account": lambda _: privacy.account_history(w.raw("account_extracts"), root),
@@ -124,14 +127,16 @@ def run_daily_refresh(spark: SparkSession, base: str, root: str, load_time=None)
     })
 
     def checked(table: str, rules: list[quality.Rule], clean) -> tuple:
-        return f"silver.{table}", lambda path: publish_checked(spark, clean, path, table, rules)
+        def write(path: str) -> None:
+            publish_checked(spark, lambda s: read_published(s, f"{root}/bronze.{BRONZE_OF.get(table, table)}"), clean, path, table, rules)
+        return f"silver.{table}", write
 
     silver_tables = dict([
-        checked("transactions", quality.transactions_rules(), lambda c: silver.clean_transactions(tx, counts=c)),
-        checked("opportunity", quality.opportunity_rules(), lambda c: silver.clean_opportunities(opp, c)),
-        checked("account", quality.account_rules(), lambda c: silver.clean_accounts(acc, load_time, c)),
-        checked("product_category", quality.product_category_rules(), lambda c: silver.clean_products(prod, load_time, c)),
-        checked("inventory", quality.inventory_rules(), lambda c: silver.clean_inventory(inv, load_time, c))])
+        checked("transactions", quality.transactions_rules(), lambda rows, c: silver.clean_transactions(rows, counts=c)),
+        checked("opportunity", quality.opportunity_rules(), silver.clean_opportunities),
+        checked("account", quality.account_rules(), lambda rows, c: silver.clean_accounts(rows, load_time, c)),
+        checked("product_category", quality.product_category_rules(), lambda rows, c: silver.clean_products(rows, load_time, c)),
+        checked("inventory", quality.inventory_rules(), lambda rows, c: silver.clean_inventory(rows, load_time, c))])
     s_tx, s_opp, s_acc, s_prod, s_inv = write_layer(silver_tables)
     write_layer({
         "gold.dim_customer": lambda _: gold.dim_customer(s_acc),

@@ -41,12 +41,25 @@ def _code_version() -> str:
     return hashlib.sha1(b"".join(code)).hexdigest()
 
 
-def publish_checked(spark: SparkSession, clean: Callable[[Observation], DataFrame], path: str, table: str,
-                    rules: list[quality.Rule]) -> None:
-    """Write a silver table and, counted in the same pass, how many rows passed each of
-    its rules, as ``<path>.rules``."""
+def counting_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` for writes that count on the way.
+
+    A session that has held an ``Observation`` can no longer be sent to tasks, and some
+    Spark ML models carry their session along. So none is ever made in the caller's own.
+    """
+    other = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            other.conf.set(key, value)
+    return other
+
+
+def publish_checked(spark: SparkSession, bronze_table: Callable[[SparkSession], DataFrame],
+                    clean: Callable[[DataFrame, Observation], DataFrame], path: str, table: str, rules: list[quality.Rule]) -> None:
+    """Clean a stored bronze table into a silver one and write, counted in the same pass, how
+    many rows passed each of its rules, as ``<path>.rules``."""
     counts = Observation()
-    publish(clean(counts), path)
+    publish(clean(bronze_table(counting_session(spark)), counts), path)
     publish(quality.counted_rules(spark, counts, rules, table), f"{path}.rules")
 
 
@@ -79,13 +92,21 @@ class Warehouse:
                 publish(build(), path)
         return read_published(self.spark, path)
 
-    def _keep_checked(self, name: str, rules: list[quality.Rule], clean: Callable[..., DataFrame]) -> DataFrame:
+    def _keep_checked(self, name: str, bronze_name: str, rules: list[quality.Rule],
+                      clean: Callable[[DataFrame, Observation | None], DataFrame]) -> DataFrame:
+        bronze_table = getattr(self, bronze_name)
         if self.root is None:
-            return clean(counts=None)
+            return clean(bronze_table, None)
+
+        def again(spark: SparkSession) -> DataFrame:
+            if bronze_name == "bronze_transactions":
+                return read_table(spark, self.base, "pos_transactions")
+            return read_published(spark, f"{self.root}/{bronze_name}")
+
         path = f"{self.root}/silver_{name}"
         with self._lock:
             if not is_published(self.spark, f"{path}.rules"):
-                publish_checked(self.spark, lambda counts: clean(counts=counts), path, name, rules)
+                publish_checked(self.spark, again, clean, path, name, rules)
         return read_published(self.spark, path)
 
     def _pulled(self, source: pulls.Source) -> DataFrame:
@@ -127,8 +148,8 @@ class Warehouse:
     def silver_lines(self) -> DataFrame:
         """Silver sales lines that still carry their load time, for jobs that
         compare the sale time with the time the line was loaded."""
-        return self._keep_checked("transactions", quality.transactions_rules(), lambda counts: silver.clean_transactions(
-            self.bronze_transactions, ("ingestion_timestamp",), counts))
+        return self._keep_checked("transactions", "bronze_transactions", quality.transactions_rules(),
+                                  lambda rows, counts: silver.clean_transactions(rows, ("ingestion_timestamp",), counts))
 
     @cached_property
     def silver_transactions(self) -> DataFrame:
@@ -136,23 +157,22 @@ class Warehouse:
 
     @cached_property
     def silver_opportunity(self) -> DataFrame:
-        return self._keep_checked("opportunity", quality.opportunity_rules(), lambda counts: silver.clean_opportunities(
-            self.bronze_opportunity, counts))
+        return self._keep_checked("opportunity", "bronze_opportunity", quality.opportunity_rules(), silver.clean_opportunities)
 
     @cached_property
     def silver_account(self) -> DataFrame:
-        return self._keep_checked("account", quality.account_rules(), lambda counts: silver.clean_accounts(
-            self.bronze_account, self.load_time, counts))
+        return self._keep_checked("account", "bronze_account", quality.account_rules(),
+                                  lambda rows, counts: silver.clean_accounts(rows, self.load_time, counts))
 
     @cached_property
     def silver_product_category(self) -> DataFrame:
-        return self._keep_checked("product_category", quality.product_category_rules(), lambda counts: silver.clean_products(
-            self.bronze_product_catalog, self.load_time, counts))
+        return self._keep_checked("product_category", "bronze_product_catalog", quality.product_category_rules(),
+                                  lambda rows, counts: silver.clean_products(rows, self.load_time, counts))
 
     @cached_property
     def silver_inventory(self) -> DataFrame:
-        return self._keep_checked("inventory", quality.inventory_rules(), lambda counts: silver.clean_inventory(
-            self.bronze_inventory, self.load_time, counts))
+        return self._keep_checked("inventory", "bronze_inventory", quality.inventory_rules(),
+                                  lambda rows, counts: silver.clean_inventory(rows, self.load_time, counts))
 
     # ---- gold
     @cached_property
