@@ -60,13 +60,17 @@ def fact_sales(transactions: DataFrame, opportunities: DataFrame) -> DataFrame:
     return enrich_with_deals(transactions, _deal_side(opportunities))
 
 
-def latest_live_deals(opportunities: DataFrame) -> DataFrame:
-    """One deal per normalised name: the latest live (not deleted) one, ties to
-    the greater id. Reduced map-side per name before the shuffle."""
+def one_live_deal_per_name(opportunities: DataFrame) -> DataFrame:
+    """The latest live (not deleted) deal of each normalised name, ties to the greater id,
+    with that name as ``deal_name_key``. Reduced map-side per name before the shuffle."""
     live = opportunities.filter(F.col("is_deleted") == F.lit(False))
-    keyed = live.withColumn("_norm", normalise_name(F.col("name"))).filter(F.col("_norm").isNotNull())
-    one = latest_per_key(keyed, ["_norm"], [F.col("last_modified_date"), F.col("id")])
-    return _deal_side(one.drop("_norm"))
+    keyed = live.withColumn("deal_name_key", normalise_name(F.col("name"))).filter(F.col("deal_name_key").isNotNull())
+    return latest_per_key(keyed, ["deal_name_key"], [F.col("last_modified_date"), F.col("id")])
+
+
+def latest_live_deals(opportunities: DataFrame) -> DataFrame:
+    """The deal side of a sales fact that matches each line to at most one deal."""
+    return _deal_side(one_live_deal_per_name(opportunities))
 
 
 def fact_sales_latest_live_deal(transactions: DataFrame, opportunities: DataFrame) -> DataFrame:

@@ -661,3 +661,96 @@ SELECT CAST(month_end AS DATE) AS month_end, inventory_id, product_id, store_id,
        CASE WHEN stock_quantity < reorder_level THEN 'LOW_STOCK' ELSE 'HEALTHY' END AS inventory_status,
        warehouse_location, last_stock_update
 FROM states WHERE n = 1 AND trim(product_id, ' ') <> ''"""
+
+STORE_SALES_PER_DAY_OPEN_SQL = WITH_STAR + """
+, sold AS (
+  SELECT s.store_id, s.opened_on, CAST(f.selling_price AS BIGINT) * f.quantity AS amount,
+         COALESCE(f.transaction_date < s.opened_on, false) AS early
+  FROM stores s LEFT JOIN fact_sales f
+    ON f.store_id = s.store_id AND f.transaction_date BETWEEN DATE '2025-01-01' AND DATE '2026-12-31'),
+totals AS (
+  SELECT store_id, opened_on,
+         CAST(CASE WHEN opened_on <= DATE '2025-01-01' THEN 730 WHEN opened_on > DATE '2026-12-31' THEN 0
+                   ELSE DATE '2027-01-01' - opened_on END AS INTEGER) AS days_open,
+         CAST(COALESCE(sum(amount) FILTER (WHERE NOT early), 0) AS BIGINT) AS revenue,
+         CAST(COALESCE(sum(amount) FILTER (WHERE early), 0) AS BIGINT) AS revenue_before_opening
+  FROM sold GROUP BY store_id, opened_on)
+SELECT *, CAST(revenue AS DOUBLE) / NULLIF(days_open, 0) AS revenue_per_day FROM totals"""
+
+LIKE_FOR_LIKE_SALES_SQL = WITH_STAR + """
+, months AS (SELECT CAST(m AS DATE) AS sale_month, CAST(m - INTERVAL 1 YEAR AS DATE) AS year_before
+             FROM range(DATE '2026-01-01', DATE '2027-01-01', INTERVAL 1 MONTH) AS r(m)),
+sold AS (SELECT store_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+                sum(CAST(selling_price AS BIGINT) * quantity) AS amount FROM fact_sales GROUP BY ALL),
+totals AS (
+  SELECT s.region, m.sale_month, CAST(count(*) AS BIGINT) AS stores,
+         CAST(COALESCE(sum(a.amount), 0) AS BIGINT) AS revenue,
+         CAST(COALESCE(sum(b.amount), 0) AS BIGINT) AS revenue_year_before
+  FROM stores s JOIN months m ON s.opened_on <= m.year_before
+  LEFT JOIN sold a ON a.store_id = s.store_id AND a.month = m.sale_month
+  LEFT JOIN sold b ON b.store_id = s.store_id AND b.month = m.year_before
+  GROUP BY ALL)
+SELECT *, CAST(revenue AS DOUBLE) / NULLIF(revenue_year_before, 0) - 1 AS growth FROM totals"""
+
+DEAL_SALES_RECONCILIATION_SQL = WITH_STAR + f"""
+, live AS (SELECT id, {_up("trim(name, ' ')")} AS k FROM silver_opp WHERE is_deleted = false AND name IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY {_up("trim(name, ' ')")} ORDER BY last_modified_date DESC, id DESC) = 1),
+booked AS (
+  SELECT l.id, count(DISTINCT transaction_id) AS n, sum(CAST(selling_price AS BIGINT) * quantity) AS r,
+         min(CAST(transaction_timestamp AT TIME ZONE 'UTC' AS DATE)) AS first_sale,
+         max(CAST(transaction_timestamp AT TIME ZONE 'UTC' AS DATE)) AS last_sale
+  FROM silver_tx t JOIN live l ON {_up("trim(t.opportunity_name, ' ')")} = l.k GROUP BY l.id)
+SELECT o.id AS deal_id, o.name, o.amount, CAST(COALESCE(n, 0) AS BIGINT) AS transaction_count,
+       CAST(COALESCE(r, 0) AS BIGINT) AS booked_revenue, first_sale, last_sale,
+       CAST(COALESCE(r, 0) - o.amount AS DECIMAL(28,2)) AS difference
+FROM silver_opp o LEFT JOIN booked b ON o.id = b.id WHERE o.is_won AND NOT o.is_deleted"""
+
+DEAL_STAGE_DURATIONS_SQL = """
+WITH versions AS (
+  SELECT Id, LastModifiedDate AS t, StageName AS stage, bool_or(IsDeleted) OVER (PARTITION BY Id, LastModifiedDate) AS gone
+  FROM opportunity_extracts WHERE Id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY Id, LastModifiedDate ORDER BY extract_id DESC, StageName DESC) = 1),
+lasting AS (SELECT * FROM versions QUALIFY NOT last_value(gone) OVER (
+              PARTITION BY Id ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
+starts AS (SELECT * FROM lasting QUALIFY lag(stage) OVER (PARTITION BY Id ORDER BY t) IS DISTINCT FROM stage),
+stays AS (SELECT stage AS stage_name, lead(stage) OVER w AS next_stage, epoch_us(lead(t) OVER w) - epoch_us(t) AS us
+          FROM starts WINDOW w AS (PARTITION BY Id ORDER BY t))
+SELECT stage_name, next_stage, CAST(count(*) AS BIGINT) AS stays, avg(us) / 86400000000 AS mean_days,
+       median(us) / 86400000000 AS median_days
+FROM stays GROUP BY ALL"""
+
+_TYPICAL = """
+, typical AS (SELECT product_id, median(gross_amount) AS typical_amount FROM silver_tx WHERE gross_amount > 0 GROUP BY ALL)"""
+
+SUSPECT_SALE_LINES_SQL = WITH_STAR + _TYPICAL + """
+SELECT t.transaction_id, t.product_id, t.store_id, t.transaction_timestamp, t.quantity, t.selling_price,
+       t.gross_amount, typical_amount
+FROM silver_tx t JOIN typical y ON t.product_id IS NOT DISTINCT FROM y.product_id
+WHERE t.gross_amount > 100 * typical_amount"""
+
+# Every fact row on its own: landed lines are numbered, then joined to each deal of their name.
+REVENUE_BRIDGE_BY_MONTH_SQL = WITH_STAR + _TYPICAL + f"""
+, numbered AS (
+  SELECT *, row_number() OVER () AS line,
+         row_number() OVER (PARTITION BY transaction_id, opportunity_name, product_id, store_id, quantity, selling_price,
+                            discount_amount, transaction_timestamp, payment_mode, sales_channel) AS copy
+  FROM pos_transactions WHERE transaction_id IS NOT NULL),
+typed AS (
+  SELECT line, copy, product_id, opportunity_name,
+         CAST({_int_of('quantity')} AS BIGINT) * {_int_of('selling_price')} AS amount,
+         CAST(date_trunc('month', {_sale_time('transaction_timestamp')} AT TIME ZONE 'UTC') AS DATE) AS sale_month
+  FROM numbered),
+matched AS (
+  SELECT t.*, row_number() OVER (PARTITION BY line) AS match
+  FROM typed t LEFT JOIN silver_opp o ON {_up("trim(t.opportunity_name, ' ')")} = {_up("trim(o.name, ' ')")}),
+parts AS (
+  SELECT sale_month, COALESCE(amount, 0) AS amount,
+         CASE WHEN match > 1 THEN 'matched' WHEN copy > 1 THEN 'repeated'
+              WHEN amount > 100 * typical_amount THEN 'suspect' ELSE 'net' END AS part
+  FROM matched m LEFT JOIN typical y ON m.product_id IS NOT DISTINCT FROM y.product_id)
+SELECT sale_month, CAST(sum(amount) AS BIGINT) AS reported_revenue,
+       CAST(COALESCE(sum(amount) FILTER (WHERE part = 'matched'), 0) AS BIGINT) AS double_matched_revenue,
+       CAST(COALESCE(sum(amount) FILTER (WHERE part = 'repeated'), 0) AS BIGINT) AS repeated_revenue,
+       CAST(COALESCE(sum(amount) FILTER (WHERE part = 'suspect'), 0) AS BIGINT) AS suspect_revenue,
+       CAST(COALESCE(sum(amount) FILTER (WHERE part = 'net'), 0) AS BIGINT) AS net_revenue
+FROM parts GROUP BY ALL"""
