@@ -87,3 +87,27 @@ def test_late_lines_count_once_in_their_hour(spark):
                                       f"{root}/_checkpoint")
     got = [tuple(r) for r in refresh.sales_by_hour_table(spark, f"{root}/out").collect()]
     assert got == [("S1", dt.datetime(2025, 1, 5, 13), 30, 3, 2)]
+
+
+STOCK_SCHEMA = ("inventory_id string, product_id string, store_id string, stock_quantity int, reorder_level int, "
+                "warehouse_location string, last_stock_update timestamp, extract_id long")
+
+
+def test_late_stock_states_split_and_end_low_stock_episodes(spark):
+    root = tempfile.mkdtemp(prefix="tillbook-stream-")
+
+    def arrive(*states):
+        """Pulls of (position, day, stock, pull); the reorder level is 10. Returns the episodes after them."""
+        if states:
+            rows = [(i, "P1", "S1", stock, 10, "W", dt.datetime(2026, 1, day), pull) for i, day, stock, pull in states]
+            spark.createDataFrame(rows, STOCK_SCHEMA).write.mode("append").parquet(f"{root}/landing")
+        refresh.refresh_low_stock(spark, f"{root}/landing", spark.read.parquet(f"{root}/landing").schema, f"{root}/out",
+                                  f"{root}/_checkpoint")
+        return sorted((r.inventory_id, r.low_from.day, r.low_until and r.low_until.day, r.lowest_stock)
+                      for r in refresh.low_stock_table(spark, f"{root}/out").collect())
+
+    first = [("I1", 1, 5, 1), ("I1", 5, 3, 1), ("I2", 1, 4, 1), (None, 1, 4, 1)]
+    assert arrive(*first) == [("I1", 1, None, 3), ("I2", 1, None, 4)]
+    assert arrive(*first) == arrive() == [("I1", 1, None, 3), ("I2", 1, None, 4)]
+    # A state between the two low ones splits the episode; a corrected state leaves the other position without one.
+    assert arrive(("I1", 3, 20, 2), ("I2", 1, 40, 2)) == [("I1", 1, 3, 5), ("I1", 5, None, 3)]

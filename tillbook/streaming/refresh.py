@@ -17,6 +17,9 @@ neither skips nor repeats input.
 * ``refresh_sales_by_hour``: each batch adds its sums per store, hour and sale, and
   reading the table adds them up. So a line arriving weeks late still counts in
   its hour, and the stream keeps no state at all.
+* ``refresh_low_stock``: each stock pull may begin, end, join or split the times at which a
+  position was low. These are worked out again for the positions of the pull
+  alone and appended; reading the table takes the newest ones of each position.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import long_product
 from tillbook.operators import bronze, gold, quality, silver
+from tillbook.operators.shortages import low_stock_episodes
 from tillbook.sources.tables import (
     commit_batch, is_published, publish, read_batches, read_published,
 )
@@ -122,3 +126,28 @@ def sales_by_hour_table(spark: SparkSession, target: str) -> DataFrame:
         F.sum("revenue").cast("long").alias("revenue"),
         F.sum("lines").cast("long").alias("lines"),
         F.count_distinct("transaction_id").cast("long").alias("transactions"))
+
+
+def refresh_low_stock(spark: SparkSession, source: str, schema, target: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None) -> None:
+    """Bring the low-stock episodes up to date with the stock pulls that arrived since the last run."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where("inventory_id is not null").select(*bronze.INVENTORY_COLUMNS, "extract_id")
+        commit_batch(rows, f"{target}/states", batch_id)
+        touched = rows.select("inventory_id").distinct()
+        states = read_batches(spark, f"{target}/states", rows.schema).join(touched, "inventory_id", "left_semi")
+        # A position whose episodes are gone gets a row without one, which replaces them.
+        found = touched.join(low_stock_episodes(states), "inventory_id", "left").withColumn("batch", F.lit(batch_id))
+        commit_batch(found, f"{target}/episodes", batch_id)
+
+    stream = _source(spark, source, schema, max_files_per_trigger)
+    _run(stream.writeStream.foreachBatch(apply), checkpoint)
+
+
+def low_stock_table(spark: SparkSession, target: str) -> DataFrame:
+    """The low-stock episodes of every position as of its latest pull."""
+    rows = read_batches(spark, f"{target}/episodes")
+    newest = rows.groupBy("inventory_id").agg(F.max("batch").alias("batch"))
+    return rows.join(newest, ["inventory_id", "batch"], "left_semi").where("low_from is not null").select(
+        "inventory_id", "low_from", "low_until", "product_id", "store_id", "lowest_stock")
