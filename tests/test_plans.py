@@ -53,3 +53,9 @@ def test_reports_join_only_the_dimensions_they_need(spark, sf0001):
     assert "customer__" not in channel and "product__" not in channel and "calendar__" not in channel
     category = _plan(reports.revenue_by_category(spark, sf0001))
     assert "product__category" in category and "customer__" not in category
+
+
+@pytest.mark.parametrize("job", [customers.revenue_by_customer_type_as_of_sale, sales.selling_price_vs_catalog])
+def test_versions_by_month_are_not_sent_to_one_process(spark, sf0001, job):
+    joins = re.findall(r"(\w+Join) .*_vmonth", _plan(job(spark, sf0001)))
+    assert joins and set(joins) == {"SortMergeJoin"}

@@ -9,6 +9,9 @@ each month it covers within the time span of the facts. So a row meets only the
 versions of its own month, and a key with a large share of all rows is spread
 over its months before adaptive execution splits what is still hot. Rows with a
 NULL key or time never match and are spread instead of hashing to one partition.
+
+Both sides are shuffled. The versions by month are many times the stored table, by
+whose size alone Spark would judge whether one process can hold them all.
 """
 
 from __future__ import annotations
@@ -44,4 +47,4 @@ def as_of_lookup(facts: DataFrame, versions: DataFrame, fact_key: str, fact_time
     cond = ((left["_nk"] == right["_vnk"]) & (left["_k"] == right["_vk"]) & (left["_month"] == right["_vmonth"])
             & (right["_vstart"] <= left[fact_time])
             & (right["_vend"].isNull() | (left[fact_time] < right["_vend"])))
-    return left.join(right, cond, "left").drop("_nk", "_k", "_month", "_vnk", "_vk", "_vstart", "_vend", "_vmonth")
+    return left.join(right.hint("merge"), cond, "left").drop("_nk", "_k", "_month", "_vnk", "_vk", "_vstart", "_vend", "_vmonth")
