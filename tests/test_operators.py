@@ -146,6 +146,28 @@ def test_fact_sales_fans_out_on_shared_deal_names(spark):
     assert sorted((r["transaction_id"], r["name"]) for r in one.collect()) == [("T1", "Acme"), ("T2", None)]
 
 
+def test_lines_of_frequent_deal_names_are_not_shuffled(spark, monkeypatch):
+    # Made-up lines and deals: one name on most lines, one on a few, one without a deal, and none at all.
+    monkeypatch.setattr(gold, "FREQUENT_NAMES", 1)
+    names = ["Acme "] * 6 + ["bolt"] * 2 + ["Walk-in", None]
+    lines = spark.createDataFrame([(f"T{i}", n) for i, n in enumerate(names)], "transaction_id string, opportunity_name string").selectExpr(
+        "*", "'P' product_id", "'S' store_id", "1 quantity", "1 selling_price", "0 discount_amount",
+        "timestamp'2025-03-01' transaction_timestamp", "'UPI' payment_mode", "'Store' sales_channel")
+    deals = spark.createDataFrame([("ACME", "A1"), ("acme", "A2"), ("Bolt", "B1")], "name string, account_id string").selectExpr(
+        "*", "'Closed Won' stage_name", "'U' owner_id", "1 amount")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = gold.fact_sales(lines, deals)
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        found = sorted((r["transaction_id"], r["customer_id"] or "") for r in fact.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found == sorted([(f"T{i}", a) for i in range(6) for a in ("A1", "A2")]
+                           + [("T6", "B1"), ("T7", "B1"), ("T8", ""), ("T9", "")])
+    assert "LeftOuter, BuildRight" in plan
+
+
 def test_empty_fact_gives_one_row(spark):
     fact = spark.createDataFrame([], "transaction_id string, selling_price int, quantity int, "
                                      "discount_amount int, customer_id string")
