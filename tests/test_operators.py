@@ -15,6 +15,7 @@ from tillbook.operators import gold
 from tillbook.operators.changes import change_feed, history_from_versions, latest_per_key
 from tillbook.operators.hierarchy import forest_roots
 from tillbook.operators.metrics import Star, metrics
+from tillbook.plans.sales import BUSINESS_COLUMNS, duplicate_lines
 
 
 def test_sale_time_parsing(spark):
@@ -215,3 +216,16 @@ def test_top_brands_option_ranks_by_revenue(spark, sf0001):
     best = [r["brand"] for r in reports.top_brands(spark, sf0001, top=3).collect()]
     ranked = sorted(everything, key=lambda b: (-(everything[b] or -1), b or ""))
     assert best == ranked[:3]
+
+
+def test_only_unclear_repeats_are_counted_load_by_load(spark):
+    # Made-up sale lines: (sale, seconds of the load), all other columns alike or NULL.
+    loads = {"once": [1], "same": [5, 5, 5], "twice": [1, 2], "unclear": [1, 2, 2], "three": [1, 2, 3], "none": [None, None],
+             None: [4, None, 6]}
+    rows = spark.createDataFrame([(k, t) for k, times in loads.items() for t in times], "transaction_id string, t long").select(
+        "transaction_id", *[F.lit(None).cast("string").alias(c) for c in BUSINESS_COLUMNS[1:]],
+        F.timestamp_seconds("t").alias("ingestion_timestamp"))
+    found = duplicate_lines(rows)
+    assert sorted(((r["transaction_id"], r["copies"], r["loads"]) for r in found.collect()), key=str) == sorted(
+        ((k, len(t), len(set(t) - {None})) for k, t in loads.items() if len(t) > 1), key=str)
+    assert "LeftSemi, BuildRight" in found._jdf.queryExecution().executedPlan().toString()

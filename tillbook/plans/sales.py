@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ BUSINESS_COLUMNS = ["transaction_id", "opportunity_name", "product_id", "store_i
                     "selling_price", "discount_amount", "transaction_timestamp", "payment_mode",
                     "sales_channel"]
 LATE_AFTER = dt.timedelta(days=7)
+#: So many groups of repeated lines are sent to all tasks; more are shuffled.
+MOST_BROADCAST = 100_000
 
 
 def value_quantiles(transactions: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -93,11 +97,27 @@ def late_lines(rows: DataFrame, start: dt.date = CALENDAR_START, end: dt.date =
 
 
 def duplicate_lines(bronze: DataFrame) -> DataFrame:
-    """Business-identical lines landed more than once, with copies and loads."""
-    return (bronze.groupBy(*BUSINESS_COLUMNS)
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 F.count_distinct("ingestion_timestamp").cast("long").alias("loads"))
-            .filter(F.col("copies") > 1))
+    """Business-identical lines landed more than once, with copies and loads.
+
+    All lines are shuffled once. The first and last load of a group tell how many
+    there were, unless three or more copies have different ones. Only the lines of
+    those groups are counted load by load.
+    """
+    time = F.col("ingestion_timestamp")
+    groups = (bronze.groupBy(*BUSINESS_COLUMNS)
+              .agg(F.count(F.lit(1)).alias("copies"), F.count(time).alias("_times"),
+                   F.min(time).alias("_first"), F.max(time).alias("_last"))
+              .filter(F.col("copies") > 1)).checkpoint()
+    loads = (F.when(F.col("_times") == 0, 0).when(F.col("_first") == F.col("_last"), 1)
+             .when(F.col("_times") == 2, 2).cast("long"))
+    groups = groups.select(*BUSINESS_COLUMNS, "copies", loads.alias("loads"))
+    unclear = groups.where("loads is null").select(*[F.col(c).alias(f"_{c}") for c in BUSINESS_COLUMNS])
+    if unclear.count() <= MOST_BROADCAST:
+        unclear = F.broadcast(unclear)
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in BUSINESS_COLUMNS])
+    counted = bronze.join(unclear, same, "left_semi").groupBy(*BUSINESS_COLUMNS).agg(
+        F.count(F.lit(1)).alias("copies"), F.count_distinct(time).cast("long").alias("loads"))
+    return groups.where("loads is not null").unionByName(counted)
 
 
 def price_vs_catalog(transactions: DataFrame, product_history: DataFrame) -> DataFrame:
