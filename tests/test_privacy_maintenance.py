@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.plans import maintenance, privacy, refresh
 from tillbook.plans import reference_sql as ref
 from tillbook.session import warehouse_root
-from tillbook.sources.tables import input_files
+from tillbook.sources.tables import input_files, publish, read_published
 
 
 def _stored_texts(spark, root: str) -> set:
@@ -60,3 +60,17 @@ def test_tidied_tables(spark, sf0001):
     again = maintenance.tidy_tables(spark, root).collect()
     assert [(r.row_count, r.files_before, r.files_after) for r in again] == [(r.row_count, r.files_after, r.files_after) for r in first]
     assert refresh.run_daily_refresh(spark, sf0001, root).collect() == counts
+
+
+def test_small_files_are_merged_without_a_shuffle(spark, tmp_path, monkeypatch):
+    path, plans = f"{tmp_path}/numbers", []
+    publish(spark.range(100).repartition(5), path)
+
+    def noted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return publish(df, *args, **kwargs)
+
+    monkeypatch.setattr(maintenance, "publish", noted)
+    maintenance.tidy_table(spark, path)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert maintenance.data_files(spark, path).count() == 1 and read_published(spark, path).count() == 100

@@ -23,13 +23,14 @@ def tidy_table(spark: SparkSession, path: str) -> None:
     """Merge the small files of a stored table and delete its superseded versions.
 
     The merged version becomes current only when it is complete. A table that has at
-    most one small file is not written again.
+    most one small file is not written again. Each new file is put together by one task
+    from whole pieces of the old ones, without a shuffle.
     """
     sizes = F.count_if(F.col("length") < SMALL), F.coalesce(F.sum("length"), F.lit(0))
     now = [data_files(spark, d).agg(*sizes).first() for d in directories(spark, path)]  # one per append since the last merge
     if sum(small for small, _ in now) > 1:
         files = max(1, sum(size for _, size in now) // FILE_BYTES)
-        publish(read_published(spark, path).repartition(files), path, state=stored_state(spark, path))
+        publish(read_published(spark, path).coalesce(files), path, state=stored_state(spark, path))
     delete_superseded(spark, path)
 
 
