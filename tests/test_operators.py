@@ -12,7 +12,7 @@ from tillbook.functions.numbers import to_int_truncated
 from tillbook.functions.text import default, is_blank, title_case
 from tillbook.functions.timeparse import parse_sale_timestamp
 from tillbook.operators import gold
-from tillbook.operators.changes import change_feed, history_from_versions, latest_per_key
+from tillbook.operators.changes import change_feed, history_from_versions, latest_per_key, with_neighbours
 from tillbook.operators.hierarchy import forest_roots
 from tillbook.operators.metrics import Star, metrics
 from tillbook.plans.sales import BUSINESS_COLUMNS, duplicate_lines
@@ -229,3 +229,25 @@ def test_only_unclear_repeats_are_counted_load_by_load(spark):
     assert sorted(((r["transaction_id"], r["copies"], r["loads"]) for r in found.collect()), key=str) == sorted(
         ((k, len(t), len(set(t) - {None})) for k, t in loads.items() if len(t) > 1), key=str)
     assert "LeftSemi, BuildRight" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_neighbours_come_from_few_rows_where_a_key_goes_on_in_another_piece(spark):
+    # Made-up versions: one key with most of them, many with few, and one that is NULL.
+    rows = [("hot", i) for i in range(500)] + [(f"k{i:03d}", j) for i in range(150) for j in range(1 + i % 3)] + [(None, 1), (None, 2)]
+    df = spark.createDataFrame(rows, "k string, n int").repartition(8)
+    before = {c: spark.conf.get(c) for c in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = with_neighbours(df, ["k"], "n", prev_cols=["n"], next_cols=["n"])
+        assert "SortMergeJoin" not in _plan(found)
+        got = {(r["k"], r["n"]): (r["_prev_n"], r["_next_n"]) for r in found.collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    known = set(rows)
+    assert got == {(k, n): (n - 1 if (k, n - 1) in known else None, n + 1 if (k, n + 1) in known else None) for k, n in rows}
