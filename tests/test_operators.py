@@ -251,3 +251,25 @@ def test_neighbours_come_from_few_rows_where_a_key_goes_on_in_another_piece(spar
             spark.conf.set(name, value)
     known = set(rows)
     assert got == {(k, n): (n - 1 if (k, n - 1) in known else None, n + 1 if (k, n + 1) in known else None) for k, n in rows}
+
+
+def test_lines_of_popular_items_are_paired_without_a_shuffle_by_item(spark, monkeypatch):
+    from tillbook.operators import basket, popular
+    monkeypatch.setattr(popular, "MOST_WANTED", 2)
+    # Made-up baskets: two items are in most of them.
+    rows = [(f"b{i}", item) for i in range(60) for item in ("hot", "warm", f"c{i % 7}", f"d{i % 5}")]
+    lines = spark.createDataFrame(rows, "b string, i string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = basket.frequent_pairs(lines, "b", "i", 5)
+        assert "BroadcastHashJoin [_i" in _plan(found)
+        got = {(r["product_a"], r["product_b"]): r["baskets"] for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    want: dict = {}
+    for i in range(60):
+        items = sorted(("hot", "warm", f"c{i % 7}", f"d{i % 5}"))
+        for pair in ((a, b) for a in items for b in items if a < b):
+            want[pair] = want.get(pair, 0) + 1
+    assert got == {pair: n for pair, n in want.items() if n >= 5}

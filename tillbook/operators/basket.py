@@ -5,15 +5,13 @@ themselves in at least ``min_baskets`` baskets can be part of a frequent pair
 (a pair is never in more baskets than either item), so items are counted first
 and baskets are pruned to frequent items before any pair is formed.
 
-Pairs are formed by an equi-join of the pruned (basket, item) rows with
-themselves. So that no basket becomes one unbounded group, a basket with more
-than ``chunk_items`` frequent items is split by a hash of the item into about
-size / chunk_items chunks, and the join key is (basket, chunk, chunk): every
-pair of chunks of a basket (a chunk with itself included) is its own group of
-at most a few times ``chunk_items`` rows per side, and every unordered pair of
-items still meets in exactly one group. Ordinary baskets have one chunk and
-join on the basket alone. Pair counts are combined per task before the
-shuffle, so the shuffle carries one row per pair and task.
+The items of an ordinary basket are gathered in one row, which gives its pairs. A
+basket with more than ``chunk_items`` frequent items would make that row too long. It is
+split by a hash of the item into about size / chunk_items chunks, and its rows are joined
+with themselves on (basket, chunk, chunk): every pair of chunks (a chunk with itself
+included) is its own group of at most a few times ``chunk_items`` rows per side, and every
+unordered pair of items still meets in exactly one group. Pair counts are combined per
+task before the shuffle, so the shuffle carries one row per pair and task.
 """
 
 from __future__ import annotations
@@ -21,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.popular import lookup_popular
+
 CHUNK_ITEMS = 256
 
 
@@ -37,15 +37,19 @@ def frequent_pairs(lines: DataFrame, basket: str, item: str, min_baskets: int,
     all_baskets = incidence.agg(F.count_distinct("_b")).scalar()
     item_baskets = incidence.groupBy("_i").agg(F.count(F.lit(1)).alias("_n"))
     frequent = item_baskets.filter(F.col("_n") >= min_baskets)
-    pruned = incidence.join(frequent.select("_i"), "_i", "left_semi")
+    pruned = lookup_popular(incidence, frequent, "_i", F.desc("_n")).select("_b", "_i")
+
+    large = pruned.groupBy("_b").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > chunk_items).checkpoint()
+    items = pruned.join(large, "_b", "left_anti").groupBy("_b").agg(F.sort_array(F.collect_list("_i")).alias("_items"))
+    pairs = items.select("_items", F.posexplode("_items").alias("_at", "product_a")).select(
+        "product_a", F.explode(F.slice("_items", F.col("_at") + 2, F.size("_items"))).alias("product_b"))
 
-    sizes = pruned.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
-    chunks = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(chunk_items))).cast("int")
-    placed = (pruned.join(sizes, "_b")
+    chunks = F.ceil(F.col("_size") / F.lit(chunk_items)).cast("int")
+    placed = (pruned.join(large, "_b")
               .select("_b", "_i", chunks.alias("_k"),
                       F.pmod(F.xxhash64("_i"), chunks).cast("int").alias("_c")))
     # Left rows meet every chunk at or after their own, right rows every chunk
-    # at or before theirs; one chunk means one copy of each row.
+    # at or before theirs.
     left = placed.select("_b", F.col("_c").alias("_ca"),
                          F.explode(F.sequence(F.col("_c"), F.col("_k") - 1)).alias("_cb"),
                          F.col("_i").alias("_x"))
@@ -53,8 +57,8 @@ def frequent_pairs(lines: DataFrame, basket: str, item: str, min_baskets: int,
                           F.col("_c").alias("_cb"), F.col("_i").alias("_y"))
     met = left.join(right, ["_b", "_ca", "_cb"])
     met = met.filter((F.col("_ca") < F.col("_cb")) | (F.col("_x") < F.col("_y")))
-    pairs = met.select(F.least("_x", "_y").alias("product_a"), F.greatest("_x", "_y").alias("product_b"))
-    return _with_rates(pairs, frequent, all_baskets, min_baskets)
+    apart = met.select(F.least("_x", "_y").alias("product_a"), F.greatest("_x", "_y").alias("product_b"))
+    return _with_rates(pairs.unionByName(apart), frequent, all_baskets, min_baskets)
 
 
 def _with_rates(pairs: DataFrame, frequent: DataFrame, all_baskets, min_baskets: int) -> DataFrame:
