@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import numpy as np
 import pandas as pd
 import pytest
 from compare import assert_same
-from conftest import data_root
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import long_product
@@ -19,8 +17,8 @@ from tillbook.plans.warehouse import Warehouse
 
 
 @pytest.fixture(scope="module")
-def sales(spark):
-    return Warehouse.of(spark, os.path.join(data_root(), "sf0.1"))
+def sales(spark, sf01):
+    return Warehouse.of(spark, sf01)
 
 
 def test_recommended_products_are_bought_about_as_often_as_the_best_sellers(sales):
@@ -56,6 +54,26 @@ def test_few_products_are_all_recommended(spark):
     assert recommendations.recommend(fact.where("false"), products).count() == 0
 
 
+def test_popular_products_are_looked_up_without_a_shuffle_of_their_buyers(spark, monkeypatch):
+    # Made-up sales: everyone buys P0, and some of P1 to P6.
+    bought = [(f"C{c}", f"T{c}-{n}", p) for c in range(30) for n in range(2) for p in ("P0", f"P{1 + (c + n) % 6}")]
+    fact = spark.createDataFrame(bought, "customer_id string, transaction_id string, product_id string")
+    products = spark.createDataFrame([(f"P{i}",) for i in range(12)], "product_id string")
+
+    def lists(found):
+        return sorted((r.customer_id, r.rank, r.product_id, round(r.score, 9)) for r in found.collect())
+    everything_sent = lists(recommendations.recommend(fact, products, 4))
+    monkeypatch.setattr("tillbook.operators.popular.MOST_WANTED", 2)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = recommendations.recommend(fact, products, 4)
+        assert "BroadcastHashJoin [product_id" in found._jdf.queryExecution().executedPlan().toString()
+        assert lists(found) == everything_sent and len(everything_sent) == 30 * 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_lifetime_values_rank_customers_as_the_next_half_year_does(sales):
     got = lifetime.lifetime_values(sales.fact_sales).toPandas().set_index("customer_id")
     half = sales.fact_sales.where("transaction_date >= '2026-07-01' and transaction_date < '2027-01-01' and customer_id is not null")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.basket import frequent_pairs
+from tillbook.operators.popular import lookup_popular
 from tillbook.operators.ranks import ranked
 from tillbook.plans.warehouse import Warehouse
 
@@ -40,7 +41,7 @@ def recommend(fact: DataFrame, products: DataFrame, top: int = TOP) -> DataFrame
     own = fact.where("customer_id is not null")
     known = fact.where("product_id is not null and transaction_id is not null")
     bought = own.where("product_id is not null").select("customer_id", "product_id").distinct().checkpoint()
-    sales_of = known.groupBy("product_id").agg(F.count_distinct("transaction_id").alias("sales"))
+    sales_of = known.groupBy("product_id").agg(F.count_distinct("transaction_id").alias("sales")).checkpoint()
     offered = products.select("product_id").where("product_id is not null").distinct()
     total = F.coalesce(known.agg(F.count_distinct("transaction_id").cast("double")).scalar(), F.lit(0.0))
     popular = ranked(offered.join(sales_of, "product_id", "left").select(
@@ -48,17 +49,22 @@ def recommend(fact: DataFrame, products: DataFrame, top: int = TOP) -> DataFrame
         [F.desc("share"), F.col("product_id")]).checkpoint()
 
     # How much of each customer's score rests on popularity, and how many popular products it takes at most.
-    rests = bought.join(sales_of, "product_id").groupBy("customer_id").agg(
+    rests = lookup_popular(bought, sales_of, "product_id", F.desc("sales")).groupBy("customer_id").agg(
         F.sum(F.lit(PRIOR_SALES) / (F.col("sales") + PRIOR_SALES)).alias("weight"), F.count("*").alias("has"))
     customers = own.select("customer_id").distinct().join(rests, "customer_id", "left").select(
         "customer_id", F.coalesce("weight", F.lit(1.0)).alias("weight"), F.coalesce("has", F.lit(0)).alias("has")).checkpoint()
     by_rank = customers.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("has") + top)).alias("rank"))
-    with_company = bought.join(companions(known, sales_of), "product_id").groupBy(
-        "customer_id", F.col("other").alias("product_id")).agg(F.sum("chance").alias("chance"))
-    most_popular = by_rank.join(popular, "rank").select("customer_id", "product_id", F.lit(0.0).alias("chance"))
-    scored = (with_company.unionByName(most_popular).groupBy("customer_id", "product_id").agg(F.sum("chance").alias("chance"))
-              .join(bought, ["customer_id", "product_id"], "left_anti")
-              .join(popular.select("product_id", "share"), "product_id").join(customers, "customer_id")
+    # What a customer's purchases bring along has its share of all sales with it: the many candidates need no lookup by product.
+    company = (companions(known, sales_of).join(popular.select(F.col("product_id").alias("other"), "share"), "other")
+               .groupBy("product_id").agg(F.collect_list(F.struct("other", "chance", "share")).alias("company"))
+               .join(sales_of, "product_id").checkpoint())
+    with_company = lookup_popular(bought, company, "product_id", F.desc("sales")).select(
+        "customer_id", F.explode("company").alias("c")).select("customer_id", F.col("c.other").alias("product_id"), "c.chance", "c.share")
+    most_popular = lookup_popular(by_rank, popular, "rank", F.asc("rank")).select(
+        "customer_id", "product_id", F.lit(0.0).alias("chance"), "share")
+    scored = (with_company.unionByName(most_popular).groupBy("customer_id", "product_id")
+              .agg(F.sum("chance").alias("chance"), F.max("share").alias("share"))
+              .join(bought, ["customer_id", "product_id"], "left_anti").join(customers, "customer_id")
               .select("customer_id", "product_id", (F.col("chance") + F.col("weight") * F.col("share")).alias("score")))
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
