@@ -8,6 +8,8 @@ import os
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tillbook.streaming import refresh
 
 LINE_SCHEMA = ("transaction_id string, opportunity_name string, product_id string, store_id string, "
@@ -42,6 +44,28 @@ def test_deal_arriving_after_its_sale_leaves_that_line_unmatched(spark):
     assert got == [("T1", None, dt.date(2025, 1, 5)), ("T2", "A1", dt.date(2025, 1, 6))]
 
 
+def test_streamed_lines_of_a_popular_deal_do_not_meet_in_one_task(spark):
+    root = tempfile.mkdtemp(prefix="tillbook-stream-")
+    # Made-up lines and deals: nearly all lines name one deal, which two deals share; others have none.
+    names = ["Acme "] * 4000 + ["bolt", "Walk-in", None]
+    lines = spark.createDataFrame([(f"T{i}", n, "P1", "S1", "1", "10", "0", "05-Jan-2025 01.00.00 PM", "UPI", "Store")
+                                   for i, n in enumerate(names)], LINE_SCHEMA)
+    deals = spark.createDataFrame([(i, False, i, n, "Closed Won", Decimal("5"), "U1", dt.datetime(2025, 1, 5))
+                                   for i, n in (("A1", "ACME"), ("A2", "acme"), ("B1", "Bolt"))], DEAL_SCHEMA)
+    lines.repartition(4).write.parquet(f"{root}/landing")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        refresh.refresh_fact_sales(spark, f"{root}/landing", lines.schema, deals, f"{root}/fact", f"{root}/_checkpoint")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    fact = spark.read.parquet(f"{root}/fact")
+    matched = {r["customer_id"]: r["count"] for r in fact.groupBy("customer_id").count().collect()}
+    assert matched == {"A1": 4000, "A2": 4000, "B1": 1, None: 2}
+    in_one_file = fact.where("customer_id = 'A1'").groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert in_one_file < 3000
+
+
 def _product(number: int, day: dt.datetime):
     return (f"P{number}", "Lamp", "Home", None, None, Decimal("5"), "Acme", day.date(), True, day)
 

@@ -51,9 +51,14 @@ def _run(writer, checkpoint: str) -> None:
 
 def refresh_fact_sales(spark: SparkSession, source: str, schema, opportunities: DataFrame,
                        target: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Append the fact rows of sale lines that landed since the last run."""
+    """Append the fact rows of sale lines that landed since the last run.
+
+    The most frequent deal names are counted in the landed files before the stream starts,
+    so that the lines of a popular deal do not meet in one task.
+    """
     lines = silver.clean_transactions(_source(spark, source, schema, max_files_per_trigger))
-    fact = gold.fact_sales(lines, opportunities)
+    names = gold.frequent_names(spark.read.schema(schema).parquet(source))
+    fact = gold.fact_sales(lines, opportunities, spark.createDataFrame(names.collect(), names.schema))
     _run(fact.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
 
 
