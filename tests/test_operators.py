@@ -14,7 +14,7 @@ from tillbook.functions.timeparse import parse_sale_timestamp
 from tillbook.operators import gold
 from tillbook.operators.changes import change_feed, history_from_versions, latest_per_key, with_neighbours
 from tillbook.operators.hierarchy import forest_roots
-from tillbook.operators.metrics import Star, metrics
+from tillbook.operators.metrics import Star, metrics, metrics_by_each
 from tillbook.plans.sales import BUSINESS_COLUMNS, duplicate_lines
 
 
@@ -169,6 +169,25 @@ def test_lines_of_frequent_deal_names_are_not_shuffled(spark, monkeypatch):
     assert "LeftOuter, BuildRight" in plan
 
 
+def test_measures_by_each_dimension_equal_those_of_one(spark):
+    # Made-up sales: one of two deals and customers, one repeated within a deal, and rows without a sale or customer.
+    rows = [("T1", "C1", "P1", "Won", 10), ("T1", "C2", "P1", "Won", 10), ("T1", "C2", "P2", "Lost", 5), ("T2", "C1", "P1", "Won", 7),
+            ("T2", "C1", "P1", "Won", 7), ("T3", None, "P2", None, 3), (None, "C1", "P9", "Won", 1), (None, None, None, None, None)]
+    fact = spark.createDataFrame(rows, "transaction_id string, customer_id string, product_id string, stage_name string, "
+                                       "selling_price int").selectExpr(
+        "*", "2 quantity", "1 discount_amount", "date'2025-03-01' transaction_date", "timestamp'2025-03-01' transaction_timestamp")
+    customers = spark.createDataFrame([("C1", "Acme"), ("C2", "Acme")], "customer_id string, customer_name string")
+    products = spark.createDataFrame([("P1", "Home"), ("P2", "Home")], "product_id string, category string")
+    star = Star(fact, customers, products, gold.dim_calendar(spark))
+    dimensions = ("year", "customer_name", "opportunity_stage", "product_category")
+    got = metrics_by_each(star, dimensions)
+    want = {(d, None if r[0] is None else str(r[0]), *r[1:]) for d in dimensions for r in metrics(star, (d,)).collect()}
+    found = got.collect()
+    assert {tuple(r) for r in found} == want and len(found) == len(want)
+    # No row is multiplied for each kind of distinct count.
+    assert "Expand" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_empty_fact_gives_one_row(spark):
     fact = spark.createDataFrame([], "transaction_id string, selling_price int, quantity int, "
                                      "discount_amount int, customer_id string")
