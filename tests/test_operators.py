@@ -14,7 +14,7 @@ from tillbook.functions.timeparse import parse_sale_timestamp
 from tillbook.operators import gold
 from tillbook.operators.changes import change_feed, history_from_versions, latest_per_key, with_neighbours
 from tillbook.operators.hierarchy import forest_roots
-from tillbook.operators.metrics import Star, metrics, metrics_by_each
+from tillbook.operators.metrics import TOTALS, Star, metrics, metrics_by_each
 from tillbook.plans.sales import BUSINESS_COLUMNS, duplicate_lines
 
 
@@ -186,6 +186,10 @@ def test_measures_by_each_dimension_equal_those_of_one(spark):
     assert {tuple(r) for r in found} == want and len(found) == len(want)
     # No row is multiplied for each kind of distinct count.
     assert "Expand" not in got._jdf.queryExecution().optimizedPlan().toString()
+    # Totals are the same without telling sales apart.
+    totals = metrics_by_each(star, dimensions, TOTALS)
+    assert {tuple(r) for r in totals.collect()} == {tuple(r) for r in got.select("dimension", "value", *TOTALS).collect()}
+    assert "Window" not in totals._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_empty_fact_gives_one_row(spark):
